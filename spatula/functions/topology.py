@@ -242,3 +242,182 @@ def ring_area(ring: np.ndarray) -> float:
     """Signed shoelace area; positive for counter-clockwise rings."""
     x, y = ring[:, 0], ring[:, 1]
     return 0.5 * float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))
+
+
+def _node_params(a: np.ndarray, b: np.ndarray) -> list[list[float]]:
+    """Per segment, the parameters in (0, 1) where other segments meet it."""
+    params: list[list[float]] = [[] for _ in range(len(a))]
+    i, j = candidate_pairs(a, b)
+    if len(i) == 0:
+        return params
+    p, r = a[i], b[i] - a[i]
+    q, s = a[j], b[j] - a[j]
+    rxs = r[:, 0] * s[:, 1] - r[:, 1] * s[:, 0]
+    qp = q - p
+    qpxr = qp[:, 0] * r[:, 1] - qp[:, 1] * r[:, 0]
+    qpxs = qp[:, 0] * s[:, 1] - qp[:, 1] * s[:, 0]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = qpxs / rxs
+        u = qpxr / rxs
+        rr = (r * r).sum(1)
+        ss = (s * s).sum(1)
+        t0 = (qp * r).sum(1) / rr
+        t1 = t0 + (s * r).sum(1) / rr
+        u0 = -(qp * s).sum(1) / ss
+        u1 = u0 + (r * s).sum(1) / ss
+    crossing = (rxs != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
+    collinear = (rxs == 0) & (qpxr == 0)
+    for k in np.nonzero(crossing | collinear)[0]:
+        si, sj = int(i[k]), int(j[k])
+        if crossing[k]:
+            cand_i, cand_j = [t[k]], [u[k]]
+        else:
+            cand_i, cand_j = [t0[k], t1[k]], [u0[k], u1[k]]
+        params[si].extend(v for v in cand_i if 0 < v < 1)
+        params[sj].extend(v for v in cand_j if 0 < v < 1)
+    return params
+
+
+def even_odd_polygons(rings: list[np.ndarray], snap: float) -> list[list[np.ndarray]]:
+    """Rebuild the region covered by an odd number of ``rings`` as valid polygons.
+
+    All edges are split where they meet, coincident edges cancel in pairs,
+    each remaining edge is oriented with the region on its left (a parity
+    probe next to its midpoint), and the edges are traced into rings that are
+    split wherever they revisit a node.  Counter-clockwise rings become
+    shells; clockwise rings are holes of the smallest shell around them.
+    """
+    segs_a, segs_b = [], []
+    for r in rings:
+        if len(r) < 2:
+            continue
+        closed = r if np.array_equal(r[0], r[-1]) else np.vstack([r, r[:1]])
+        segs_a.append(closed[:-1])
+        segs_b.append(closed[1:])
+    if not segs_a:
+        return []
+    a = np.vstack(segs_a)
+    b = np.vstack(segs_b)
+    nonzero = np.any(a != b, axis=1)
+    a, b = a[nonzero], b[nonzero]
+    if len(a) < 3:
+        return []
+    params = _node_params(a, b)
+    nodes: dict[tuple[int, int], int] = {}
+    coords: list[np.ndarray] = []
+
+    def node(pt: np.ndarray) -> int:
+        key = (int(np.round(pt[0] / snap)), int(np.round(pt[1] / snap)))
+        idx = nodes.get(key)
+        if idx is None:
+            idx = len(coords)
+            nodes[key] = idx
+            coords.append(pt)
+        return idx
+
+    counts: dict[tuple[int, int], int] = {}
+    for k in range(len(a)):
+        ts = sorted(set([0.0, 1.0, *params[k]]))
+        pts = [node(a[k] + tv * (b[k] - a[k])) for tv in ts]
+        for u, v in zip(pts[:-1], pts[1:]):
+            if u != v:
+                key = (min(u, v), max(u, v))
+                counts[key] = counts.get(key, 0) + 1
+    edges = [e for e, c in counts.items() if c % 2 == 1]
+    if len(edges) < 3:
+        return []
+    xy = np.array(coords)
+    e = np.array(edges)
+    p0, p1 = xy[e[:, 0]], xy[e[:, 1]]
+    mid = (p0 + p1) / 2.0
+    d = p1 - p0
+    length = np.hypot(d[:, 0], d[:, 1])
+    normal = np.column_stack([-d[:, 1], d[:, 0]]) / length[:, None]
+    probe = mid + normal * (length[:, None] * 1e-6)
+    inside = _parity(probe, p0, p1)
+    directed = [(int(u), int(v)) if ins else (int(v), int(u)) for (u, v), ins in zip(e, inside)]
+    out: dict[int, list[int]] = {}
+    for k, (u, v) in enumerate(directed):
+        out.setdefault(u, []).append(k)
+    used = np.zeros(len(directed), dtype=bool)
+    loops: list[list[int]] = []
+    for start in range(len(directed)):
+        if used[start]:
+            continue
+        seq = [directed[start][0]]
+        cur = start
+        for _ in range(len(directed) + 1):
+            used[cur] = True
+            u, v = directed[cur]
+            seq.append(v)
+            if v == seq[0]:
+                break
+            din = xy[v] - xy[u]
+            best, best_angle = None, -np.inf
+            for k in out.get(v, []):
+                if used[k]:
+                    continue
+                dout = xy[directed[k][1]] - xy[v]
+                angle = np.arctan2(din[0] * dout[1] - din[1] * dout[0], din[0] * dout[0] + din[1] * dout[1])
+                if angle > best_angle:
+                    best, best_angle = k, angle
+            if best is None:
+                break
+            cur = best
+        loops.extend(_split_at_repeats(seq))
+    shells, holes = [], []
+    for loop in loops:
+        ring = xy[loop + [loop[0]]]
+        area = ring_area(ring)
+        if area > 0:
+            shells.append((ring, area))
+        elif area < 0:
+            holes.append(ring)
+    polygons = [[s] for s, _ in shells]
+    for hole in holes:
+        d0 = hole[1] - hole[0]
+        probe_pt = (hole[0] + hole[1]) / 2.0 + np.array([-d0[1], d0[0]]) * 1e-6
+        best, best_area = None, np.inf
+        for k, (shell, area) in enumerate(shells):
+            if area < best_area and locate(probe_pt[None, :], shell, 0.0)[0] == 1:
+                best, best_area = k, area
+        if best is not None:
+            polygons[best].append(hole)
+    return polygons
+
+
+def _parity(points: np.ndarray, p0: np.ndarray, p1: np.ndarray) -> np.ndarray:
+    """Even-odd membership of ``points`` in the region bounded by edges ``p0 -> p1``."""
+    out = np.zeros(len(points), dtype=bool)
+    x1, y1 = p0[None, :, 0], p0[None, :, 1]
+    x2, y2 = p1[None, :, 0], p1[None, :, 1]
+    for start in range(0, len(points), CHUNK):
+        p = points[start:start + CHUNK]
+        px, py = p[:, 0:1], p[:, 1:2]
+        straddle = (y1 > py) != (y2 > py)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            xcross = x1 + (py - y1) * (x2 - x1) / np.where(y2 == y1, 1.0, y2 - y1)
+        out[start:start + CHUNK] = (np.count_nonzero(straddle & (px < xcross), axis=1) % 2) == 1
+    return out
+
+
+def _split_at_repeats(seq: list[int]) -> list[list[int]]:
+    """Split a closed node walk into loops that visit each node once."""
+    if len(seq) < 2 or seq[0] != seq[-1]:
+        return []
+    loops, stack, pos = [], [], {}
+    for v in seq[:-1]:
+        if v in pos:
+            k = pos[v]
+            loop = stack[k:]
+            for w in loop[1:]:
+                pos.pop(w, None)
+            stack = stack[:k + 1]
+            if len(loop) >= 3:
+                loops.append(loop)
+        else:
+            pos[v] = len(stack)
+            stack.append(v)
+    if len(stack) >= 3:
+        loops.append(stack)
+    return loops
