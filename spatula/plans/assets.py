@@ -161,3 +161,83 @@ def preflight_assets(spark: SparkSession, folder: str) -> DataFrame:
         F.col("collisions").alias("row_count"),
     )
     return base.unionByName(target).unionByName(coll)
+
+
+def rule_tests(spark: SparkSession, folder: str, association: DataFrame | None = None) -> DataFrame:
+    """The eleven rule tests as one long table ``(check_name, subject, failing_rows)``.
+
+    Checks without a subject always appear; per-subject rows only above zero.
+    """
+    from spatula.plans import network
+
+    src = assets(spark, folder)
+    reg = table(spark, folder, "asset_register")
+    g = F.col("geom")
+    validated = with_validity(src.select("geom"), "geom", "__v")
+    v = F.col("__v")
+    singles = src.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in ["asset_id", "asset_type", "status", "geom"]],
+        F.count_if(g.isNull()).alias("empty_geometry"),
+        F.count_if(checks.srid_mismatch("geom")).alias("srid_mismatch"),
+    )
+
+    def subjectless(name, col):
+        return F.struct(F.lit(name).alias("check_name"), F.lit(None).cast("string").alias("subject"), col.cast("bigint").alias("failing_rows"))
+
+    required = singles.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit("required_field_nulls").alias("check_name"), F.lit(c).alias("subject"), F.col(f"nulls_{c}").alias("failing_rows"))
+                    for c in ["asset_id", "asset_type", "status", "geom"]
+                ],
+                subjectless("empty_geometry", F.col("empty_geometry")),
+                subjectless("srid_mismatch", F.col("srid_mismatch")),
+            )
+        )
+    ).filter(F.col("subject").isNull() | (F.col("failing_rows") > 0))
+    dups = checks.repeated_keys(src, "asset_id").select(
+        F.lit("duplicate_keys").alias("check_name"), F.col("asset_id").cast("string").alias("subject"), F.col("duplicate_count").alias("failing_rows")
+    )
+
+    def violations(name, column, allowed):
+        return checks.value_violations(src, column, allowed).select(
+            F.lit(name).alias("check_name"), "subject", F.col("rows").alias("failing_rows")
+        )
+
+    redundant = (
+        src.filter(F.upper("status").isin(route.REDUNDANT_STATUSES))
+        .groupBy(F.col("status").alias("subject"))
+        .agg(F.count(F.lit(1)).alias("failing_rows"))
+        .select(F.lit("redundant_status_counts").alias("check_name"), "subject", "failing_rows")
+    )
+    validity = (
+        validated.filter(v.isNotNull() & (v != "TRUE"))
+        .groupBy(v.alias("subject"))
+        .agg(F.count(F.lit(1)).alias("failing_rows"))
+        .select(F.lit("validity").alias("check_name"), "subject", "failing_rows")
+    )
+    collisions = checks.target_key_collisions(src, reg, "asset_id").select(
+        F.lit("target_key_collisions").alias("check_name"), F.lit(None).cast("string").alias("subject"), F.col("collisions").alias("failing_rows")
+    )
+    missing = checks.missing_parents(src.select("parent_id"), "parent_id", src, "asset_id").agg(
+        F.count(F.lit(1)).alias("failing_rows")
+    ).select(F.lit("missing_parents").alias("check_name"), F.lit(None).cast("string").alias("subject"), "failing_rows")
+    assoc = association if association is not None else network.association(spark, folder)
+    mismatches = assoc.agg(F.count_if(F.col("association_status") == "INCORRECT_ASSOCIATION").alias("failing_rows")).select(
+        F.lit("association_mismatches").alias("check_name"), F.lit(None).cast("string").alias("subject"), F.col("failing_rows").cast("bigint")
+    )
+    return (
+        required.unionByName(dups)
+        .unionByName(violations("asset_type_violations", "asset_type", ASSET_TYPES))
+        .unionByName(violations("status_violations", "status", route.ALLOWED_STATUSES + route.REDUNDANT_STATUSES))
+        .unionByName(redundant)
+        .unionByName(validity)
+        .unionByName(collisions)
+        .unionByName(missing)
+        .unionByName(mismatches)
+    )
+
+
+def rule_tests_assets(spark: SparkSession, folder: str) -> DataFrame:
+    return rule_tests(spark, folder)

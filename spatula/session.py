@@ -53,3 +53,10 @@ def share_package_path(spark: SparkSession) -> None:
     current = [p for p in env.get("PYTHONPATH", os.environ.get("PYTHONPATH", "")).split(os.pathsep) if p]
     if root not in current:
         env["PYTHONPATH"] = os.pathsep.join([root, *current])
+
+
+def path_exists_or_false(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the session's file system."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
