@@ -58,9 +58,16 @@ def flag_rules(
     steps: list[tuple[str, str, Column]] = []
     for c in required:
         steps.append(("require_column", c, F.lit(0 if c in present else 1)))
+    srid = g["srid"]
+    # Repeated ids among the rows that survive the drop: only the key and the
+    # cheap emptiness test are needed (reprojection keeps emptiness), so the
+    # key shuffle happens before any geometry work and that work runs once.
+    kept_early = df.filter(g.isNotNull() & ~G.is_empty(g))
+    if id_column in present:
+        counts = checks.key_counts(kept_early, id_column, "__id_rows")
+        df = df.join(counts, id_column, "left")
     if keep_raw_validity:
         df = with_validity(df, geom, "__raw_validity")
-    srid = g["srid"]
     df = df.withColumn("__reprojected", F.coalesce(g.isNotNull() & ((srid == crs.WEB_MERCATOR) | crs.is_utm(srid)), F.lit(False)))
     df = df.withColumn(geom, crs.reproject(geom, target_srid))
     steps.append(("normalize_crs", geom, F.count_if("__reprojected")))
@@ -84,11 +91,7 @@ def flag_rules(
             df = df.withColumn(f"__cat_{c}", ~F.col(c).eqNullSafe(mapped)).withColumn(c, mapped)
             steps.append(("normalize_category", c, F.count_if(kept & F.col(f"__cat_{c}"))))
     if id_column in present:
-        kept_rows = df.filter(kept)
-        counts = checks.key_counts(kept_rows, id_column, "__id_rows")
-        df = df.join(counts, id_column, "left").withColumn(
-            "__dup", kept & F.coalesce(F.col("__id_rows") > 1, F.lit(False))
-        ).drop("__id_rows")
+        df = df.withColumn("__dup", kept & F.coalesce(F.col("__id_rows") > 1, F.lit(False))).drop("__id_rows")
         steps.append(("flag_duplicates", id_column, F.count_if("__dup")))
     return df, steps
 

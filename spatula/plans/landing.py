@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spatula.functions import geometry as G
 from spatula.functions import text
 from spatula.operators import checks, clean
-from spatula.session import new_run_dir, table
+from spatula.session import new_run_dir, shared_dir, table
 from spatula.sources import geojson, landing
 from spatula.sources.landing import PROPERTIES
 
@@ -260,3 +260,67 @@ def write_cleaned_geojson(spark: SparkSession, folder: str, out_dir: str | None
         F.col("geom.type").alias("geometry_type"),
         G.vertex_count("geom").cast("int").alias("vertex_count"),
     )
+
+
+def cleanse_features(feats: DataFrame) -> tuple[DataFrame, list[tuple[str, str, object]]]:
+    """Reproject, drop empty, repair, trim, map land use and flag repeated ids, in that order.
+
+    Returns the kept rows and ``(rule, target, count expression)`` for the
+    rules applied after the drop, aggregated over the kept rows.
+    """
+    from spatula.functions import crs
+    from spatula.functions.validity import with_validity
+    from spatula.operators import repair
+
+    g = F.col("geom")
+    steps = []
+    dropped = g.isNull() | G.is_empty(g)
+    # Repeated ids first: they need only the key and the cheap emptiness test,
+    # so the geometry work below runs once per row, after the key shuffle.
+    kept = feats.filter(~dropped)
+    df = checks.flag_duplicates(kept, "parcel_id", "__id_rows", "is_duplicate")
+    df = df.withColumn("__reprojected", F.coalesce(crs.supported(g["srid"]) & (g["srid"] != crs.WGS84), F.lit(False)))
+    df = df.withColumn("geom", crs.reproject("geom"))
+    df = with_validity(df, "geom", "__validity")
+    df = repair.repair(df, "geom", validity="__validity")
+    steps.append(("make_valid", "geometry", F.count_if("repaired")))
+    for c in ["owner_name", "land_use"]:
+        df = df.withColumn(f"__trim_{c}", ~F.col(c).eqNullSafe(text.trim_ws(c))).withColumn(c, text.trim_ws(c))
+        steps.append(("trim_string", c, F.count_if(f"__trim_{c}")))
+    mapped = text.normalize_category("land_use", LAND_USE_MAP)
+    df = df.withColumn("__cat", ~F.col("land_use").eqNullSafe(mapped)).withColumn("land_use", mapped)
+    steps.append(("normalize_category", "land_use", F.count_if("__cat")))
+    steps.append(("flag_duplicates", "parcel_id", F.count_if("is_duplicate")))
+    return df, steps
+
+
+def cleanse_landing_parcels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Full cleansing of uploaded parcels; writes GeoJSON, the extent check and a JSON audit."""
+    from spatula.functions import crs
+
+    out_dir = out_dir or new_run_dir(spark, "cleanse_landing_parcels")
+    shared_dir(spark)
+    # Parsed once and checkpointed: several counts and writes read the features.
+    feats = landing_features(spark, folder).checkpoint()
+    before = feats.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    cleaned, steps = cleanse_features(feats)
+    cols = ["path", "feature_no", "parcel_id", "owner_name", "land_use", "is_duplicate", "geom"]
+    flagged_path = f"{out_dir}/flagged"
+    cleaned.write.mode("overwrite").parquet(flagged_path)
+    flagged = spark.read.parquet(flagged_path)
+    kept_steps = steps
+    agg = flagged.agg(*[e.cast("bigint").alias(f"c{i}") for i, (_, _, e) in enumerate(kept_steps)]).first()
+    pre_counts = feats.agg(
+        F.count_if(F.coalesce(F.col("geom").isNotNull() & crs.supported(F.col("geom.srid")) & (F.col("geom.srid") != crs.WGS84), F.lit(False))).alias("reprojected"),
+        F.count_if(F.col("geom").isNull() | G.is_empty("geom")).alias("dropped"),
+    ).first()
+    counts = [("normalize_crs", "geometry", pre_counts["reprojected"]), ("drop_empty_geometry", "geometry", pre_counts["dropped"])]
+    counts += [(r, t, agg[f"c{i}"]) for i, (r, t, _) in enumerate(kept_steps)]
+    write_features(flagged.select(*cols), f"{out_dir}/cleaned.geojson", ["parcel_id", "owner_name", "land_use", "is_duplicate"])
+    ext = checks.check_extent(flagged, BOUNDS)
+    ext.write.mode("overwrite").json(f"{out_dir}/extent")
+    spark.createDataFrame(
+        [(i + 1, r, t, int(c or 0)) for i, (r, t, c) in enumerate(counts)] + [(len(counts) + 1, "features_read", "all", int(before))],
+        "step_no int, rule_type string, target string, affected_count bigint",
+    ).coalesce(1).write.mode("overwrite").json(f"{out_dir}/audit")
+    return flagged.select(*cols)
