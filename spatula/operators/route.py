@@ -211,3 +211,41 @@ def outcome_counts(flagged: DataFrame) -> DataFrame:
     names = OUTCOMES + ["unrouted"]
     rows = F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).alias("row_count")) for o in names])
     return agg.select(F.inline(rows))
+
+
+LOCAL_REASONS = ["null_geometry", "invalid_geometry", "zero_length_line", "redundant_status", "null_status", "unknown_status", "changed"]
+
+
+def local_reasons(
+    df: DataFrame,
+    type_column: str = "asset_type",
+    status: str = "status",
+    geom: str = "geom",
+    mapping: Mapping[str, str] = STATUS_MAP,
+    allowed: Iterable[str] = ALLOWED_STATUSES,
+    redundant: Iterable[str] = REDUNDANT_STATUSES,
+) -> DataFrame:
+    """The reasons that depend on the row alone, as boolean columns ``r_<reason>``.
+
+    Missing parents and repeated ids depend on other rows; a stream keeps
+    those as state and calls :func:`outcome_of` once they are known.
+    """
+    validated = with_validity(df, geom, "__validity")
+    cols = reason_columns(
+        validated, F.col("__validity"), F.lit(False), F.lit(False), type_column=type_column, status=status,
+        geom=geom, mapping=mapping, allowed=allowed, redundant=redundant,
+    )
+    return validated.withColumns({f"r_{k}": F.coalesce(cols[k], F.lit(False)) for k in LOCAL_REASONS}).drop("__validity")
+
+
+def outcome_of(missing_parent: Column, duplicate_id: Column) -> Column:
+    """The outcome from ``r_<reason>`` columns and the two cross-row reasons."""
+    c = {k: F.col(f"r_{k}") for k in LOCAL_REASONS}
+    return (
+        F.when(c["null_geometry"] | c["invalid_geometry"] | c["zero_length_line"], "rejected")
+        .when(c["redundant_status"], "redundant")
+        .when(c["null_status"] | c["unknown_status"] | missing_parent, "quarantined")
+        .when(duplicate_id, "needs_review")
+        .when(c["changed"], "fixed")
+        .otherwise("approved")
+    )
