@@ -73,3 +73,8 @@ def is_category_variant(c: Column | str, mapping: Mapping[str, str]) -> Column:
     if not norm:
         return F.lit(False)
     return F.coalesce(lookup_key(c).isin(list(norm)), F.lit(False))
+
+
+def sql_whitespace_literal() -> str:
+    """The white space set as a SQL expression of ``chr`` codes, for reference queries."""
+    return " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatula.functions import geometry as G
+from spatula.functions.text import sql_whitespace_literal
 from spatula.functions.validity import with_validity
 from spatula.operators import audit, checks, clean, profile, route
 from spatula.session import new_run_dir, table
@@ -241,3 +242,90 @@ def rule_tests(spark: SparkSession, folder: str, association: DataFrame | None =
 
 def rule_tests_assets(spark: SparkSession, folder: str) -> DataFrame:
     return rule_tests(spark, folder)
+
+
+# Reference SQL (DuckDB) stating what some of the jobs above return; tests run
+# it over the same tables and compare.
+_WS = sql_whitespace_literal()
+_VERTS = "flatten(flatten(list_transform(geom.parts, lambda p: p.paths)))"
+_FINITE = f"list_filter({_VERTS}, lambda v: v.x IS NOT NULL AND v.y IS NOT NULL AND isfinite(v.x) AND isfinite(v.y))"
+
+MISSING_PARENTS_SQL = """
+SELECT a.asset_id, a.parent_id, a.updated_at
+FROM assets a
+WHERE a.parent_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM assets b WHERE b.asset_id = a.parent_id)
+"""
+
+FLAG_DUPLICATE_IDS_SQL = """
+SELECT asset_id, updated_at, status,
+       CASE WHEN asset_id IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY asset_id) END AS id_rows,
+       coalesce(asset_id IS NOT NULL AND count(*) OVER (PARTITION BY asset_id) > 1, false) AS is_duplicate
+FROM assets
+"""
+
+TARGET_ONLY_ASSETS_SQL = """
+SELECT r.asset_id, r.asset_type, r.status, r.updated_at
+FROM asset_register r
+WHERE r.asset_id NOT IN (SELECT asset_id FROM assets WHERE asset_id IS NOT NULL)
+"""
+
+NORMALIZE_STATUS_SQL = f"""
+SELECT asset_id, asset_type,
+       CASE lower(trim(status, {_WS}))
+         WHEN 'active' THEN 'ACTIVE' WHEN 'in service' THEN 'IN_SERVICE' WHEN 'retired' THEN 'RETIRED'
+         ELSE status END AS status,
+       parent_id, updated_at
+FROM assets
+"""
+
+WHITESPACE_COUNTS_SQL = f"""
+SELECT column_name, untrimmed_values FROM (
+  SELECT 'asset_type' AS column_name, count(*) FILTER (WHERE asset_type <> trim(asset_type, {_WS})) AS untrimmed_values FROM assets
+  UNION ALL
+  SELECT 'status', count(*) FILTER (WHERE status <> trim(status, {_WS})) FROM assets
+  UNION ALL
+  SELECT 'label', count(*) FILTER (WHERE label <> trim(label, {_WS})) FROM assets
+) WHERE untrimmed_values > 0
+"""
+
+CATEGORY_VARIANT_COUNTS_SQL = f"""
+SELECT 'status' AS column_name, count(*) AS variant_values
+FROM assets WHERE lower(trim(status, {_WS})) IN ('active', 'in service', 'retired')
+HAVING count(*) > 0
+"""
+
+OUT_OF_BOUNDS_ASSETS_SQL = f"""
+SELECT asset_id, updated_at, srid, minx, miny, maxx, maxy FROM (
+  SELECT asset_id, updated_at, geom.srid AS srid,
+         list_min(list_transform({_FINITE}, lambda v: v.x)) AS minx,
+         list_min(list_transform({_FINITE}, lambda v: v.y)) AS miny,
+         list_max(list_transform({_FINITE}, lambda v: v.x)) AS maxx,
+         list_max(list_transform({_FINITE}, lambda v: v.y)) AS maxy
+  FROM assets WHERE geom IS NOT NULL
+) WHERE minx < -180 OR miny < -90 OR maxx > 180 OR maxy > 90
+"""
+
+DATASET_EXTENT_CHECK_SQL = f"""
+SELECT minx, miny, maxx, maxy,
+       CASE WHEN minx IS NULL THEN NULL ELSE minx >= -180 AND miny >= -90 AND maxx <= 180 AND maxy <= 90 END AS within_bounds
+FROM (
+  SELECT min(v.x) AS minx, min(v.y) AS miny, max(v.x) AS maxx, max(v.y) AS maxy
+  FROM (SELECT unnest({_FINITE}) AS v FROM assets WHERE geom IS NOT NULL)
+)
+"""
+
+ZERO_LENGTH_LINES_SQL = f"""
+SELECT asset_id, updated_at, geom.type AS geom_type, CAST(len({_VERTS}) AS INTEGER) AS vertex_count
+FROM assets
+WHERE geom IS NOT NULL AND len(list_filter(
+  flatten(list_transform(list_filter(geom.parts, lambda p: p.dim = 1), lambda p: p.paths)),
+  lambda l: len(l) > 0 AND len(list_filter(l, lambda v: NOT (v.x = l[1].x AND v.y = l[1].y AND NOT isnan(v.x) AND NOT isnan(v.y)))) = 0
+)) > 0
+"""
+
+DROP_EMPTY_GEOMETRIES_SQL = f"""
+SELECT asset_id, asset_type, status, parent_id, updated_at, geom
+FROM assets
+WHERE geom IS NOT NULL AND len({_VERTS}) > 0
+"""

@@ -35,3 +35,18 @@ def audit_report(spark: SparkSession, folder: str, out_dir: str | None = None) -
     report = summarize(table(spark, folder, "cleansing_audit"))
     report.write.mode("overwrite").json(f"{out_dir}/report")
     return report
+
+
+# Reference SQL (DuckDB) for the audit summary, using DuckDB's JSON functions.
+AUDIT_REPORT_SQL = """
+SELECT run_name, lower(rule_type) AS rule_type, target,
+       count(*) AS audit_rows,
+       CAST(sum(affected_count) AS BIGINT) AS affected_total,
+       count(*) FILTER (WHERE NOT coalesce(json_valid(details) AND json_type(details) = 'OBJECT', false)) AS bad_details,
+       coalesce(bool_or(coalesce(json_valid(details) AND json_type(details) = 'OBJECT' AND (
+           coalesce(json_extract(details, '$.review_required') = 'true'::JSON, false)
+           OR (json_type(details, '$.confidence') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+               AND CAST(json_extract(details, '$.confidence') AS DOUBLE) < 0.85)), false)), false) AS needs_review
+FROM cleansing_audit
+GROUP BY run_name, lower(rule_type), target
+"""
