@@ -106,7 +106,12 @@ def property_whitespace_counts(feats: DataFrame) -> DataFrame:
 
 def issues(spark: SparkSession, folder: str) -> DataFrame:
     """Issue table of the uploaded features: severity, affected count and whether it is fixable."""
-    parsed = landing.parsed_files(files(spark, folder)).filter(F.col("kind").isNotNull())
+    return issues_of(files(spark, folder))
+
+
+def issues_of(landing_files: DataFrame) -> DataFrame:
+    """The issue table for a landing-files DataFrame ``(path, modified_at, size_bytes, content)``."""
+    parsed = landing.parsed_files(landing_files).filter(F.col("kind").isNotNull())
     feats = geojson.features(parsed)
     flat = geojson.feature_table(feats, PROPERTIES)
     g = F.col("geom")
@@ -187,7 +192,11 @@ def inspect_landing_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules drawn from the data, numbered in a fixed order."""
-    found = issues(spark, folder)
+    return recommend(spark, issues(spark, folder))
+
+
+def recommend(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """Rules from an issue table: fixed rules plus trim and category rules where data needs them."""
     fixed = [("require_column", c, False) for c in REQUIRED] + [
         ("normalize_crs", TARGET_CRS, False),
         ("drop_empty_geometry", "geometry", False),
