@@ -264,13 +264,13 @@ def candidate_pairs(
     exploded = joined.filter(keep).select(
         span_id, duct_id, seg_local.alias("__seg"), F.explode("local").alias("__span_seg")
     )
-    pairs = (
-        with_segment_distance(exploded, "__span_seg", "__seg")
-        .select(span_id, duct_id, "distance_m")
-        .filter(F.col("distance_m") <= max_distance)
-    )
+    pairs = with_segment_distance(exploded, "__span_seg", "__seg").select(span_id, duct_id, "distance_m")
     # One shuffle by span: the per-pair minimum and both rank windows reuse it.
-    return pairs.repartition(span_id).groupBy(span_id, duct_id).agg(F.min("distance_m").alias("distance_m"))
+    # The distance limit is applied to the minimum: a filter on the computed
+    # distance before the aggregate would be pushed below the projections and
+    # inline the whole formula a second time.
+    nearest = pairs.repartition(span_id).groupBy(span_id, duct_id).agg(F.min("distance_m").alias("distance_m"))
+    return nearest.filter(F.col("distance_m") <= max_distance)
 
 
 def nearest(pairs: DataFrame, k: int = 8, span_id: str = "span_id", duct_id: str = "duct_id") -> DataFrame:
