@@ -92,3 +92,32 @@ def test_geojson_write_read_round_trip(spark, sf01, tmp_path):
     cols = ["parcel_id", "owner_name", "land_use", "geom"]
     a = cleaned.select(*cols).withColumn("geom", F.col("geom").withField("srid", F.lit(None).cast("int")))
     assert a.exceptAll(back.select(*cols)).count() == 0 and back.count() == a.count()
+
+
+def test_folder_ingest_newest_file_and_new_files_once(spark, tmp_path):
+    import os
+    import time
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "old.geojson").write_text(json.dumps(SAMPLE))
+    time.sleep(1.1)
+    (folder / "new.json").write_text(json.dumps({"type": "FeatureCollection", "features": SAMPLE["features"][:1]}))
+    (folder / "skip.txt").write_text("not read")
+    feats, bad = landing_source.ingest_folder(spark, str(folder))
+    rows = feats.collect()
+    assert len(rows) == 1 and rows[0].path.endswith("new.json")
+    out = str(tmp_path / "run")
+    first = landing_source.stream_folder(spark, str(folder), out).count()
+    (folder / "later.geojson").write_text(json.dumps(SAMPLE))
+    total = landing_source.stream_folder(spark, str(folder), out).count()
+    assert first == 5 and total == 9
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    os.makedirs(empty / "sub")
+    try:
+        landing_source.ingest_folder(spark, str(empty))
+    except Exception:
+        pass
+    else:
+        raise AssertionError("an empty landing folder must fail")
