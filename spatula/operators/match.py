@@ -178,12 +178,13 @@ def candidate_pairs(
     max_distance: float = 25.0,
     geom: str = "geom",
 ) -> DataFrame:
-    """All (span, duct) pairs within ``max_distance`` metres, with ``distance_m``."""
+    """All (span, duct) pairs within ``max_distance`` metres, with ``distance_m`` and both bearings."""
     cell_m = 2.0 * max_distance
     s = prepare_lines(spans, span_id, geom)
     deg = _is_degrees(F.col("srid"))
     s = s.withColumns(
         {
+            "span_bearing": bearing(F.col("first"), F.col("last"), F.col("srid")),
             "lon0": F.col("first.x"),
             "lat0": F.col("first.y"),
             "kx": F.when(deg, F.lit(M) * F.cos(F.radians(F.col("first.y")))).otherwise(1.0),
@@ -223,14 +224,19 @@ def candidate_pairs(
         ),
     )
     span_cells = s.select(
-        span_id, "srid", "local", "lon0", "lat0", "kx", "ky", "cell",
+        span_id, "srid", "span_bearing", "local", "lon0", "lat0", "kx", "ky", "cell",
         F.col("minx").alias("s_minx"), F.col("miny").alias("s_miny"),
         F.col("maxx").alias("s_maxx"), F.col("maxy").alias("s_maxy"),
         F.explode(_cells(F.col("minx"), F.col("maxx"), F.col("cell"))).alias("cx"),
     ).withColumn("cy", F.explode(_cells(F.col("s_miny"), F.col("s_maxy"), F.col("cell"))))
 
     d = prepare_lines(ducts, duct_id, geom)
-    d = d.select(duct_id, F.col("srid").alias("d_srid"), F.explode("segs").alias("seg")).withColumns(
+    d = d.select(
+        duct_id,
+        F.col("srid").alias("d_srid"),
+        bearing(F.col("first"), F.col("last"), F.col("srid")).alias("duct_bearing"),
+        F.explode("segs").alias("seg"),
+    ).withColumns(
         {
             "cell": F.when(_is_degrees(F.col("d_srid")), F.lit(cell_m / M)).otherwise(F.lit(cell_m)),
             "d_minx": F.least("seg.ax", "seg.bx"),
@@ -262,14 +268,21 @@ def candidate_pairs(
     # Plain columns rather than a lambda: generated code evaluates the
     # distance once per (span segment, duct segment) pair.
     exploded = joined.filter(keep).select(
-        span_id, duct_id, seg_local.alias("__seg"), F.explode("local").alias("__span_seg")
+        span_id, duct_id, "span_bearing", "duct_bearing", seg_local.alias("__seg"), F.explode("local").alias("__span_seg")
+    )
+    pairs = with_segment_distance(exploded, "__span_seg", "__seg").select(
+        span_id, duct_id, "span_bearing", "duct_bearing", "distance_m"
     )
-    pairs = with_segment_distance(exploded, "__span_seg", "__seg").select(span_id, duct_id, "distance_m")
     # One shuffle by span: the per-pair minimum and both rank windows reuse it.
     # The distance limit is applied to the minimum: a filter on the computed
     # distance before the aggregate would be pushed below the projections and
     # inline the whole formula a second time.
-    nearest = pairs.repartition(span_id).groupBy(span_id, duct_id).agg(F.min("distance_m").alias("distance_m"))
+    # Bearings depend only on the span and the duct, so they ride along as keys.
+    nearest = (
+        pairs.repartition(span_id)
+        .groupBy(span_id, duct_id, "span_bearing", "duct_bearing")
+        .agg(F.min("distance_m").alias("distance_m"))
+    )
     return nearest.filter(F.col("distance_m") <= max_distance)
 
 
@@ -296,19 +309,17 @@ def score(
     first-to-last-vertex bearing.
     """
     def bearings(df: DataFrame, key: str, out: str) -> DataFrame:
-        lines = prepare_lines(df, key, geom)
-        if bearing_function is None:
-            b = bearing(F.col("first"), F.col("last"), F.col("srid"))
-            return lines.select(key, b.alias(out))
         return df.select(key, bearing_function(F.col(geom)).cast("double").alias(out))
 
-    sb = bearings(spans, span_id, "span_bearing")
-    db = bearings(ducts, duct_id, "duct_bearing")
+    if bearing_function is not None:
+        candidates = (
+            candidates.drop("span_bearing", "duct_bearing")
+            .join(bearings(spans, span_id, "span_bearing"), span_id, "left")
+            .join(bearings(ducts, duct_id, "duct_bearing"), duct_id, "left")
+        )
     delta = alignment_delta(F.col("span_bearing"), F.col("duct_bearing"))
     scored = (
-        candidates.join(sb, span_id, "left")
-        .join(db, duct_id, "left")
-        .withColumn("alignment_delta", delta)
+        candidates.withColumn("alignment_delta", delta)
         .withColumn(
             "match_score",
             F.when(F.coalesce(F.col("alignment_delta") > angle_tolerance, F.lit(True)), F.col("distance_m") + penalty)
