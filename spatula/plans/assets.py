@@ -126,9 +126,9 @@ def split_asset_outcomes(spark: SparkSession, folder: str, audit_path: str | Non
     Rows in no table are counted and audited as ``unrouted``.
     """
     flagged = flagged_assets(spark, folder)
-    if audit_path is not None:
-        n = route.unrouted(flagged).count()
-        audit.append(spark, audit_path, "split_asset_outcomes", audit.simple_counts(spark, [("split_outcome", "unrouted", n)]))
+    audit_path = audit_path or new_run_dir(spark, "split_asset_outcomes") + "/audit"
+    n = route.unrouted(flagged).count()
+    audit.append(spark, audit_path, "split_asset_outcomes", audit.simple_counts(spark, [("split_outcome", "unrouted", n)]))
     return route.split(flagged).drop("geom")
 
 
@@ -139,10 +139,21 @@ def unrouted_assets(spark: SparkSession, folder: str) -> DataFrame:
     return route.unrouted(flagged).select("asset_id", "asset_type", "parent_id", "updated_at")
 
 
-def classify_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """Exactly one outcome per row, with its reasons."""
+def classify_assets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Exactly one outcome per row, with its reasons.
+
+    The classified rows are written partitioned by outcome, with an error
+    table of one row per (row, reason); the written rows are returned.
+    """
+    out_dir = out_dir or new_run_dir(spark, "classify_assets")
     df = assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
-    return route.classify(df).drop("geom")
+    classified = route.classify(df).drop("geom")
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/classified")
+    written = spark.read.parquet(f"{out_dir}/classified")
+    written.select("asset_id", "updated_at", "outcome", F.explode("reasons").alias("reason")).write.mode("overwrite").parquet(
+        f"{out_dir}/errors"
+    )
+    return written.select("asset_id", "asset_type", "status", "parent_id", "updated_at", "outcome", "reasons")
 
 
 def profile_assets(spark: SparkSession, folder: str) -> DataFrame:

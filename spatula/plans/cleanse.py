@@ -76,10 +76,11 @@ def flag_rules(
     steps.append(("drop_empty_geometry", geom, F.count_if("__dropped")))
     df = with_validity(df, geom, "__validity")
     steps.append(("make_valid", geom, F.count_if(kept & (F.col("__validity") != "TRUE"))))
-    df = repair.repair(df, geom, validity="__validity")
+    # Bounds are checked on the reprojected geometry, before repair changes it.
     df = df.withColumn("__box", G.bbox(geom)).withColumn(
         "__out_of_bounds", F.coalesce(G.crosses_bounds(F.col("__box"), bounds), F.lit(False))
     ).drop("__box")
+    df = repair.repair(df, geom, validity="__validity")
     steps.append(("check_bounds", geom, F.count_if(kept & F.col("__out_of_bounds"))))
     for c in trim_columns:
         if c in present:
@@ -187,11 +188,12 @@ def preview_cleansing(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_run_audit(spark: SparkSession, folder: str, run_name: str = "cleanse_assets", audit_path: str | None = None) -> DataFrame:
     """Append one audit row per rule of a cleansing run; ids continue after the existing ones."""
+    started = audit.now()
     existing = table(spark, folder, "cleansing_audit")
     flagged, steps = flag_rules(assets(spark, folder), keep_raw_validity=False)
     counts = rule_counts(flagged, steps)
     audit_path = audit_path or new_run_dir(spark, "append_run_audit") + "/cleansing_audit"
-    return audit.append(spark, audit_path, run_name, counts, existing=existing)
+    return audit.append(spark, audit_path, run_name, counts, existing=existing, created_at=started)
 
 
 def write_asset_outcomes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
