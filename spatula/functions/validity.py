@@ -150,8 +150,15 @@ def with_validity(
     geom: str = "geom",
     out: str = "validity",
     tolerance: float = DEFAULT_TOLERANCE,
+    previous: str | None = None,
+    changed: Column | None = None,
 ) -> DataFrame:
-    """Add column ``out``: null for a null geometry, else ``TRUE`` or the first reason."""
+    """Add column ``out``: null for a null geometry, else ``TRUE`` or the first reason.
+
+    With ``previous`` (an existing validity column) and ``changed`` (true where
+    the geometry was altered since), unchanged rows keep the earlier verdict
+    and only changed rows are validated again.
+    """
     g = F.col(geom)
     tmp, kx, ky = f"__{out}_vertex", f"__{out}_kx", f"__{out}_ky"
     scale = G.metre_scale(g)
@@ -160,6 +167,10 @@ def with_validity(
     needs_topology = F.col(tmp).isNull() & g.isNotNull() & F.exists(
         G.paths(g, POLYGON), lambda r: F.size(r) > 0
     )
+    reuse = None
+    if previous is not None and changed is not None:
+        reuse = ~F.coalesce(changed, F.lit(False))
+        needs_topology = needs_topology & ~reuse
     # Marked non-deterministic so the optimizer never copies the UDF into a
     # pushed-down filter, where Python functions cannot be evaluated.
     topo_reason = _topology_reason.asNondeterministic()(
@@ -169,13 +180,15 @@ def with_validity(
         F.col(ky),
         F.lit(float(tolerance)),
     )
-    return staged.withColumn(
-        out,
+    verdict = (
         F.when(g.isNull(), F.lit(None).cast("string"))
         .when(F.col(tmp).isNotNull(), F.col(tmp))
         .when(needs_topology, topo_reason)
-        .otherwise(F.lit("TRUE")),
-    ).drop(tmp, kx, ky)
+        .otherwise(F.lit("TRUE"))
+    )
+    if reuse is not None:
+        verdict = F.when(reuse, F.col(previous)).otherwise(verdict)
+    return staged.withColumn(out, verdict).drop(tmp, kx, ky)
 
 
 def is_valid(validity: Column | str) -> Column:

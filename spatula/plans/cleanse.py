@@ -74,7 +74,10 @@ def flag_rules(
     df = df.withColumn("__dropped", g.isNull() | G.is_empty(g))
     kept = ~F.col("__dropped")
     steps.append(("drop_empty_geometry", geom, F.count_if("__dropped")))
-    df = with_validity(df, geom, "__validity")
+    if keep_raw_validity:
+        df = with_validity(df, geom, "__validity", previous="__raw_validity", changed=F.col("__reprojected"))
+    else:
+        df = with_validity(df, geom, "__validity")
     steps.append(("make_valid", geom, F.count_if(kept & (F.col("__validity") != "TRUE"))))
     # Bounds are checked on the reprojected geometry, before repair changes it.
     df = df.withColumn("__box", G.bbox(geom)).withColumn(

@@ -116,3 +116,13 @@ def test_import_batches_resume(spark, sf001, tmp_path):
     cols = ["asset_id", "asset_type", "status", "parent_id", "geom"]
     assert reg.select(*cols).exceptAll(direct.select(*cols)).count() == 0
     assert reg.count() == direct.count()
+
+
+def test_batch_numbering_splits_a_hot_key(spark):
+    rows = [(7,)] * 3000 + [(i,) for i in range(1000)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "asset_id long")
+    out = load.number_rows(df, "asset_id", partitions=8)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(sizes) < 3000
+    got = [r.asset_id for r in out.orderBy("row_no").collect()]
+    assert got == sorted([r[0] for r in rows], key=lambda v: (v is None, v or 0))
