@@ -112,11 +112,16 @@ def key_counts(df: DataFrame, key: str, out: str = "id_rows") -> DataFrame:
 def flag_duplicates(df: DataFrame, key: str, count_col: str = "id_rows", flag_col: str = "is_duplicate") -> DataFrame:
     """Add the number of rows sharing each row's non-null key, and a duplicate flag.
 
-    Null keys are never duplicates of each other.  Rows with a null key skip
-    the join, so they cannot gather in one task.
+    Null keys are never duplicates of each other.  Only keys on more than one
+    row are joined back (a key seen once has a count of 1), so when repeats are
+    rare the joined side is small enough for adaptive execution to broadcast
+    and the rows themselves are not shuffled.  Rows with a null key skip the
+    join, so they cannot gather in one task.
     """
-    counts = key_counts(df, key, count_col)
-    keyed = df.filter(F.col(key).isNotNull()).join(counts, key, "left")
+    repeated = key_counts(df, key, "__repeats").filter(F.col("__repeats") > 1)
+    keyed = df.filter(F.col(key).isNotNull()).join(repeated, key, "left").withColumn(
+        count_col, F.coalesce(F.col("__repeats"), F.lit(1).cast("bigint"))
+    ).drop("__repeats")
     nulls = df.filter(F.col(key).isNull()).withColumn(count_col, F.lit(None).cast("bigint"))
     out = keyed.unionByName(nulls)
     return out.withColumn(flag_col, F.coalesce(F.col(count_col) > 1, F.lit(False)))

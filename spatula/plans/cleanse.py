@@ -64,7 +64,7 @@ def flag_rules(
     # key shuffle happens before any geometry work and that work runs once.
     kept_early = df.filter(g.isNotNull() & ~G.is_empty(g))
     if id_column in present:
-        counts = checks.key_counts(kept_early, id_column, "__id_rows")
+        counts = checks.key_counts(kept_early, id_column, "__id_rows").filter(F.col("__id_rows") > 1)
         df = df.join(counts, id_column, "left")
     if keep_raw_validity:
         df = with_validity(df, geom, "__raw_validity")
