@@ -162,3 +162,88 @@ def target_key_collisions(source: DataFrame, target: DataFrame, key: str) -> Dat
 def geometry_type_violations(df: DataFrame, allowed: Iterable[str], geom: str = "geom") -> DataFrame:
     """Rows whose non-null geometry type is not in ``allowed`` (exact match)."""
     return df.filter(F.col(geom).isNotNull() & ~F.coalesce(F.col(geom)["type"].isin(list(allowed)), F.lit(False)))
+
+
+def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``(column_name, missing)``: 1 when a required column is absent, else 0.
+
+    Names follow ``spark.sql.caseSensitive``.  The check never stops a run.
+    """
+    spark = df.sparkSession
+    sensitive = spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+    present = set(df.columns) if sensitive else {c.lower() for c in df.columns}
+    rows = [(c, 0 if (c if sensitive else c.lower()) in present else 1) for c in columns]
+    return spark.createDataFrame(rows, "column_name string, missing bigint")
+
+
+def required_field_nulls(df: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """``(rule_field, failing_rows)``: null values per required field, in one pass."""
+    fields = [f for f in fields if f in df.columns]
+    agg = df.agg(*[F.count_if(F.col(f).isNull()).alias(f"c{i}") for i, f in enumerate(fields)])
+    rows = F.array(*[F.struct(F.lit(f).alias("rule_field"), F.col(f"c{i}").alias("failing_rows")) for i, f in enumerate(fields)])
+    return agg.select(F.inline(rows))
+
+
+def count_empty_geometry(df: DataFrame, geom: str = "geom", include_empty: bool = False) -> DataFrame:
+    """One row: missing geometries (and empty ones when ``include_empty``)."""
+    g = F.col(geom)
+    cond = g.isNull() | (F.coalesce(G.is_empty(g), F.lit(False)) if include_empty else F.lit(False))
+    return df.agg(F.count_if(cond).alias("empty_geometries"))
+
+
+def invalid_coordinate_features(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """One row: features with a null, text, NaN or infinite x or y (collections looked into)."""
+    return df.agg(F.count_if(F.coalesce(G.has_bad_coordinate(geom), F.lit(False))).alias("invalid_coordinates"))
+
+
+def unclosed_rings(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """One row: open polygon rings (rings, not features) of Polygon and MultiPolygon rows."""
+    g = F.col(geom)
+    per_row = F.when(g["type"].isin("Polygon", "MultiPolygon"), F.size(F.filter(G.paths(g, 2), G.ring_is_open)))
+    return df.agg(F.coalesce(F.sum(per_row), F.lit(0)).cast("bigint").alias("unclosed_rings"))
+
+
+def srid_mismatches(df: DataFrame, srid: int = 4326, geom: str = "geom", per_srid: bool = False) -> DataFrame:
+    """Non-null geometries whose SRID is null or differs: in total, or per SRID."""
+    bad = df.filter(srid_mismatch(geom, srid))
+    if per_srid:
+        return bad.groupBy(F.col(geom)["srid"].alias("srid")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "srid")
+    return bad.agg(F.count(F.lit(1)).alias("srid_mismatches"))
+
+
+def redundant_status_counts(df: DataFrame, redundant: Iterable[str], column: str = "status") -> DataFrame:
+    """``(status, redundant_rows)`` per raw value whose upper case is in the redundant list."""
+    red = [r.upper() for r in redundant]
+    return df.filter(F.upper(F.col(column)).isin(red)).groupBy(F.col(column).alias("status")).agg(
+        F.count(F.lit(1)).alias("redundant_rows")
+    )
+
+
+def value_distribution(df: DataFrame, column: str) -> DataFrame:
+    """Rows per raw value (null included), most frequent first."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), F.col(column).asc_nulls_first())
+
+
+def srid_distribution(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """Non-null geometries per SRID (null SRID included), most frequent first."""
+    return value_distribution(df.filter(F.col(geom).isNotNull()).select(F.col(geom)["srid"].alias("srid")), "srid")
+
+
+def validity_distribution(df: DataFrame, geom: str = "geom", include_valid: bool = False) -> DataFrame:
+    """Rows per validation result; ``TRUE`` only when ``include_valid``."""
+    from spatula.functions.validity import with_validity
+
+    v = with_validity(df.select(geom), geom, "validity")
+    keep = F.col("validity").isNotNull() & (F.lit(include_valid) | (F.col("validity") != "TRUE"))
+    return value_distribution(v.filter(keep).select("validity"), "validity")
+
+
+def geometry_types(df: DataFrame, geom: str = "geom") -> DataFrame:
+    """Distinct geometry types; a null geometry is ``Missing``."""
+    g = F.col(geom)
+    return df.select(F.when(g.isNull(), F.lit("Missing")).otherwise(g["type"]).alias("geometry_type")).distinct()
+
+
+def property_columns(df: DataFrame, properties: str = "properties") -> DataFrame:
+    """Sorted distinct keys of a ``map`` of feature properties."""
+    return df.select(F.explode(F.map_keys(properties)).alias("column_name")).distinct().orderBy("column_name")

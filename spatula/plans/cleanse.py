@@ -147,7 +147,7 @@ def cleanse(spark: SparkSession, source: DataFrame, out_dir: str, run_name: str
     write_outcomes(spark, outcome_rows(src, validity="__raw_validity").drop("__raw_validity"), raw_cols, out_dir)
     audit_path = audit_path or f"{out_dir}/audit"
     audit.append(spark, audit_path, run_name, counts, created_at=started)
-    analyze(spark, [f"{out_dir}/cleaned"] + [f"{out_dir}/outcomes/{o}" for o in route.OUTCOMES])
+    load.refresh_statistics(spark, [f"{out_dir}/cleaned"] + [f"{out_dir}/outcomes/{o}" for o in route.OUTCOMES])
     return counts
 
 
@@ -159,15 +159,6 @@ def write_outcomes(spark: SparkSession, flagged: DataFrame, columns: list[str],
     return spark.createDataFrame(counts, "outcome string, rows_written bigint")
 
 
-def analyze(spark: SparkSession, paths: list[str]) -> None:
-    """Refresh table statistics of written Parquet folders (for later joins)."""
-    for i, path in enumerate(paths):
-        name = f"spatula_stats_{abs(hash(path)) % 10**8}_{i}"
-        spark.catalog.createTable(name, path=path, source="parquet")
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def assets(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "assets")
 

@@ -126,3 +126,16 @@ def test_batch_numbering_splits_a_hot_key(spark):
     assert max(sizes) < 3000
     got = [r.asset_id for r in out.orderBy("row_no").collect()]
     assert got == sorted([r[0] for r in rows], key=lambda v: (v is None, v or 0))
+
+
+def test_named_checks(spark, odd):
+    df = spark.read.parquet(f"{odd}/assets.parquet")
+    req = {r.column_name: r.missing for r in checks.require_columns(df, ["asset_id", "nope"]).collect()}
+    assert req == {"asset_id": 0, "nope": 1}
+    nulls = {r.rule_field: r.failing_rows for r in checks.required_field_nulls(df, ["asset_id", "geom"]).collect()}
+    assert nulls["asset_id"] == df.filter("asset_id IS NULL").count()
+    assert checks.count_empty_geometry(df).first()[0] == df.filter("geom IS NULL").count()
+    per = checks.srid_mismatches(df, per_srid=True).agg(F.sum("rows")).first()[0]
+    assert per == checks.srid_mismatches(df).first()[0]
+    assert checks.unclosed_rings(df).first()[0] >= 0
+    assert set(r.geometry_type for r in checks.geometry_types(df).collect()) >= {"Missing", "Point"}
