@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from spatula.functions import geometry as G
 from spatula.functions import topology as topo
 from spatula.schema import LINE, POLYGON
+from spatula.session import share_package_path
 
 DEFAULT_TOLERANCE = 0.005
 REASONS = [
@@ -159,6 +160,7 @@ def with_validity(
     the geometry was altered since), unchanged rows keep the earlier verdict
     and only changed rows are validated again.
     """
+    share_package_path(df.sparkSession)
     g = F.col(geom)
     tmp, kx, ky = f"__{out}_vertex", f"__{out}_kx", f"__{out}_ky"
     scale = G.metre_scale(g)

@@ -19,6 +19,7 @@ from spatula.functions import geometry as G
 from spatula.functions import topology as topo
 from spatula.functions.validity import DEFAULT_TOLERANCE, with_validity
 from spatula.schema import GEOM, LINE, POINT, POLYGON
+from spatula.session import share_package_path
 
 VERTEX_ARROW = pa.struct([("x", pa.float64()), ("y", pa.float64()), ("z", pa.float64())])
 PART_ARROW = pa.struct([("dim", pa.int8()), ("paths", pa.list_(pa.list_(VERTEX_ARROW)))])
@@ -115,6 +116,7 @@ def repair(df: DataFrame, geom: str = "geom", validity: str | None = None, toler
 
     ``validity`` names an existing validity column; otherwise it is computed.
     """
+    share_package_path(df.sparkSession)
     drop_validity = validity is None
     if validity is None:
         df = with_validity(df, geom, "__validity", tolerance)

@@ -60,3 +60,10 @@ def path_exists_or_false(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+def share_with_workers() -> None:
+    """:func:`share_package_path` for the active session, before a Python UDF is built."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        share_package_path(spark)
