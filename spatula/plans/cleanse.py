@@ -20,7 +20,7 @@ from spatula.functions import geometry as G
 from spatula.functions import text
 from spatula.functions.validity import with_validity
 from spatula.operators import audit, checks, load, repair, route
-from spatula.session import new_run_dir, shared_dir, table
+from spatula.session import new_run_dir, path_exists_or_false, shared_dir, table
 
 REQUIRED = ["asset_id", "asset_type", "status", "geom"]
 TRIM_COLUMNS = ["asset_type", "status"]
@@ -147,16 +147,28 @@ def cleanse(spark: SparkSession, source: DataFrame, out_dir: str, run_name: str
     write_outcomes(spark, outcome_rows(src, validity="__raw_validity").drop("__raw_validity"), raw_cols, out_dir)
     audit_path = audit_path or f"{out_dir}/audit"
     audit.append(spark, audit_path, run_name, counts, created_at=started)
-    load.refresh_statistics(spark, [f"{out_dir}/cleaned"] + [f"{out_dir}/outcomes/{o}" for o in route.OUTCOMES])
+    load.refresh_statistics(spark, [f"{out_dir}/cleaned", f"{out_dir}/outcomes"])
     return counts
 
 
 def write_outcomes(spark: SparkSession, flagged: DataFrame, columns: list[str], out_dir: str) -> DataFrame:
-    """Replace the four outcome tables; return ``(outcome, rows_written)``."""
-    for o in route.OUTCOMES:
-        flagged.filter(F.col(f"in_{o}")).select(*columns).write.mode("overwrite").parquet(f"{out_dir}/outcomes/{o}")
-    counts = [(o, spark.read.parquet(f"{out_dir}/outcomes/{o}").count()) for o in route.OUTCOMES]
-    return spark.createDataFrame(counts, "outcome string, rows_written bigint")
+    """Replace the four outcome tables in one pass; return ``(outcome, rows_written)``.
+
+    The tables are the ``outcome=<name>`` partitions of ``<out_dir>/outcomes``;
+    a row in two outcomes is written to both.
+    """
+    rows = route.split(flagged.select(*columns, *[f"in_{o}" for o in route.OUTCOMES]))
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/outcomes")
+    written = spark.read.parquet(f"{out_dir}/outcomes") if path_exists_or_false(spark, f"{out_dir}/outcomes/_SUCCESS") else None
+    got = {}
+    if written is not None and written.columns:
+        got = {r["outcome"]: r["count"] for r in written.groupBy("outcome").count().collect()}
+    return spark.createDataFrame([(o, int(got.get(o, 0))) for o in route.OUTCOMES], "outcome string, rows_written bigint")
+
+
+def outcome_table(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
+    """One outcome table written by :func:`write_outcomes`."""
+    return spark.read.parquet(f"{out_dir}/outcomes").filter(F.col("outcome") == outcome).drop("outcome")
 
 
 def assets(spark: SparkSession, folder: str) -> DataFrame:
