@@ -118,6 +118,29 @@ def test_import_batches_resume(spark, sf001, tmp_path):
     assert reg.count() == direct.count()
 
 
+def test_import_batches_resume_in_groups(spark, sf001, tmp_path):
+    from spatula.plans import migration
+
+    whole = migration.import_in_batches(spark, sf001, str(tmp_path / "whole"), batch_size=40)
+    expected = sorted(tuple(r) for r in whole.select("batch_no", "staged_rows", "inserted", "updated").collect())
+    assert len(expected) > 3
+    assert [b for b, *_ in expected] == list(range(1, len(expected) + 1))
+    out_dir = str(tmp_path / "stopped")
+    first = migration.import_in_batches(spark, sf001, out_dir, stop_after=2, batch_size=40, max_commits=2)
+    assert sorted(r.batch_no for r in first.collect()) == [1, 2]
+    resumed = migration.import_in_batches(spark, sf001, out_dir, batch_size=40, max_commits=2)
+    got = sorted(tuple(r) for r in resumed.select("batch_no", "staged_rows", "inserted", "updated").collect())
+    assert got == expected
+    logged = spark.read.parquet(f"{out_dir}/audit")
+    assert logged.count() == len(expected)
+    assert logged.select("id").distinct().count() == len(expected)
+    reg = migration.register_after_batches(spark, sf001, out_dir)
+    direct = migration.migrate_assets_to_register(spark, sf001)
+    cols = ["asset_id", "asset_type", "status", "parent_id", "geom"]
+    assert reg.select(*cols).exceptAll(direct.select(*cols)).count() == 0
+    assert reg.count() == direct.count()
+
+
 def test_batch_numbering_splits_a_hot_key(spark):
     rows = [(7,)] * 3000 + [(i,) for i in range(1000)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "asset_id long")
