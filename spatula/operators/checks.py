@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spatula.functions import geometry as G
 from spatula.functions import text
+from spatula.operators import skew
 
 WORLD_BOUNDS = (-180.0, -90.0, 180.0, 90.0)
 
@@ -87,21 +88,27 @@ def zero_length_lines(df: DataFrame, geom: str = "geom") -> DataFrame:
 
 
 def missing_parents(
-    child: DataFrame, column: str, parent: DataFrame | None = None, parent_column: str | None = None
+    child: DataFrame,
+    column: str,
+    parent: DataFrame | None = None,
+    parent_column: str | None = None,
+    target_rows: int = skew.TARGET_ROWS,
 ) -> DataFrame:
     """Child rows whose non-null reference matches no parent key (anti join).
 
-    The distinct references are anti-joined with the distinct parent keys
-    first, so a reference shared by a large share of rows (a hot parent) is
-    reduced to one row before any shuffle; only the missing keys are then
-    joined back, a join that adaptive execution broadcasts when it is small.
+    The references are counted first, so a reference shared by a large share
+    of rows (a hot parent) is one row before the anti join with the distinct
+    parent keys.  Only the missing references are joined back, and rows of a
+    reference with more than ``target_rows`` rows are spread over several
+    tasks (:mod:`spatula.operators.skew`).
     """
     parent = child if parent is None else parent
     parent_column = parent_column or column
-    refs = child.select(F.col(column).alias("__ref")).filter(F.col("__ref").isNotNull()).distinct()
-    keys = parent.select(F.col(parent_column).alias("__ref")).filter(F.col("__ref").isNotNull()).distinct()
-    missing = refs.join(keys, "__ref", "left_anti")
-    return child.join(missing, child[column] == missing["__ref"], "left_semi")
+    refs = key_counts(child, column, "__refs")
+    keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
+    missing = refs.select(column).join(keys, column, "left_anti")
+    hot = skew.hot_keys(refs, column, "__refs", target_rows)
+    return skew.split_hot_join(child.filter(F.col(column).isNotNull()), missing, column, "left_semi", hot)
 
 
 def key_counts(df: DataFrame, key: str, out: str = "id_rows") -> DataFrame:
@@ -109,21 +116,28 @@ def key_counts(df: DataFrame, key: str, out: str = "id_rows") -> DataFrame:
     return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def flag_duplicates(df: DataFrame, key: str, count_col: str = "id_rows", flag_col: str = "is_duplicate") -> DataFrame:
+def flag_duplicates(
+    df: DataFrame,
+    key: str,
+    count_col: str = "id_rows",
+    flag_col: str = "is_duplicate",
+    target_rows: int = skew.TARGET_ROWS,
+) -> DataFrame:
     """Add the number of rows sharing each row's non-null key, and a duplicate flag.
 
-    Null keys are never duplicates of each other.  Only keys on more than one
-    row are joined back (a key seen once has a count of 1), so when repeats are
-    rare the joined side is small enough for adaptive execution to broadcast
-    and the rows themselves are not shuffled.  Rows with a null key skip the
-    join, so they cannot gather in one task.
+    Null keys are never duplicates of each other (their count is null).  Only
+    keys on more than one row are joined back (a key seen once has a count of
+    1), so when repeats are rare the joined side is small enough for adaptive
+    execution to broadcast.  Rows of a key with more than ``target_rows`` rows,
+    and rows with a null key, are spread over several tasks
+    (:mod:`spatula.operators.skew`), so neither gathers in one task.
     """
-    repeated = key_counts(df, key, "__repeats").filter(F.col("__repeats") > 1)
-    keyed = df.filter(F.col(key).isNotNull()).join(repeated, key, "left").withColumn(
-        count_col, F.coalesce(F.col("__repeats"), F.lit(1).cast("bigint"))
-    ).drop("__repeats")
-    nulls = df.filter(F.col(key).isNull()).withColumn(count_col, F.lit(None).cast("bigint"))
-    out = keyed.unionByName(nulls)
+    counts = key_counts(df, key, "__repeats")
+    repeated = counts.filter(F.col("__repeats") > 1)
+    hot = skew.hot_keys(counts, key, "__repeats", target_rows)
+    out = skew.split_hot_join(df, repeated, key, "left", hot)
+    rows = F.when(F.col(key).isNotNull(), F.coalesce(F.col("__repeats"), F.lit(1))).cast("bigint")
+    out = out.withColumn(count_col, rows).drop("__repeats")
     return out.withColumn(flag_col, F.coalesce(F.col(count_col) > 1, F.lit(False)))
 
 

@@ -6,7 +6,9 @@ the grid cells they cover, and the two sides are joined on the cell.  A pair
 is kept only in the cell holding the lower-left corner of the overlap of the
 two boxes, so no pair is produced twice and no ``distinct`` is needed.  Long
 ducts cover few cells because they are split into segments first, and the
-per-pair minimum over segments gives the line-to-line distance.
+per-pair minimum over segments gives the line-to-line distance.  Cells that
+hold a large share of the spans are split over several tasks
+(:mod:`spatula.operators.skew`).
 
 Distances and bearings are measured on a local plane: for lon/lat data
 (SRID 4326) longitude differences are scaled by the cosine of the span's
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatula.functions import geometry as G
+from spatula.operators import skew
 
 M = G.METRES_PER_DEGREE
 MAX_LAT_COS = math.cos(math.radians(89.9))
@@ -177,6 +180,7 @@ def candidate_pairs(
     duct_id: str = "duct_id",
     max_distance: float = 25.0,
     geom: str = "geom",
+    target_rows: int = skew.TARGET_ROWS,
 ) -> DataFrame:
     """All (span, duct) pairs within ``max_distance`` metres, with ``distance_m`` and both bearings."""
     cell_m = 2.0 * max_distance
@@ -249,7 +253,12 @@ def candidate_pairs(
         "cy", F.explode(_cells(F.col("d_miny"), F.col("d_maxy"), F.col("cell")))
     ).drop("cell")
 
-    joined = span_cells.join(duct_cells, ["cx", "cy"])
+    # A dense town centre puts a large share of spans into a few cells: cells
+    # with more than ``target_rows`` span rows are split over several tasks,
+    # each with a copy of the cell's duct segments.
+    cell_rows = span_cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("__n"))
+    hot = skew.hot_keys(cell_rows, ["cx", "cy"], "__n", target_rows)
+    joined = skew.split_hot_join(span_cells, duct_cells, ["cx", "cy"], "inner", hot)
     ref_x = F.greatest("s_minx", "d_minx")
     ref_y = F.greatest("s_miny", "d_miny")
     keep = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spatula.functions import geometry as G
 from spatula.functions import text
 from spatula.functions.validity import with_validity
-from spatula.operators import checks
+from spatula.operators import checks, skew
 
 ALLOWED_STATUSES = ["ACTIVE", "PLANNED", "BUILT", "IN_SERVICE"]
 REDUNDANT_STATUSES = ["RETIRED", "ABANDONED", "DUPLICATE", "DECOMMISSIONED"]
@@ -151,6 +151,7 @@ def classify(
     parents: DataFrame | None = None,
     extra_checks: Mapping[str, Column] | None = None,
     default_failure_action: str = "quarantined",
+    target_rows: int = skew.TARGET_ROWS,
 ) -> DataFrame:
     """One outcome per row, with ``reasons`` in a fixed order.
 
@@ -159,13 +160,16 @@ def classify(
     (repeated id), fixed (changed by cleaning), approved.  ``extra_checks``
     are user boolean columns that are true where a row fails; a failure sends
     the row to ``default_failure_action`` unless an earlier outcome applies.
+    Keys (ids, parents) on more than ``target_rows`` rows are spread over
+    several tasks in the joins that flag repeats and missing parents.
     """
     parents = df if parents is None else parents
-    refs = df.select(F.col(parent_column).alias("__ref")).filter(F.col("__ref").isNotNull()).distinct()
-    keys = parents.select(F.col(id_column).alias("__ref")).filter(F.col("__ref").isNotNull()).distinct()
-    missing = refs.join(keys, "__ref", "left_anti").withColumn("__missing", F.lit(True))
-    flagged = checks.flag_duplicates(df, id_column, "__id_rows", "__dup")
-    flagged = flagged.join(missing, flagged[parent_column] == missing["__ref"], "left").drop("__ref")
+    refs = checks.key_counts(df, parent_column, "__refs")
+    keys = parents.select(F.col(id_column).alias(parent_column)).filter(F.col(parent_column).isNotNull()).distinct()
+    missing = refs.select(parent_column).join(keys, parent_column, "left_anti").withColumn("__missing", F.lit(True))
+    flagged = checks.flag_duplicates(df, id_column, "__id_rows", "__dup", target_rows)
+    hot = skew.hot_keys(refs, parent_column, "__refs", target_rows)
+    flagged = skew.split_hot_join(flagged, missing, parent_column, "left", hot)
     flagged = with_validity(flagged, geom, "__validity")
     cols = reason_columns(
         flagged,

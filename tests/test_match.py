@@ -89,6 +89,18 @@ def test_grid_join_equals_brute_force(spark, sf01):
         assert got[k] == pytest.approx(v, abs=1e-6)
 
 
+def test_grid_join_with_split_cells_equals_brute_force(spark, sf01):
+    spans = spark.read.parquet(f"{sf01}/spans.parquet")
+    ducts = spark.read.parquet(f"{sf01}/ducts.parquet")
+    pairs = match.candidate_pairs(spans, ducts, target_rows=3)
+    got = {(r.span_id, r.duct_id): r.distance_m for r in pairs.collect()}
+    want = brute_force_pairs(_lines(spans.filter("geom.srid = 4326"), "span_id"), _lines(ducts.filter("geom.srid = 4326"), "duct_id"))
+    assert pairs.count() == len(got)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, abs=1e-6)
+
+
 def test_nearest_join_plan_has_no_cartesian_or_nested_loop(spark, sf01):
     df = network.nearest_ducts(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
