@@ -19,7 +19,7 @@ from spatula.functions import crs
 from spatula.functions import geometry as G
 from spatula.functions import text
 from spatula.functions.validity import with_validity
-from spatula.operators import audit, checks, load, repair, route
+from spatula.operators import audit, checks, load, repair, route, skew
 from spatula.session import new_run_dir, path_exists_or_false, shared_dir, table
 
 REQUIRED = ["asset_id", "asset_type", "status", "geom"]
@@ -64,8 +64,9 @@ def flag_rules(
     # key shuffle happens before any geometry work and that work runs once.
     kept_early = df.filter(g.isNotNull() & ~G.is_empty(g))
     if id_column in present:
-        counts = checks.key_counts(kept_early, id_column, "__id_rows").filter(F.col("__id_rows") > 1)
-        df = df.join(counts, id_column, "left")
+        counts = checks.key_counts(kept_early, id_column, "__id_rows")
+        hot = skew.hot_keys(counts, id_column, "__id_rows")
+        df = skew.split_hot_join(df, counts.filter(F.col("__id_rows") > 1), id_column, "left", hot)
     if keep_raw_validity:
         df = with_validity(df, geom, "__raw_validity")
     df = df.withColumn("__reprojected", F.coalesce(g.isNotNull() & ((srid == crs.WEB_MERCATOR) | crs.is_utm(srid)), F.lit(False)))
