@@ -9,7 +9,7 @@ from spatula.functions import geometry as G
 from spatula.functions.text import sql_whitespace_literal
 from spatula.functions.validity import with_validity
 from spatula.operators import audit, checks, clean, profile, route
-from spatula.session import new_run_dir, table
+from spatula.session import new_run_dir, spread_rows, table
 
 BOUNDS = (-180.0, -90.0, 180.0, 90.0)
 TRIM_COLUMNS = ["asset_type", "status"]
@@ -20,9 +20,14 @@ def assets(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "assets")
 
 
+def geometry_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """The asset table for per-row geometry work, spread over every core when small."""
+    return spread_rows(assets(spark, folder))
+
+
 def validate_geometries(spark: SparkSession, folder: str) -> DataFrame:
     """Each asset geometry: TRUE or the first reason it is invalid."""
-    df = assets(spark, folder).select("asset_id", "updated_at", "geom")
+    df = geometry_assets(spark, folder).select("asset_id", "updated_at", "geom")
     return with_validity(df).select("asset_id", "updated_at", F.col("geom.type").alias("geom_type"), "validity")
 
 
@@ -116,7 +121,7 @@ def target_only_assets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flagged_assets(spark: SparkSession, folder: str) -> DataFrame:
-    df = assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
+    df = geometry_assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
     return route.with_outcomes(df)
 
 
@@ -134,7 +139,7 @@ def split_asset_outcomes(spark: SparkSession, folder: str, audit_path: str | Non
 
 def unrouted_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the outcome split places in no table."""
-    df = assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
+    df = geometry_assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
     flagged = route.with_outcomes(df)
     return route.unrouted(flagged).select("asset_id", "asset_type", "parent_id", "updated_at")
 
@@ -146,7 +151,7 @@ def classify_assets(spark: SparkSession, folder: str, out_dir: str | None = None
     table of one row per (row, reason); the written rows are returned.
     """
     out_dir = out_dir or new_run_dir(spark, "classify_assets")
-    df = assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
+    df = geometry_assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
     classified = route.classify(df).drop("geom")
     classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/classified")
     written = spark.read.parquet(f"{out_dir}/classified")
@@ -158,12 +163,12 @@ def classify_assets(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def profile_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, repeated keys, status and SRID distributions, validity, SRID mismatches."""
-    return profile.profile(assets(spark, folder))
+    return profile.profile(geometry_assets(spark, folder))
 
 
 def preflight_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The profile before migration, plus the register's size and key collisions."""
-    src = assets(spark, folder)
+    src = geometry_assets(spark, folder)
     reg = table(spark, folder, "asset_register")
     base = profile.profile(src, duplicate_limit=50, include_valid=True, include_srid_mismatch=False)
     target = profile.single_counts(reg, {"target_row_count": F.lit(True)})
@@ -182,7 +187,7 @@ def rule_tests(spark: SparkSession, folder: str, association: DataFrame | None =
     """
     from spatula.plans import network
 
-    src = assets(spark, folder)
+    src = geometry_assets(spark, folder)
     reg = table(spark, folder, "asset_register")
     g = F.col("geom")
     validated = with_validity(src.select("geom"), "geom", "__v")

@@ -20,7 +20,7 @@ from spatula.functions import geometry as G
 from spatula.functions import text
 from spatula.functions.validity import with_validity
 from spatula.operators import audit, checks, load, repair, route, skew
-from spatula.session import new_run_dir, path_exists_or_false, shared_dir, table
+from spatula.session import new_run_dir, path_exists_or_false, shared_dir, spread_rows, table
 
 REQUIRED = ["asset_id", "asset_type", "status", "geom"]
 TRIM_COLUMNS = ["asset_type", "status"]
@@ -173,7 +173,8 @@ def outcome_table(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
 
 
 def assets(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "assets")
+    """The asset table, spread over every core when small: every job here works per geometry."""
+    return spread_rows(table(spark, folder, "assets"))
 
 
 def cleanse_assets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

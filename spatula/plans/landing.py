@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spatula.functions import geometry as G
 from spatula.functions import text
 from spatula.operators import checks, clean
-from spatula.session import new_run_dir, shared_dir, table
+from spatula.session import new_run_dir, shared_dir, spread_rows, table
 from spatula.sources import geojson, landing
 from spatula.sources.landing import PROPERTIES
 
@@ -25,7 +25,8 @@ BOUNDS = (-180.0, -90.0, 180.0, 90.0)
 
 
 def files(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "landing_files")
+    """The landing table, spread over every core when small: each row is a whole file to parse."""
+    return spread_rows(table(spark, folder, "landing_files"))
 
 
 def landing_features(spark: SparkSession, folder: str) -> DataFrame:

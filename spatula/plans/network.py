@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatula.operators import audit, match
-from spatula.session import new_run_dir, table
+from spatula.session import new_run_dir, spread_rows, table
 
 K = 8
 MAX_DISTANCE = 25.0
@@ -15,7 +15,7 @@ PENALTY = 1000.0
 
 
 def _inputs(spark: SparkSession, folder: str):
-    return table(spark, folder, "spans"), table(spark, folder, "ducts")
+    return spread_rows(table(spark, folder, "spans")), spread_rows(table(spark, folder, "ducts"))
 
 
 def nearest_ducts(spark: SparkSession, folder: str) -> DataFrame:

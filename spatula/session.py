@@ -42,6 +42,22 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """A table as read, dealt over every core when its scan has fewer tasks than cores.
+
+    Geometry checks, repair, reprojection and text parsing are CPU-bound per
+    row, while a small table stored as one or two large row groups scans as
+    one or two tasks.  Such a table is repartitioned round-robin to one
+    partition per core; a large table already scans as many tasks and is
+    returned as it is, with no shuffle.  Pass a plain read: counting the
+    partitions of a plan with exchanges would run them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def share_package_path(spark: SparkSession) -> None:
     """Let Python workers import this package from the folder it was loaded from.
 
