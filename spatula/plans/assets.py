@@ -345,3 +345,30 @@ SELECT asset_id, asset_type, status, parent_id, updated_at, geom
 FROM assets
 WHERE geom IS NOT NULL AND len({_VERTS}) > 0
 """
+
+TRIM_ASSET_STRINGS_SQL = f"""
+SELECT asset_id, trim(asset_type, {_WS}) AS asset_type, trim(status, {_WS}) AS status,
+       parent_id, label, updated_at, geom
+FROM assets
+"""
+
+TRIM_ALL_ASSET_STRINGS_SQL = f"""
+SELECT asset_id, trim(asset_type, {_WS}) AS asset_type, trim(status, {_WS}) AS status,
+       parent_id, trim(label, {_WS}) AS label, updated_at, geom
+FROM assets
+"""
+
+CLOSE_RINGS_SQL = """
+SELECT asset_id, updated_at,
+  CASE WHEN geom.type IN ('Polygon', 'MultiPolygon') THEN struct_pack(
+    type := geom.type, srid := geom.srid,
+    parts := list_transform(geom.parts, lambda p: CASE WHEN p.dim = 2 THEN struct_pack(
+      dim := p.dim,
+      paths := list_transform(p.paths, lambda r: CASE
+        WHEN len(r) > 0 AND NOT coalesce(r[1].x = r[-1].x AND r[1].y = r[-1].y
+                                         AND NOT isnan(r[1].x) AND NOT isnan(r[1].y), false)
+        THEN list_append(r, r[1]) ELSE r END)
+    ) ELSE p END)
+  ) ELSE geom END AS geom
+FROM assets
+"""
