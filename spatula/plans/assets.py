@@ -190,50 +190,28 @@ def rule_tests(spark: SparkSession, folder: str, association: DataFrame | None =
     src = geometry_assets(spark, folder)
     reg = table(spark, folder, "asset_register")
     g = F.col("geom")
-    validated = with_validity(src.select("geom"), "geom", "__v")
+    # Null counts, value checks, SRID and validity share one scan of the
+    # geometry and one validation, as one exploded group-by.
+    validated = with_validity(src.select("asset_id", "asset_type", "status", "geom"), "geom", "__v")
     v = F.col("__v")
-    singles = src.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in ["asset_id", "asset_type", "status", "geom"]],
-        F.count_if(g.isNull()).alias("empty_geometry"),
-        F.count_if(checks.srid_mismatch("geom")).alias("srid_mismatch"),
-    )
 
-    def subjectless(name, col):
-        return F.struct(F.lit(name).alias("check_name"), F.lit(None).cast("string").alias("subject"), col.cast("bigint").alias("failing_rows"))
-
-    required = singles.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit("required_field_nulls").alias("check_name"), F.lit(c).alias("subject"), F.col(f"nulls_{c}").alias("failing_rows"))
-                    for c in ["asset_id", "asset_type", "status", "geom"]
-                ],
-                subjectless("empty_geometry", F.col("empty_geometry")),
-                subjectless("srid_mismatch", F.col("srid_mismatch")),
-            )
-        )
-    ).filter(F.col("subject").isNull() | (F.col("failing_rows") > 0))
+    def outside(column, allowed):
+        return F.col(column).isNotNull() & ~F.upper(F.col(column)).isin([a.upper() for a in allowed])
+
+    counted = profile.counts_in_one_pass(
+        validated,
+        {"empty_geometry": g.isNull(), "srid_mismatch": checks.srid_mismatch("geom")},
+        [("required_field_nulls", F.lit(c), F.col(c).isNull()) for c in ["asset_id", "asset_type", "status", "geom"]]
+        + [
+            ("asset_type_violations", F.col("asset_type"), outside("asset_type", ASSET_TYPES)),
+            ("status_violations", F.col("status"), outside("status", route.ALLOWED_STATUSES + route.REDUNDANT_STATUSES)),
+            ("redundant_status_counts", F.col("status"), F.upper("status").isin(route.REDUNDANT_STATUSES)),
+            ("validity", v, v.isNotNull() & (v != "TRUE")),
+        ],
+    ).select(F.col("measure").alias("check_name"), "subject", F.col("row_count").alias("failing_rows"))
     dups = checks.repeated_keys(src, "asset_id").select(
         F.lit("duplicate_keys").alias("check_name"), F.col("asset_id").cast("string").alias("subject"), F.col("duplicate_count").alias("failing_rows")
     )
-
-    def violations(name, column, allowed):
-        return checks.value_violations(src, column, allowed).select(
-            F.lit(name).alias("check_name"), "subject", F.col("rows").alias("failing_rows")
-        )
-
-    redundant = (
-        src.filter(F.upper("status").isin(route.REDUNDANT_STATUSES))
-        .groupBy(F.col("status").alias("subject"))
-        .agg(F.count(F.lit(1)).alias("failing_rows"))
-        .select(F.lit("redundant_status_counts").alias("check_name"), "subject", "failing_rows")
-    )
-    validity = (
-        validated.filter(v.isNotNull() & (v != "TRUE"))
-        .groupBy(v.alias("subject"))
-        .agg(F.count(F.lit(1)).alias("failing_rows"))
-        .select(F.lit("validity").alias("check_name"), "subject", "failing_rows")
-    )
     collisions = checks.target_key_collisions(src, reg, "asset_id").select(
         F.lit("target_key_collisions").alias("check_name"), F.lit(None).cast("string").alias("subject"), F.col("collisions").alias("failing_rows")
     )
@@ -245,11 +223,7 @@ def rule_tests(spark: SparkSession, folder: str, association: DataFrame | None =
         F.lit("association_mismatches").alias("check_name"), F.lit(None).cast("string").alias("subject"), F.col("failing_rows").cast("bigint")
     )
     return (
-        required.unionByName(dups)
-        .unionByName(violations("asset_type_violations", "asset_type", ASSET_TYPES))
-        .unionByName(violations("status_violations", "status", route.ALLOWED_STATUSES + route.REDUNDANT_STATUSES))
-        .unionByName(redundant)
-        .unionByName(validity)
+        counted.unionByName(dups)
         .unionByName(collisions)
         .unionByName(missing)
         .unionByName(mismatches)
