@@ -110,11 +110,24 @@ def issues(spark: SparkSession, folder: str) -> DataFrame:
     return issues_of(files(spark, folder))
 
 
-def issues_of(landing_files: DataFrame) -> DataFrame:
-    """The issue table for a landing-files DataFrame ``(path, modified_at, size_bytes, content)``."""
-    parsed = landing.parsed_files(landing_files).filter(F.col("kind").isNotNull())
-    feats = geojson.features(parsed)
-    flat = geojson.feature_table(feats, PROPERTIES)
+def issues_of(landing_files: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The issue table for a landing-files DataFrame ``(path, modified_at, size_bytes, content)``.
+
+    Parsing whole files is the costly step and every count needs it, so the
+    files are parsed once into a written table of features under ``out_dir``
+    (a fresh run folder by default), with one extra row for each readable
+    file without features; all counts are read from that table.
+    """
+    spark = landing_files.sparkSession
+    out_dir = out_dir or new_run_dir(spark, "inspect_landing_features")
+    parsed = landing.parsed_files(landing_files)
+    every = geojson.feature_table(geojson.features(parsed, keep_empty_files=True), PROPERTIES)
+    every.write.mode("overwrite").parquet(f"{out_dir}/features")
+    stored = spark.read.parquet(f"{out_dir}/features")
+    # One row per file: its first feature, or the row of a file without any.
+    parsed = stored.filter(F.coalesce(F.col("feature_no") == 0, F.lit(True))).select("path", "declared_crs")
+    flat = stored.filter(F.col("feature_no").isNotNull())
+    feats = flat
     g = F.col("geom")
     rings = G.paths(g, 2)
     crs = F.col("declared_crs")
