@@ -138,6 +138,28 @@ def reason_columns(
     }
 
 
+def with_cross_row_flags(
+    df: DataFrame,
+    id_column: str = "asset_id",
+    parent_column: str = "parent_id",
+    parents: DataFrame | None = None,
+    target_rows: int = skew.TARGET_ROWS,
+) -> DataFrame:
+    """Add ``__id_rows`` and ``__dup`` (repeated id) and ``__missing`` (parent not found, else null).
+
+    References are counted map-side and anti-joined with the distinct parent
+    keys; ids and parents on more than ``target_rows`` rows, and null keys,
+    are spread over several tasks when joined back.
+    """
+    parents = df if parents is None else parents
+    refs = checks.key_counts(df, parent_column, "__refs")
+    keys = parents.select(F.col(id_column).alias(parent_column)).filter(F.col(parent_column).isNotNull()).distinct()
+    missing = refs.select(parent_column).join(keys, parent_column, "left_anti").withColumn("__missing", F.lit(True))
+    flagged = checks.flag_duplicates(df, id_column, "__id_rows", "__dup", target_rows)
+    hot = skew.hot_keys(refs, parent_column, "__refs", target_rows)
+    return skew.split_hot_join(flagged, missing, parent_column, "left", hot)
+
+
 def classify(
     df: DataFrame,
     id_column: str = "asset_id",
@@ -163,13 +185,7 @@ def classify(
     Keys (ids, parents) on more than ``target_rows`` rows are spread over
     several tasks in the joins that flag repeats and missing parents.
     """
-    parents = df if parents is None else parents
-    refs = checks.key_counts(df, parent_column, "__refs")
-    keys = parents.select(F.col(id_column).alias(parent_column)).filter(F.col(parent_column).isNotNull()).distinct()
-    missing = refs.select(parent_column).join(keys, parent_column, "left_anti").withColumn("__missing", F.lit(True))
-    flagged = checks.flag_duplicates(df, id_column, "__id_rows", "__dup", target_rows)
-    hot = skew.hot_keys(refs, parent_column, "__refs", target_rows)
-    flagged = skew.split_hot_join(flagged, missing, parent_column, "left", hot)
+    flagged = with_cross_row_flags(df, id_column, parent_column, parents, target_rows)
     flagged = with_validity(flagged, geom, "__validity")
     cols = reason_columns(
         flagged,
