@@ -13,7 +13,7 @@ hold a large share of the spans are split over several tasks
 Distances and bearings are measured on a local plane: for lon/lat data
 (SRID 4326) longitude differences are scaled by the cosine of the span's
 latitude; other SRIDs are taken as metres.  Candidate ranking and scoring
-share one partitioning by span, so the two windows add no shuffle.
+share one partitioning by span, so the second window adds no shuffle.
 """
 
 from __future__ import annotations
@@ -282,14 +282,16 @@ def candidate_pairs(
     pairs = with_segment_distance(exploded, "__span_seg", "__seg").select(
         span_id, duct_id, "span_bearing", "duct_bearing", "distance_m"
     )
-    # One shuffle by span: the per-pair minimum and both rank windows reuse it.
+    # The per-pair minimum is combined map-side before its shuffle: a span and
+    # a duct meet in many segment pairs, so shuffling the raw pairs by span
+    # (to share one partitioning with the windows) moved far more rows than
+    # this combine plus the windows' own shuffle of one row per pair.
     # The distance limit is applied to the minimum: a filter on the computed
     # distance before the aggregate would be pushed below the projections and
     # inline the whole formula a second time.
     # Bearings depend only on the span and the duct, so they ride along as keys.
     nearest = (
-        pairs.repartition(span_id)
-        .groupBy(span_id, duct_id, "span_bearing", "duct_bearing")
+        pairs.groupBy(span_id, duct_id, "span_bearing", "duct_bearing")
         .agg(F.min("distance_m").alias("distance_m"))
     )
     return nearest.filter(F.col("distance_m") <= max_distance)
