@@ -347,3 +347,54 @@ def cleanse_landing_parcels(spark: SparkSession, folder: str, out_dir: str | Non
         "step_no int, rule_type string, target string, affected_count bigint",
     ).coalesce(1).write.mode("overwrite").json(f"{out_dir}/audit")
     return flagged.select(*cols)
+
+
+# Reference SQL (DuckDB) for the property names and geometry types of the
+# uploaded features; tests run it over the same tables and compare.  The
+# features are those of the newest version of each .geojson/.json path: the
+# members of a FeatureCollection, or the lines of a file whose every
+# non-blank line is a Feature object.
+_FEATURES_SQL = r"""
+WITH newest AS (
+  SELECT path, content FROM (
+    SELECT path, content, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) AS rn
+    FROM landing_files
+    WHERE lower(path) LIKE '%.geojson' OR lower(path) LIKE '%.json'
+  ) WHERE rn = 1
+),
+docs AS (
+  SELECT path, content,
+         coalesce(json_valid(content) AND json_type(content) = 'OBJECT'
+                  AND json_extract_string(content, '$.type') = 'FeatureCollection', false) AS is_collection
+  FROM newest
+),
+collections AS (
+  SELECT path, unnest(json_extract(content, '$.features[*]')) AS f FROM docs WHERE is_collection
+),
+lines AS (
+  SELECT path, line FROM (
+    SELECT path, unnest(string_split(content, chr(10))) AS line FROM docs WHERE NOT is_collection
+  ) WHERE trim(line) <> ''
+),
+line_files AS (
+  SELECT path FROM lines GROUP BY path
+  HAVING bool_and(coalesce(json_valid(line) AND json_type(line) = 'OBJECT'
+                           AND json_extract_string(line, '$.type') = 'Feature', false))
+),
+features AS (
+  SELECT path, f FROM collections
+  UNION ALL
+  SELECT l.path, l.line::JSON AS f FROM lines l JOIN line_files USING (path)
+)
+"""
+
+PROPERTY_COLUMNS_SQL = _FEATURES_SQL + """
+SELECT DISTINCT unnest(json_keys(f, '$.properties')) AS column_name
+FROM features WHERE json_type(f, '$.properties') = 'OBJECT'
+"""
+
+GEOMETRY_TYPES_SQL = _FEATURES_SQL + """
+SELECT DISTINCT CASE WHEN coalesce(json_type(f, '$.geometry'), 'NULL') = 'NULL' THEN 'Missing'
+                     ELSE json_extract_string(f, '$.geometry.type') END AS geometry_type
+FROM features
+"""
