@@ -364,27 +364,32 @@ WITH newest AS (
 ),
 docs AS (
   SELECT path, content,
-         coalesce(json_valid(content) AND json_type(content) = 'OBJECT'
-                  AND json_extract_string(content, '$.type') = 'FeatureCollection', false) AS is_collection
+         CASE WHEN json_valid(content) AND json_type(content) = 'OBJECT'
+              THEN coalesce(json_extract_string(content, '$.type') = 'FeatureCollection', false)
+              ELSE false END AS is_collection
   FROM newest
 ),
 collections AS (
-  SELECT path, unnest(json_extract(content, '$.features[*]')) AS f FROM docs WHERE is_collection
+  SELECT path, generate_subscripts(arr, 1) - 1 AS feature_no, unnest(arr) AS f
+  FROM (SELECT path, json_extract(content, '$.features[*]') AS arr FROM docs WHERE is_collection)
 ),
 lines AS (
-  SELECT path, line FROM (
-    SELECT path, unnest(string_split(content, chr(10))) AS line FROM docs WHERE NOT is_collection
+  SELECT path, idx, line FROM (
+    SELECT path, generate_subscripts(parts, 1) AS idx, unnest(parts) AS line
+    FROM (SELECT path, string_split(content, chr(10)) AS parts FROM docs WHERE NOT is_collection)
   ) WHERE trim(line) <> ''
 ),
 line_files AS (
   SELECT path FROM lines GROUP BY path
-  HAVING bool_and(coalesce(json_valid(line) AND json_type(line) = 'OBJECT'
-                           AND json_extract_string(line, '$.type') = 'Feature', false))
+  HAVING bool_and(CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                       THEN coalesce(json_extract_string(line, '$.type') = 'Feature', false)
+                       ELSE false END)
 ),
 features AS (
-  SELECT path, f FROM collections
+  SELECT path, feature_no, f FROM collections
   UNION ALL
-  SELECT l.path, l.line::JSON AS f FROM lines l JOIN line_files USING (path)
+  SELECT l.path, row_number() OVER (PARTITION BY l.path ORDER BY l.idx) - 1 AS feature_no, l.line::JSON AS f
+  FROM lines l JOIN line_files USING (path)
 )
 """
 
@@ -398,3 +403,21 @@ SELECT DISTINCT CASE WHEN coalesce(json_type(f, '$.geometry'), 'NULL') = 'NULL'
                      ELSE json_extract_string(f, '$.geometry.type') END AS geometry_type
 FROM features
 """
+
+DECLARED_CRS_CHECK_SQL = _FEATURES_SQL + """
+SELECT path, declared_crs,
+       CASE WHEN declared_crs IS NULL THEN 'missing'
+            WHEN lower(declared_crs) IN ('epsg:4326', 'urn:ogc:def:crs:epsg::4326', 'urn:ogc:def:crs:ogc:1.3:crs84') THEN 'matches'
+            ELSE 'differs' END AS verdict,
+       CAST(coalesce(json_array_length(content, '$.features'), 0) AS BIGINT) AS feature_count
+FROM (SELECT path, content, json_extract_string(content, '$.crs.properties.name') AS declared_crs FROM docs WHERE is_collection)
+"""
+
+GEOMETRY_TYPE_VIOLATIONS_SQL = _FEATURES_SQL + """
+SELECT path, CAST(feature_no AS INTEGER) AS feature_no,
+       json_extract_string(f, '$.properties.parcel_id') AS parcel_id,
+       json_extract_string(f, '$.geometry.type') AS geometry_type
+FROM features
+WHERE coalesce(json_type(f, '$.geometry'), 'NULL') <> 'NULL'
+  AND json_extract_string(f, '$.geometry.type') NOT IN ('Polygon', 'MultiPolygon')
+"""
