@@ -181,9 +181,15 @@ def candidate_pairs(
     max_distance: float = 25.0,
     geom: str = "geom",
     target_rows: int = skew.TARGET_ROWS,
+    cell_factor: float = 4.0,
 ) -> DataFrame:
-    """All (span, duct) pairs within ``max_distance`` metres, with ``distance_m`` and both bearings."""
-    cell_m = 2.0 * max_distance
+    """All (span, duct) pairs within ``max_distance`` metres, with ``distance_m`` and both bearings.
+
+    Grid cells are ``cell_factor`` times the distance wide.  Smaller cells
+    copy each span and duct segment into more cells; larger ones test more
+    segment pairs per cell, which grows with the square of local density.
+    """
+    cell_m = cell_factor * max_distance
     s = prepare_lines(spans, span_id, geom)
     deg = _is_degrees(F.col("srid"))
     s = s.withColumns(
