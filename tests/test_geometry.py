@@ -169,3 +169,23 @@ def test_wkb_round_trip_and_errors(spark, sf01):
     df = spark.createDataFrame([(b,) for b in [good, *bad]], "b binary")
     errs = [r.p.error for r in df.select(wkb.parse(F.col("b"), F.lit(4326)).alias("p")).collect()]
     assert errs == [None, "parse_error", "parse_error", "parse_error"]
+
+
+@pytest.mark.parametrize("srid", [32633, 32733])
+def test_utm_round_trip(spark, srid):
+    # Made-up lon/lat points across zone 33 (12 to 18 degrees east), near the
+    # equator and the zone edges, in the hemisphere of the zone.
+    sign = 1.0 if srid < 32700 else -1.0
+    points = [(lon, sign * lat) for lon in (12.0, 12.5, 15.0, 17.25, 18.0) for lat in (0.5, 10.0, 42.0, 61.3, 80.0)]
+    rows = [({"type": "LineString", "srid": 4326,
+              "parts": [{"dim": 1, "paths": [[{"x": x, "y": y, "z": 7.0} for x, y in points]]}]},)]
+    lonlat = spark.createDataFrame(rows, f"geom {GEOM.simpleString()}")
+    utm = lonlat.select(crs.from_wgs84(F.col("geom"), srid).alias("u"))
+    back = utm.select("u", crs.reproject("u").alias("ll")).select("u", "ll", crs.from_wgs84(F.col("ll"), srid).alias("again")).first()
+    assert back.ll.srid == 4326 and back.u.srid == srid
+    start = back.u.parts[0].paths[0]
+    for a, b, (lon, lat) in zip(start, back.again.parts[0].paths[0], points):
+        assert abs(a.x - b.x) <= 1e-9 * max(1.0, abs(a.x)) and abs(a.y - b.y) <= 1e-9 * max(1.0, abs(a.y))
+        assert b.z == 7.0
+    for v, (lon, lat) in zip(back.ll.parts[0].paths[0], points):
+        assert v.x == pytest.approx(lon, abs=1e-9) and v.y == pytest.approx(lat, abs=1e-9)
