@@ -162,3 +162,17 @@ def test_named_checks(spark, odd):
     assert per == checks.srid_mismatches(df).first()[0]
     assert checks.unclosed_rings(df).first()[0] >= 0
     assert set(r.geometry_type for r in checks.geometry_types(df).collect()) >= {"Missing", "Point"}
+
+
+def test_written_outcome_tables_match_the_split(spark, odd, tmp_path):
+    split = {r.outcome: r["count"] for r in assets.split_asset_outcomes(spark, odd, str(tmp_path / "audit")).groupBy("outcome").count().collect()}
+    out_dir = str(tmp_path / "outcomes")
+    written = {r.outcome: r.rows_written for r in cleanse.write_asset_outcomes(spark, odd, out_dir).collect()}
+    assert written == {o: split.get(o, 0) for o in route.OUTCOMES}
+    source_columns = spark.read.parquet(f"{odd}/assets.parquet").schema
+    for o in route.OUTCOMES:
+        table = cleanse.outcome_table(spark, out_dir, o)
+        assert table.count() == written[o]
+        assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in source_columns]
+    audited = {r.target: r.affected_count for r in spark.read.parquet(f"{out_dir}/audit").collect()}
+    assert audited == written
