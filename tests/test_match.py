@@ -120,3 +120,15 @@ def test_association_one_row_per_matched_span(spark, sf01):
     best = scored.filter("score_rank = 1").select("span_id", F.col("duct_id").alias("recommended_duct_id"))
     assert assoc.select("span_id", "recommended_duct_id").exceptAll(best).count() == 0
     assert scored.filter("alignment_delta > 25 AND match_score < 1000").count() == 0
+
+
+def test_known_corrections_against_plain_lookup(spark, sf01):
+    spans = {r.span_id: r.matched_duct_id for r in spark.read.parquet(f"{sf01}/spans.parquet").select("span_id", "matched_duct_id").collect()}
+    recommended = {r.span_id: r.recommended_duct_id for r in network.association(spark, sf01).collect()}
+    corrections = spark.read.parquet(f"{sf01}/span_corrections.parquet").collect()
+    got = {r.span_id: tuple(r)[1:] for r in network.known_correction_check(spark, sf01).collect()}
+    want = {}
+    for c in corrections:
+        cur, rec = spans.get(c.span_id), recommended.get(c.span_id)
+        want[c.span_id] = (c.expected_duct_id, cur, rec, cur == c.expected_duct_id, rec == c.expected_duct_id)
+    assert got == want
