@@ -176,3 +176,26 @@ def test_written_outcome_tables_match_the_split(spark, odd, tmp_path):
         assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in source_columns]
     audited = {r.target: r.affected_count for r in spark.read.parquet(f"{out_dir}/audit").collect()}
     assert audited == written
+
+
+def test_reconcile_counts_against_the_stage(spark, odd, tmp_path):
+    from collections import Counter
+
+    from spatula.plans import migration
+    from tests.helpers import norm
+
+    out = str(tmp_path / "run")
+    got = {r.measure: r.value for r in migration.reconcile_register_merge(spark, odd, out).collect()}
+    register = spark.read.parquet(f"{odd}/asset_register.parquet").select("asset_id").collect()
+    before = {r.asset_id for r in register}
+    assert got["inserted"] + got["updated"] + got["untouched"] == got["register_rows_after"]
+    assert got["register_rows_after"] == len(register) + got["inserted"]
+    staged = spark.read.parquet(f"{out}/stage").collect()
+    assert got["held_back_null_id"] == sum(r.asset_id is None for r in staged)
+    distinct_rows = {norm(tuple(r), digits=17) for r in staged if r.asset_id is not None}
+    per_key = Counter(row[0] for row in distinct_rows)
+    repeated = {k for k, n in per_key.items() if n > 1}
+    assert got["held_back_repeated"] == len(repeated)
+    merged = set(per_key) - repeated
+    assert got["inserted"] == len(merged - before)
+    assert got["updated"] == len(merged & before)
