@@ -134,3 +134,15 @@ def test_files_without_features_still_count_for_crs(spark):
     assert issues["crs_missing"] == 1
     assert issues["crs_differs"] == 2
     assert issues["missing_geometry"] == 1
+
+
+def test_cleaned_geojson_round_trip(spark, odd, tmp_path):
+    written = landing.write_cleaned_geojson(spark, odd, str(tmp_path / "out"))
+    direct = landing.write_cleaned_geojson(spark, odd, enabled=False)
+    assert written.count() == direct.count() > 0
+    assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
+    back = landing.read_feature_lines(spark, str(tmp_path / "out" / "cleaned.geojson")).select("geom")
+    cleaned = landing.quick_clean_features(spark, odd).select("geom")
+    # Coordinates survive the text form exactly; the SRID is not written.
+    strip = F.col("geom").withField("srid", F.lit(None).cast("int"))
+    assert back.select(strip.alias("g")).exceptAll(cleaned.select(strip.alias("g"))).count() == 0
