@@ -15,7 +15,8 @@ from spatula.session import share_with_workers, table
 
 LENGTH = 400
 CHUNK = 1 << 18
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
+POSITIONS_AT_ONCE = 1 << 20
 DEALT = "bucket long, known boolean, names binary, places binary, texts binary, counts binary"
 
 
@@ -58,7 +59,16 @@ def deal(names: np.ndarray, places: np.ndarray, texts: np.ndarray, shift: np.uin
     for which, part in zip(used.tolist(), np.split(order, starts[1:]), strict=True):
         runs = np.flatnonzero(np.diff(texts[part], prepend=~texts[part[:1]]))
         counts = np.diff(runs, append=len(part))
-        yield which, known, names[part].tobytes(), places[part].astype(np.int32).tobytes(), texts[part][runs].tobytes(), counts.tobytes()
+        yield which, known, names[part].tobytes(), pack(places[part]), texts[part][runs].tobytes(), counts.tobytes()
+
+
+def pack(places: np.ndarray) -> bytes:
+    """32-bit differences, all lowest bytes first: places of one text rise in small steps, so most of this is zeros."""
+    return np.diff(places.astype("<i4"), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel(), dtype=np.int32)
 
 
 def rows_to_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -76,7 +86,7 @@ def rerank(dealt: DataFrame, returned: str) -> DataFrame:
         kept = []
         for known in (True, False):
             rows = group.filter(pa.array(np.asarray(group["known"]) == known))
-            names, places = read(rows, "names", np.uint64), read(rows, "places", np.int32)
+            names, places = read(rows, "names", np.uint64), np.concatenate([np.empty(0, np.int32), *map(unpack, rows["places"].to_pylist())])
             texts = np.repeat(read(rows, "texts", np.int64), read(rows, "counts", np.int64))
             if not known:
                 order = np.lexsort((places, texts, names))
@@ -135,7 +145,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, size = [], 0
             for first, data, starts in byte_chunks(batch["text"], CHUNK):
                 halves = double(data, half)
                 for k, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
@@ -145,22 +155,26 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     again = np.frombuffer(b"".join(batch["names"][first + k].as_py()), np.uint64)
                     at = np.flatnonzero(np.repeat(np.isin(least[runs], again), np.diff(runs, append=len(least))))
                     found.append((pair(names[at], names[at + length - half]), at, np.full(len(at), batch["text_hash"][first + k].as_py())))
-            if found:
-                names, places, texts = (np.concatenate(x) for x in zip(*found, strict=True))
-                _, one, which, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-                told = counts[which] > 1
-                told[one] = False
-                sure = told.copy()
-                sure[one] = counts > 1
-                rows = list(deal(names[~told], places[~told], texts[~told], shift))
-                if sure.any():
-                    rows += deal(names[sure], places[sure], texts[sure], shift, known=True)
-                yield rows_to_batch(rows, DEALT)
+                    size += len(at)
+                if size > POSITIONS_AT_ONCE:
+                    yield rows_to_batch(compared(found), DEALT)
+                    found, size = [], 0
+            if size:
+                yield rows_to_batch(compared(found), DEALT)
+
+    def compared(found: list[tuple]) -> list[tuple]:
+        """Rows for all positions; of those with one name here, all but one are known to repeat and not compared again."""
+        names, places, texts = (np.concatenate(x) for x in zip(*found, strict=True))
+        _, one, which, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        sure = counts[which] > 1
+        asked = ~sure
+        asked[one] = True
+        return [*deal(names[asked], places[asked], texts[asked], shift), *deal(names[sure], places[sure], texts[sure], shift, known=True)]
 
     again = rerank(docs.select("text", "text_hash").mapInArrow(sample, DEALT), "names")
     one_row = docs.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
-    candidates = docs.select("doc_id", "text_hash", "text").join(again.join(one_row, "text_hash"), ["text_hash", "doc_id"])
-    return rerank(candidates.select("text", "text_hash", "names").mapInArrow(windows, DEALT), "places")
+    candidates = docs.join(again.join(one_row, "text_hash"), ["doc_id", "text_hash"])
+    return rerank(candidates.mapInArrow(windows, DEALT), "places")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -171,6 +185,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     inside a character).  Strings never cross documents, and all are judged on the
     texts as given.  Null text is empty; text shorter than `length` is kept; of equal
     texts at least that long nothing is kept.
+
+    The texts are joined to their findings twice, by the same key and with the same
+    columns, so that Spark shuffles them once and reads that shuffle again.
     """
     share_with_workers()
     docs = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -201,7 +218,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    rows = docs.join(found, ["doc_id", "text_hash"]).select("doc_id", "no_id", "copies", "places", "text")
+    rows = docs.join(found, ["doc_id", "text_hash"])
     return rows.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
