@@ -53,6 +53,8 @@ def over_windows(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 def deal(names: np.ndarray, places: np.ndarray, texts: np.ndarray, shift: np.uint64, known: bool = False) -> Iterator[tuple]:
     """Rows of packed positions for each range of names; `texts` says which text each position is in."""
+    if not len(names):
+        return
     bucket = (names >> shift).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     used, starts = np.unique(bucket[order], return_index=True)
