@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -21,6 +23,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 REMEMBERED_PIECES = 500_000
 BLOCK_TOKENS = 1 << 20
+CHUNK = 1 << 19
 SHARD_BYTES = 32 << 20
 ROUNDS = 3
 PAIRS_PER_ROUND = 2_048
@@ -49,7 +52,7 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[int, list[int]] = {}
+        self.known: dict[int, bytes] = {}
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
@@ -65,10 +68,10 @@ class Encoder:
         raw, ends = data.tobytes(), np.append(first[1:], len(data))
         if new := [(key, raw[first[k] : ends[k]].decode()) for key, k in zip(keys, where.tolist(), strict=True) if key not in known]:
             found = self.tokenizer.encode_batch_fast([piece for _, piece in new], add_special_tokens=False)
-            known.update((key, x.ids) for (key, _), x in zip(new, found, strict=True))
-        lists = [known[key] for key in keys]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids = gather(np.fromiter(chain.from_iterable(lists), np.uint32, lengths.sum()), lengths, which)
+            known.update((key, array("I", x.ids).tobytes()) for (key, _), x in zip(new, found, strict=True))
+        packed = [known[key] for key in keys]
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids = gather(np.frombuffer(b"".join(packed), np.uint32), lengths, which)
         texts = np.split(ids, np.concatenate([[0], np.cumsum(lengths[which])])[np.searchsorted(first, starts[1:-1])]) if len(starts) > 1 else []
         if any(x in raw for x in self.special):
             for k, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
@@ -77,6 +80,12 @@ class Encoder:
         return texts
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that later tasks find the pieces of earlier ones."""
+    return Encoder(path)
+
+
 def gather(flat: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
     """Join the runs `which` of `flat`, whose runs have these lengths."""
     size = lengths[which]
@@ -161,7 +170,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     schema = BLOCK_SCHEMA.format(id=docs.schema["doc_id"].dataType.simpleString())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encode, shard, block = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
         names, texts, total = [], [], 0
 
         def row() -> pa.RecordBatch:
@@ -172,8 +181,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
 
         for batch in batches:
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(batch["doc_id"].type), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-            for at, data, starts in byte_chunks(batch["text"]):
-                for name, ids in zip(batch["doc_id"].slice(at, len(starts) - 1).to_pylist(), encoder.encode(data, starts), strict=True):
+            for at, data, starts in byte_chunks(batch["text"], CHUNK):
+                for name, ids in zip(batch["doc_id"].slice(at, len(starts) - 1).to_pylist(), encode(data, starts), strict=True):
                     names.append(name)
                     texts.append(np.append(ids, np.uint32(end_id)))
                     total += len(texts[-1])
