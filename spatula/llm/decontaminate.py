@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatula.session import table
+from spatula.session import shared_dir, table
 
 WINDOW_WORDS = 10
+BROADCAST_ROWS = 200_000
+"""Benchmark words or windows, of some hundred bytes each, that may be copied to every executor."""
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -17,6 +19,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD), 0)
 
 
+def if_small(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A join side to be copied to every executor if it is counted to be small, else left to a shuffled join."""
+    return F.broadcast(side) if side.count() <= rows else side
+
+
 def item_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Each different run of `size` words in the items, with the ids of the items that hold it.
 
@@ -49,10 +56,12 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     Null or empty text has no words and no hits; null item ids are left out of the ids
     but their windows still hit; rows equal in doc_id and text get equal results.
     """
-    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), words(F.coalesce("text", F.lit(""))).alias("words"))
+    shared_dir(docs.sparkSession)
+    docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("key", words(F.col("text")).alias("words"))
     windows = item_windows(items, size)
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    counts = rows.select(F.explode("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
+    counts = rows.select(F.explode("words").alias("word")).join(if_small(vocabulary), "word").groupBy("word").count().checkpoint()
     rarest = (
         windows.select("window", "items", F.posexplode("window").alias("offset", "word"))
         .join(counts, "word", "left")
@@ -64,7 +73,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     )
     places = (
         rows.select("key", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
-        .join(rarest, "word")
+        .join(if_small(rarest), "word")
         .select("key", "n_words", "at", F.explode("windows").alias("w"))
         .select("key", "n_words", (F.col("at") - F.col("w.offset") + 1).alias("start"), "w.window", "w.items")
         .where((F.col("start") >= 1) & (F.col("start") + F.size("window") - 1 <= F.col("n_words")))
@@ -75,7 +84,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     covered = F.flatten(F.transform("held", lambda p: F.sequence(p["start"], p["start"] + F.size(p["window"]) - 1)))
     ids = F.sort_array(F.array_distinct(F.flatten(F.transform("held", lambda p: p["items"]))))
     return (
-        rows.join(places, "key", "left")
+        docs.join(places, "key", "left")
+        .select("key", words(F.col("text")).alias("words"), "places")
         .select("key", F.size("words").alias("n_words"), F.coalesce(held, F.array()).alias("held"))
         .select("key", "n_words", F.size(F.array_distinct(covered)).alias("n_hit"), ids.alias("items"))
         .select(
