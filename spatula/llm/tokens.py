@@ -160,7 +160,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     """Encode whole texts and write their ids to token shards at `path`, in ascending doc_id order.
 
     Every text, null counting as empty, is followed by `end_id`.  Rows with equal doc_id
-    are ordered by text; null ids come first.  A shard is one Parquet file of blocks, one
+    are ordered by a hash of the text; null ids come first.  A shard is one Parquet file of blocks, one
     per row, of about BLOCK_TOKENS ids in whole documents: the documents' ids and token
     counts, and the ids as a Re-Pair grammar (rules, their expansion lengths, symbols;
     see `symbol_type`).  Blocks can be decoded on their own and from any position.
@@ -192,8 +192,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
         if texts:
             yield row()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange(shards, "doc_id", "text").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(run, schema).write.parquet(path)
+    ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange(shards, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    ordered.drop("tie").mapInArrow(run, schema).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
