@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ LENGTH = 400
 CHUNK = 1 << 18
 BUCKET_BYTES = 16 << 20
 POSITIONS_AT_ONCE = 1 << 20
-DEALT = "bucket long, known boolean, names binary, places binary, texts binary, counts binary"
+DEALT = "bucket long, batch long, known boolean, names binary, places binary, texts binary, counts binary"
 
 
 def pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -51,7 +53,7 @@ def over_windows(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return values
 
 
-def deal(names: np.ndarray, places: np.ndarray, texts: np.ndarray, shift: np.uint64, known: bool = False) -> Iterator[tuple]:
+def deal(names: np.ndarray, places: np.ndarray, texts: np.ndarray, shift: np.uint64, batch: int, known: bool = False) -> Iterator[tuple]:
     """Rows of packed positions for each range of names; `texts` says which text each position is in."""
     if not len(names):
         return
@@ -61,7 +63,7 @@ def deal(names: np.ndarray, places: np.ndarray, texts: np.ndarray, shift: np.uin
     for which, part in zip(used.tolist(), np.split(order, starts[1:]), strict=True):
         runs = np.flatnonzero(np.diff(texts[part], prepend=~texts[part[:1]]))
         counts = np.diff(runs, append=len(part))
-        yield which, known, names[part].tobytes(), pack(places[part]), texts[part][runs].tobytes(), counts.tobytes()
+        yield which, batch, known, names[part].tobytes(), pack(places[part]), texts[part][runs].tobytes(), counts.tobytes()
 
 
 def pack(places: np.ndarray) -> bytes:
@@ -77,44 +79,73 @@ def rows_to_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], [x.split(" ")[0] for x in schema.split(", ")])
 
 
+def batch_numbers() -> Iterator[int]:
+    """Different numbers for the batches of all tasks of a stage."""
+    return count(TaskContext.get().partitionId() << 32)
+
+
+def read(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+
 def rerank(dealt: DataFrame, returned: str) -> DataFrame:
-    """Sort positions by name and keep those whose name is not unique: per text, their packed names or places.
+    """Sort positions by name and keep those whose name is not unique: rows (batch, texts, counts, values).
 
-    Positions already `known` to repeat are kept as they are.
+    The values are packed names or places.  Each batch gets back what it dealt out, so
+    that answers take no more rows than questions.  Positions `known` to repeat are kept
+    as they are; one place of one text, met in several copies, does not repeat by that.
     """
 
     def meet(group: pa.Table) -> pa.Table:
-        read = lambda rows, name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-        kept = []
-        for known in (True, False):
-            rows = group.filter(pa.array(np.asarray(group["known"]) == known))
-            names, places = read(rows, "names", np.uint64), np.concatenate([np.empty(0, np.int32), *map(unpack, rows["places"].to_pylist())])
-            texts = np.repeat(read(rows, "texts", np.int64), read(rows, "counts", np.int64))
-            if not known:
-                order = np.lexsort((places, texts, names))
-                names, places, texts = names[order], places[order], texts[order]
-                new = np.ones(len(names), bool)
-                new[1:] = (names[1:] != names[:-1]) | (texts[1:] != texts[:-1]) | (places[1:] != places[:-1])
-                names, places, texts = names[new], places[new], texts[new]
-                same = np.zeros(len(names) + 1, bool)
-                same[1:-1] = names[1:] == names[:-1]
-                same = same[1:] | same[:-1]
-                names, places, texts = names[same], places[same], texts[same]
-            kept.append((names if returned == "names" else places, texts))
-        values, texts = (np.concatenate(x) for x in zip(*kept, strict=True))
-        order = np.argsort(texts, kind="stable")
+        names = read(group, "names", np.uint64)
+        places = np.concatenate([*map(unpack, group["places"].to_pylist())])
+        counts = read(group, "counts", np.int64)
+        texts = np.repeat(read(group, "texts", np.int64), counts)
+        sizes = np.array([len(x) // 8 for x in group["names"].to_pylist()])
+        kept = np.repeat(group["known"].to_numpy(), sizes)
+        order = np.flatnonzero(~kept)
+        order = order[np.argsort(names[order], kind="stable")]
+        run = np.cumsum(np.diff(names[order], prepend=~names[order[:1]]) != 0) - 1
+        first = np.flatnonzero(np.diff(run, prepend=-1))[run]
+        other = (texts[order] != texts[order[first]]) | (places[order] != places[order[first]])
+        kept[order] = np.bincount(run, other, minlength=1)[run] > 0
+        row = np.repeat(np.arange(len(sizes)), sizes)[kept]
+        values, texts = (names if returned == "names" else places)[kept], texts[kept]
+        ends = np.searchsorted(row, np.arange(1, len(sizes)))
+        rows = []
+        for which, part, own in zip(group["batch"].to_pylist(), np.split(values, ends), np.split(texts, ends), strict=True):
+            starts = np.flatnonzero(np.diff(own, prepend=~own[:1]))
+            rows.append((which, own[starts].tobytes(), np.diff(starts, append=len(own)).tobytes(), part.tobytes()))
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int64(), *[pa.binary()] * 3], strict=True)], names=["batch", "texts", "counts", "values"])
+
+    return dealt.groupBy("bucket").applyInArrow(meet, "batch long, texts binary, counts binary, values binary")
+
+
+def by_text(answers: DataFrame, column: str, join: Callable[[np.ndarray], np.ndarray], kind: type) -> DataFrame:
+    """One row per text of each batch: text_hash and `column`, the packed result of `join` over all its values."""
+
+    def collect(group: pa.Table) -> pa.Table:
+        texts = np.repeat(read(group, "texts", np.int64), read(group, "counts", np.int64))
+        values = read(group, "values", kind)
+        order = np.lexsort((values, texts))
         found, starts = np.unique(texts[order], return_index=True)
-        return pa.table({"text_hash": found, returned: pa.array([x.tobytes() for x in np.split(values[order], starts[1:])] if len(found) else [], pa.binary())})
+        parts = np.split(values[order], starts[1:]) if len(found) else []
+        return pa.table({"text_hash": found, column: pa.array([join(x).tobytes() for x in parts], pa.binary())})
 
-    per_bucket = dealt.groupBy("bucket").applyInArrow(meet, f"text_hash long, {returned} binary")
-    return per_bucket.groupBy("text_hash").agg(F.collect_list(returned).alias(returned))
+    return answers.groupBy("batch").applyInArrow(collect, f"text_hash long, {column} binary")
 
 
-def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Where, in each different text, strings of `length` bytes start that also start elsewhere.
+def spans(starts: np.ndarray, length: int) -> np.ndarray:
+    """Start and end of each unbroken run of bytes covered by strings of `length` bytes with these sorted starts."""
+    breaks = np.flatnonzero(np.diff(starts) > length)
+    return np.stack([starts[np.append(0, breaks + 1)], starts[np.append(breaks, -1)] + length], axis=1).astype(np.int32)
 
-    `docs` has doc_id, text and text_hash.  Returns text_hash and places (packed 32-bit
-    starts, in pieces); a text that several rows have is treated as one row here.
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """What strings of `length` bytes that also start elsewhere cover in each different text.
+
+    `docs` has doc_id, text and text_hash.  Returns text_hash and spans (packed 32-bit
+    starts and ends); a text that several rows have is treated as one row here.
 
     Prefix doubling over positions: names stand for strings, Spark sorts positions by
     name, and positions with a unique name drop out before the strings are doubled.
@@ -131,7 +162,7 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shift = np.uint64(64 - max(1, (int(total) // BUCKET_BYTES).bit_length()))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for number, batch in zip(batch_numbers(), batches, strict=False):
             found = []
             for first, data, starts in byte_chunks(batch["text"], CHUNK):
                 halves = double(data, half)
@@ -143,9 +174,10 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         at = np.flatnonzero(over_windows(np.concatenate([edge, least, edge]), width, np.maximum) == names)
                         found.append((names[at], at, np.full(len(at), batch["text_hash"][first + k].as_py())))
             if found:
-                yield rows_to_batch(list(deal(*(np.concatenate(x) for x in zip(*found, strict=True)), shift)), DEALT)
+                yield rows_to_batch(list(deal(*(np.concatenate(x) for x in zip(*found, strict=True)), shift, number)), DEALT)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = batch_numbers()
         for batch in batches:
             found, size = [], 0
             for first, data, starts in byte_chunks(batch["text"], CHUNK):
@@ -154,29 +186,30 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     names = halves[a : b - half + 1]
                     least = over_windows(names, width, np.minimum)
                     runs = np.flatnonzero(np.diff(least, prepend=~least[:1]))
-                    again = np.frombuffer(b"".join(batch["names"][first + k].as_py()), np.uint64)
+                    again = np.frombuffer(batch["names"][first + k].as_py(), np.uint64)
                     at = np.flatnonzero(np.repeat(np.isin(least[runs], again), np.diff(runs, append=len(least))))
                     found.append((pair(names[at], names[at + length - half]), at, np.full(len(at), batch["text_hash"][first + k].as_py())))
                     size += len(at)
                 if size > POSITIONS_AT_ONCE:
-                    yield rows_to_batch(compared(found), DEALT)
+                    yield rows_to_batch(compared(found, next(numbers)), DEALT)
                     found, size = [], 0
             if size:
-                yield rows_to_batch(compared(found), DEALT)
+                yield rows_to_batch(compared(found, next(numbers)), DEALT)
 
-    def compared(found: list[tuple]) -> list[tuple]:
+    def compared(found: list[tuple], number: int) -> list[tuple]:
         """Rows for all positions; of those with one name here, all but one are known to repeat and not compared again."""
         names, places, texts = (np.concatenate(x) for x in zip(*found, strict=True))
         _, one, which, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
         sure = counts[which] > 1
         asked = ~sure
         asked[one] = True
-        return [*deal(names[asked], places[asked], texts[asked], shift), *deal(names[sure], places[sure], texts[sure], shift, known=True)]
+        return [*deal(names[asked], places[asked], texts[asked], shift, number), *deal(names[sure], places[sure], texts[sure], shift, number, known=True)]
 
-    again = rerank(docs.select("text", "text_hash").mapInArrow(sample, DEALT), "names")
+    again = by_text(rerank(docs.select("text", "text_hash").mapInArrow(sample, DEALT), "names"), "names", np.unique, np.uint64)
+    again = again.groupBy("text_hash").agg(F.max("names").alias("names"))
     one_row = docs.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
     candidates = docs.join(again.join(one_row, "text_hash"), ["doc_id", "text_hash"])
-    return rerank(candidates.mapInArrow(windows, DEALT), "places")
+    return by_text(rerank(candidates.mapInArrow(windows, DEALT), "places"), "spans", lambda starts: spans(starts, length), np.int32)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -195,27 +228,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     copies = docs.groupBy("text_hash").agg(F.count("*").alias("copies"))
-    found = copies.join(repeated_starts(docs, length), "text_hash", "left")
-    found = docs.select("doc_id", "text_hash").distinct().join(found, "text_hash").select("doc_id", "text_hash", "copies", F.when(F.col("copies") == 1, F.col("places")).alias("places"))
+    found = copies.join(repeated_spans(docs, length), "text_hash", "left")
+    found = docs.select("doc_id", "text_hash").distinct().join(found, "text_hash").select("doc_id", "text_hash", "copies", F.when(F.col("copies") == 1, F.col("spans")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            columns = (batch[x].to_pylist() for x in ("doc_id", "no_id", "copies", "places"))
-            for doc_id, no_id, copies, places, text in zip(*columns, batch["text"], strict=True):
-                data = np.frombuffer(text.as_buffer() or b"", np.uint8)
-                gone = np.zeros(len(data), bool)
-                if copies > 1:
-                    gone[:] = len(data) >= length
-                elif places:
-                    starts = np.frombuffer(b"".join(places), np.int32)
-                    depth = np.zeros(len(data) + 1, np.int32)
-                    depth[starts] += 1
-                    depth[starts + length] -= 1
-                    gone = np.cumsum(depth[:-1]) > 0
-                kept = data[~gone].tobytes()
-                spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
-                rows.append((None if no_id else doc_id, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
+            columns = (batch[x].to_pylist() for x in ("doc_id", "no_id", "copies", "spans"))
+            for doc_id, no_id, copies, covered, text in zip(*columns, batch["text"], strict=True):
+                data = text.as_buffer().to_pybytes() if len(text.as_buffer()) else b""
+                cuts = np.frombuffer(covered or b"", np.int32).tolist()
+                if copies > 1 and len(data) >= length:
+                    cuts = [0, len(data)]
+                edges = [0, *cuts, len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                rows.append((None if no_id else doc_id, len(data), len(data) - len(kept), len(cuts) // 2, hashlib.sha256(kept).hexdigest(), kept))
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
