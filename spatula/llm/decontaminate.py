@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatula.llm.joins import if_small
 from spatula.session import shared_dir, table
 
 WINDOW_WORDS = 10
-BROADCAST_ROWS = 200_000
-"""Benchmark words or windows, of some hundred bytes each, that may be copied to every executor."""
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
-    """The words of a text: runs of digits, letters and all non-ASCII characters, with A-Z lower-cased."""
-    return F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD), 0)
+    """The words of a text as written: runs of digits, letters and all non-ASCII characters."""
+    return F.array_remove(F.split(text, BETWEEN_WORDS), "")
 
 
-def if_small(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A join side to be copied to every executor if it is counted to be small, else left to a shuffled join."""
-    return F.broadcast(side) if side.count() <= rows else side
+def plain(found: Column) -> Column:
+    """Words with A-Z lower-cased and all else as it is, the form in which they are compared."""
+    return F.transform(found, lambda word: F.translate(word, CAPITALS, SMALL))
 
 
 def item_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -32,7 +31,7 @@ def item_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     count = F.size("words")
     starts = F.sequence(F.lit(1), F.greatest(count - size + 1, F.lit(1)))
     return (
-        items.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("words"))
+        items.select(F.col("item_id").cast("string").alias("item_id"), plain(words(F.col("text"))).alias("words"))
         .where(count > 0)
         .select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, size))).alias("window"))
         .groupBy("window")
@@ -52,6 +51,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     the only one joined.  Item words are counted over all documents to find it.  The
     word's place in the window gives the one place where the window can start; it must
     fit between the document's ends, and the words there are then compared exactly.
+    The join lower-cases all letters, which is cheap and finds no fewer places.
 
     Null or empty text has no words and no hits; null item ids are left out of the ids
     but their windows still hit; rows equal in doc_id and text get equal results.
@@ -60,10 +60,11 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     rows = docs.select("key", words(F.col("text")).alias("words"))
     windows = item_windows(items, size)
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    counts = rows.select(F.explode("words").alias("word")).join(if_small(vocabulary), "word").groupBy("word").count().checkpoint()
+    vocabulary = windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
+    counts = rows.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).join(if_small(vocabulary), "word").groupBy("word").count().checkpoint()
     rarest = (
         windows.select("window", "items", F.posexplode("window").alias("offset", "word"))
+        .withColumn("word", F.lower("word"))
         .join(counts, "word", "left")
         .groupBy("window")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "offset")).alias("rare"), F.first("items").alias("items"))
@@ -73,6 +74,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     )
     places = (
         rows.select("key", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+        .withColumn("word", F.lower("word"))
         .join(if_small(rarest), "word")
         .select("key", "n_words", "at", F.explode("windows").alias("w"))
         .select("key", "n_words", (F.col("at") - F.col("w.offset") + 1).alias("start"), "w.window", "w.items")
@@ -80,7 +82,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "window", "items")).alias("places"))
     )
-    held = F.filter("places", lambda p: F.slice("words", p["start"], F.size(p["window"])) == p["window"])
+    held = F.filter("places", lambda p: plain(F.slice("words", p["start"], F.size(p["window"]))) == p["window"])
     covered = F.flatten(F.transform("held", lambda p: F.sequence(p["start"], p["start"] + F.size(p["window"]) - 1)))
     ids = F.sort_array(F.array_distinct(F.flatten(F.transform("held", lambda p: p["items"]))))
     return (

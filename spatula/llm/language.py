@@ -16,12 +16,12 @@ from spatula.session import share_with_workers, table
 
 TRAINING_DOCUMENTS = 20_000
 """About how many labelled documents, at most, the word counts are taken from."""
-WORDS_PER_LANGUAGE = 50_000
+WORDS_PER_LANGUAGE = 20_000
 """How many of the commonest words of a language the model keeps."""
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 
 
 def count_words(texts: Iterator[str | None]) -> Counter:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spatula.llm.joins import if_small
 from spatula.session import new_run_dir, table
 
 SHARDS = 40
@@ -77,7 +78,8 @@ def reshard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     first = F.sum("rows").over(Window.partitionBy("shard").orderBy("old_shard", "block")) - F.col("rows")
     counts = counts.select("old_shard", "block", "shard", first.alias("first"))
     number = F.row_number().over(Window.partitionBy("old_shard", "block", "shard").orderBy("place", "doc_id"))
-    return placed.join(counts, ["old_shard", "block", "shard"]).withColumn("slot", F.col("first") + number - 1).drop("first", "place", "block")
+    numbered = placed.withColumn("number", number).join(if_small(counts), ["old_shard", "block", "shard"])
+    return numbered.withColumn("slot", F.col("first") + F.col("number") - 1).drop("first", "number", "place", "block")
 
 
 def write_shards(docs: DataFrame, path: str) -> None:
