@@ -1,4 +1,4 @@
-"""spatula: cleansing and migration of geospatial feature tables on Spark.
+"""spatula: Spark jobs that find and mend faults in tables of mapped things and load them into a register.
 
 Features are rows of a DataFrame whose geometry lives in one struct column
 (see :mod:`spatula.schema`).  Every operator takes DataFrames and returns

@@ -346,3 +346,15 @@ SELECT asset_id, updated_at,
   ) ELSE geom END AS geom
 FROM assets
 """
+
+
+# Reference SQL (DuckDB) for the geometries outside the target SRID.
+SRID_MISMATCHES_PER_SRID_SQL = """
+SELECT geom.srid AS srid, count(*) AS row_count FROM assets
+WHERE geom IS NOT NULL AND geom.srid IS DISTINCT FROM 4326 GROUP BY 1
+"""
+
+
+def srid_mismatches_per_srid(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets whose geometry is not in longitude and latitude, counted per SRID as stored; null is a value of its own."""
+    return checks.srid_mismatches(table(spark, folder, "assets"), per_srid=True).select("srid", F.col("rows").alias("row_count"))

@@ -223,7 +223,7 @@ def recommend(spark: SparkSession, found: DataFrame) -> DataFrame:
     trims = found.filter(F.col("issue").startswith("untrimmed:")).select(
         F.lit(100).alias("ord"),
         F.lit("trim_string").alias("rule_type"),
-        F.substring_index("issue", ":", -1).alias("target"),
+        F.regexp_replace("issue", "^untrimmed:", "").alias("target"),
         F.lit(False).alias("review_required"),
     )
     cats = found.filter(F.col("issue") == "category_variants:land_use").select(

@@ -12,14 +12,13 @@ from spatula.schema import GEOM
 
 
 def expand(paths: str, suffix: str) -> list[str]:
-    """Comma-separated files, folders or globs to a sorted list of ``suffix`` files."""
+    """Comma-separated files, folders or globs to a sorted list of ``suffix`` files, in either case."""
     out: list[str] = []
     for p in [x.strip() for x in paths.split(",") if x.strip()]:
         p = p[len("file:"):] if p.startswith("file:") else p
         if os.path.isdir(p):
-            out += glob.glob(os.path.join(p, "**", f"*{suffix}"), recursive=True)
-        else:
-            out += [f for f in glob.glob(p) if f.lower().endswith(suffix)]
+            p = os.path.join(glob.escape(p), "**", "*")
+        out += [f for f in glob.glob(p, recursive=True) if f.lower().endswith(suffix)]
     return sorted(set(out))
 
 

@@ -158,6 +158,22 @@ class ShapefileDataSource(DataSource):
         return ShapefileReader(self.options, schema, self._files())
 
 
+def record_index(shp: str, shx: str | None = None) -> bytes:
+    """Offset and length of every record, from the index file or, without one, from the record headers."""
+    if shx:
+        with open(shx, "rb") as f:
+            return f.read()[100:]
+    index, size = [], os.path.getsize(shp)
+    with open(shp, "rb") as f:
+        at = 100
+        while at + 8 <= size:
+            f.seek(at)
+            _, length = struct.unpack(">ii", f.read(8))
+            index.append(struct.pack(">ii", at // 2, length))
+            at += 8 + 2 * length
+    return b"".join(index)
+
+
 class ShapefileReader(DataSourceReader):
     def __init__(self, options, schema, files):
         self.options, self.schema, self.files = options, schema, files
@@ -167,7 +183,7 @@ class ShapefileReader(DataSourceReader):
         out = []
         for shp in self.files:
             shx = _sidecar(shp, ".shx")
-            n = (os.path.getsize(shx) - 100) // 8 if shx else 0
+            n = (os.path.getsize(shx) - 100) // 8 if shx else len(record_index(shp)) // 8
             out += [RecordRange(shp, s, min(n, s + self.per_task)) for s in range(0, n, self.per_task)]
         return out or [RecordRange("", 0, 0)]
 
@@ -184,9 +200,8 @@ class ShapefileReader(DataSourceReader):
         if dbf:
             count, header_len, record_len, fields = dbf_fields(dbf)
         by_name = {f[0]: f for f in fields}
-        with open(shx, "rb") as fx, open(shp, "rb") as fs, (open(dbf, "rb") if dbf else open(os.devnull, "rb")) as fd:
-            fx.seek(100 + 8 * partition.start)
-            index = fx.read(8 * (partition.stop - partition.start))
+        with open(shp, "rb") as fs, (open(dbf, "rb") if dbf else open(os.devnull, "rb")) as fd:
+            index = record_index(shp, shx)[8 * partition.start : 8 * partition.stop]
             for k in range(partition.stop - partition.start):
                 offset, length = struct.unpack_from(">ii", index, 8 * k)
                 fs.seek(2 * offset + 8)

@@ -25,9 +25,9 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files: in
     return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
-def run_available(query_builder, checkpoint: str, timeout_s: int = 3600) -> None:
-    """Start a stream on everything available now and wait for it to finish."""
+def run_available(query_builder, checkpoint: str) -> None:
+    """Start a stream on everything available now and wait until all of it is processed."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from spatula.sources import flatgeobuf, geopackage, shapefile
+from spatula.sources import files, flatgeobuf, geopackage, shapefile
 
 
 def _pt(x, y):
@@ -46,3 +46,12 @@ def test_round_trip(spark, tmp_path, fmt):
     got = sorted((_simplify(r.asDict(recursive=True)) for r in df.collect()), key=repr)
     want = sorted((_simplify(r) for r in rows * 2), key=repr)
     assert got == want
+
+
+def test_records_are_found_without_an_index_and_endings_in_either_case(tmp_path):
+    base = str(tmp_path / "plots")
+    rows = [r for r in ROWS if r["geom"] is None or r["geom"]["type"] != "Point"]
+    shapefile.write_shapefile(base, rows, [("name", "C", 20, 0)])
+    assert shapefile.record_index(base + ".shp") == shapefile.record_index(base + ".shp", base + ".shx")
+    (tmp_path / "OLD.SHP").write_bytes((tmp_path / "plots.shp").read_bytes())
+    assert files.expand(str(tmp_path), ".shp") == [str(tmp_path / "OLD.SHP"), base + ".shp"]
