@@ -56,7 +56,7 @@ class LanguageModel:
         known = sorted(set().union(*counts.values()))
         shares = np.array([[counts[x].get(key, 0.5) for x in self.languages] for key in known], np.float32)
         totals = np.array([sum(counts[x].values()) + 1 for x in self.languages], np.float32)
-        return {key: row for row, key in enumerate(known)}, np.log(shares.reshape(len(known), -1) / totals)
+        return {key: row for row, key in enumerate(known)}, np.log(shares.reshape(len(known), len(counts)) / totals)
 
     def score_word(self, word: str) -> np.ndarray:
         row_of, scores = self.words
