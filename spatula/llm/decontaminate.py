@@ -73,16 +73,17 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
         .agg(F.collect_list(F.struct("window", "items", F.col("rare.offset").alias("offset"))).alias("windows"))
     )
     places = (
-        rows.select("key", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+        rows.select("key", F.posexplode("words").alias("at", "word"))
         .withColumn("word", F.lower("word"))
         .join(if_small(rarest), "word")
-        .select("key", "n_words", "at", F.explode("windows").alias("w"))
-        .select("key", "n_words", (F.col("at") - F.col("w.offset") + 1).alias("start"), "w.window", "w.items")
-        .where((F.col("start") >= 1) & (F.col("start") + F.size("window") - 1 <= F.col("n_words")))
+        .select("key", "at", F.explode("windows").alias("w"))
+        .select("key", (F.col("at") - F.col("w.offset") + 1).alias("start"), "w.window", "w.items")
+        .where("start >= 1")
         .groupBy("key")
         .agg(F.collect_set(F.struct("start", "window", "items")).alias("places"))
     )
-    held = F.filter("places", lambda p: plain(F.slice("words", p["start"], F.size(p["window"]))) == p["window"])
+    fits = lambda p: p["start"] + F.size(p["window"]) - 1 <= F.size("words")
+    held = F.filter("places", lambda p: fits(p) & (plain(F.slice("words", p["start"], F.size(p["window"]))) == p["window"]))
     covered = F.flatten(F.transform("held", lambda p: F.sequence(p["start"], p["start"] + F.size(p["window"]) - 1)))
     ids = F.sort_array(F.array_distinct(F.flatten(F.transform("held", lambda p: p["items"]))))
     return (
