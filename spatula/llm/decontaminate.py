@@ -61,7 +61,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     rows = docs.select("key", words(F.col("text")).alias("words"))
     windows = item_windows(items, size)
     vocabulary = windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
-    counts = rows.select(F.explode("words").alias("word")).select(F.lower("word").alias("word")).join(if_small(vocabulary), "word").groupBy("word").count().checkpoint()
+    counts = rows.select(F.explode_outer("words").alias("word")).select(F.lower("word").alias("word")).join(if_small(vocabulary), "word").groupBy("word").count().checkpoint()
     rarest = (
         windows.select("window", "items", F.posexplode("window").alias("offset", "word"))
         .withColumn("word", F.lower("word"))
@@ -73,7 +73,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
         .agg(F.collect_list(F.struct("window", "items", F.col("rare.offset").alias("offset"))).alias("windows"))
     )
     places = (
-        rows.select("key", F.posexplode("words").alias("at", "word"))
+        rows.select("key", F.posexplode_outer("words").alias("at", "word"))
         .withColumn("word", F.lower("word"))
         .join(if_small(rarest), "word")
         .select("key", "at", F.explode("windows").alias("w"))
