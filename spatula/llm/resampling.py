@@ -14,6 +14,8 @@ from spatula.session import share_with_workers, shared_dir, table
 
 SLOTS = 1 << 14
 SHARE = 0.5
+TARGET_DOCUMENTS = 100_000
+"""About how many labelled documents, at most, the target model is fitted on; their ids go to every executor."""
 
 
 def term_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -94,4 +96,6 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Draw half of `documents` by likeness to those that `labels` calls good and not toxic."""
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return resample(docs, docs.join(good, "doc_id", "left_semi"))
+    if (total := good.count()) > TARGET_DOCUMENTS:
+        good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * TARGET_DOCUMENTS / total))
+    return resample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
