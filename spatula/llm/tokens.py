@@ -34,8 +34,12 @@ PAIR_SLOTS = 16
 OPENS_PIECE = np.zeros(256, bool)
 OPENS_PIECE[0x21:0x7F] = OPENS_PIECE[0xC3:0xCA] = True
 """First bytes of characters that are surely no white space: a space before one starts a new piece."""
-LETTER, MARK = np.zeros(256, bool), np.zeros(256, bool)
-LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = MARK[[ord(x) for x in ",.;:!?)"]] = True
+LETTER = np.zeros(256, bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+ENDS_WORD = ~LETTER
+ENDS_WORD[0x80:] = False
+VISIBLE = np.zeros(256, bool)
+VISIBLE[0x21:0x7F] = True
 
 BLOCK_SCHEMA = "shard int, block int, tokens long, doc_ids array<{id}>, doc_tokens array<long>, first_rule long, rules binary, lengths binary, symbols binary"
 
@@ -43,10 +47,11 @@ BLOCK_SCHEMA = "shard int, block int, tokens long, doc_ids array<{id}>, doc_toke
 class Encoder:
     """A byte-level BPE tokenizer that encodes each different piece of text once.
 
-    Such a vocabulary never merges across a space that a visible character follows, nor
-    from a letter to a punctuation mark, so texts are cut there, pieces are told apart by 64-bit hashes, and only pieces not
-    seen before go to the tokenizer.  A text that spells out a special token is encoded
-    as a whole.
+    Such a vocabulary never merges across a space that a visible character follows, from
+    an ASCII letter to another ASCII character, or past a single line break between
+    visible characters.  Texts are cut there, pieces are told apart by 64-bit hashes, and
+    only pieces not seen before go to the tokenizer.  A text that spells out a special
+    token is encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -58,7 +63,8 @@ class Encoder:
         """The ids of each text, as the tokenizer gives them for the whole text."""
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 0x20) & OPENS_PIECE[data[1:]] if len(data) else False
-        cut[1:-1] |= LETTER[data[:-1]] & MARK[data[1:]]
+        cut[1:-1] |= LETTER[data[:-1]] & ENDS_WORD[data[1:]]
+        cut[2:-1] |= VISIBLE[data[:-2]] & (data[1:-1] == 0x0A) & OPENS_PIECE[data[2:]]
         cut[starts] = True
         first = np.flatnonzero(cut[:-1])
         hashes, where, which = np.unique(run_hashes(data, first), return_index=True, return_inverse=True)
@@ -82,7 +88,11 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """One encoder for all tasks of a Python worker, so that later tasks find the pieces of earlier ones."""
+    """One encoder for all tasks of a Python worker, so that later tasks find the pieces of earlier ones.
+
+    Every core has a task of its own, so the tokenizer starts no further threads.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
 
 
@@ -196,11 +206,11 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     ordered.drop("tie").mapInArrow(run, schema).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Documents of token shards: doc_id, start (ids before it in all shards), n_tokens, ids_crc32 and ids.
 
     ids_crc32 is the checksum of the ids as little-endian unsigned 32-bit integers, and
-    `ids` holds those bytes.
+    `ids` holds those bytes; without `with_ids` that column is left out.
     """
     share_with_workers()
     blocks = spark.read.parquet(path)
@@ -222,19 +232,20 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(counts)
                 texts = [ids[a:b].tobytes() for a, b in zip(ends - counts, ends, strict=True)]
                 checks = pa.array([zlib.crc32(x) for x in texts], pa.int64())
-                yield pa.RecordBatch.from_arrays([batch["doc_ids"][k].values, pa.array(read("start") + ends - counts), pa.array(counts), checks, pa.array(texts, pa.binary())], ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
+                columns = {"doc_id": batch["doc_ids"][k].values, "start": read("start") + ends - counts, "n_tokens": counts, "ids_crc32": checks}
+                yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(texts, pa.binary())} if with_ids else {}))
 
     doc_id = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    return blocks.join(places, ["shard", "block"]).mapInArrow(run, f"doc_id {doc_id}, start long, n_tokens long, ids_crc32 long, ids binary")
+    return blocks.join(places, ["shard", "block"]).mapInArrow(run, f"doc_id {doc_id}, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
 
 
 def tokenize_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Write all of `documents` as token shards to a new run folder and describe what the files hold."""
-    return stored_tokens(table(spark, folder, "documents"), tokenizer_file).drop("ids")
+    return stored_tokens(table(spark, folder, "documents"), tokenizer_file)
 
 
 def stored_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """`docs` written as token shards to a new run folder and read back; the tokenizer's folder is in TOKENIZER_DIR."""
+    """`docs` written as token shards to a new run folder and described from the files; the tokenizer's folder is in TOKENIZER_DIR."""
     path = new_run_dir(docs.sparkSession, "tokens")
     write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), path)
-    return read_tokens(docs.sparkSession, path)
+    return read_tokens(docs.sparkSession, path, with_ids=False)
