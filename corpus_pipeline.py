@@ -33,7 +33,7 @@ def mix_in_reading_order(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def store_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write token shards and list the documents in them."""
-    return tokens.stored_tokens(docs).drop("ids")
+    return tokens.stored_tokens(docs)
 
 
 STAGES = [
