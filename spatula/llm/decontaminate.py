@@ -55,6 +55,9 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
 
     Null or empty text has no words and no hits; null item ids are left out of the ids
     but their windows still hit; rows equal in doc_id and text get equal results.
+
+    The result is checkpointed: a filter on it would otherwise move into the comparison,
+    which would then split the whole text again for every place.
     """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
@@ -101,6 +104,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
             "items",
             "key.text_hash",
         )
+        .checkpoint()
     )
 
 
