@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -48,8 +49,12 @@ class LanguageModel:
                 for size in range(1, LONGEST_GRAM + 1):
                     for gram in cut(word, size):
                         grams[size - 1][language][gram] += n
-        self.words = self.log_shares(counts)
-        self.grams = [self.log_shares(x) for x in grams]
+        tables = [self.log_shares(x) for x in (counts, *reversed(grams))]
+        self.rows, first = [], 0
+        for row_of, scores in tables:
+            self.rows.append({key: first + row for key, row in row_of.items()})
+            first += len(scores)
+        self.scores = np.concatenate([*(scores for _, scores in tables), np.zeros((1, len(counts)), np.float32)])
 
     def log_shares(self, counts: dict[str, dict[str, int]]) -> tuple[dict[str, int], np.ndarray]:
         """A row for each key and a column for each language; a key unknown to one counts as half an occurrence there."""
@@ -58,19 +63,27 @@ class LanguageModel:
         totals = np.array([sum(counts[x].values()) + 1 for x in self.languages], np.float32)
         return {key: row for row, key in enumerate(known)}, np.log(shares.reshape(len(known), len(counts)) / totals)
 
-    def score_word(self, word: str) -> np.ndarray:
-        row_of, scores = self.words
-        if word in row_of:
-            return scores[row_of[word]]
-        for size in range(LONGEST_GRAM, 0, -1):
-            row_of, scores = self.grams[size - 1]
+    def rows_of(self, word: str) -> list[int]:
+        """The rows of `scores` whose mean is the word's score; the last row is for a word that says nothing."""
+        words, *grams = self.rows
+        if word in words:
+            return [words[word]]
+        for size, row_of in zip(range(LONGEST_GRAM, 0, -1), grams, strict=True):
             if rows := [row_of[gram] for gram in cut(word, size) if gram in row_of]:
-                return scores[rows].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+                return rows
+        return [len(self.scores) - 1]
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """A row of scores for each word."""
+        rows = [self.rows_of(word) for word in words]
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        flat = np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())
+        return np.add.reduceat(self.scores[flat], np.cumsum(sizes) - sizes) / sizes[:, None].astype(np.float32)
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """The likeliest language of each text and its share among all languages, at the mean score per word."""
-        remembered: dict[str, np.ndarray] = {}
+        remembered: dict[str, int] = {}
+        scores = np.empty((0, len(self.languages)), np.float32)
         found = []
         for text in texts:
             counts = count_words([text])
@@ -79,11 +92,15 @@ class LanguageModel:
                 continue
             if len(remembered) > REMEMBERED_WORDS:
                 remembered.clear()
-            for word in counts:
-                if word not in remembered:
-                    remembered[word] = self.score_word(word)
+            new = [word for word in counts if word not in remembered]
+            if new:
+                first = len(remembered)
+                remembered.update(zip(new, range(first, first + len(new)), strict=True))
+                if len(scores) < len(remembered):
+                    scores = np.concatenate([scores[:first], np.empty((2 * len(remembered), len(self.languages)), np.float32)])
+                scores[first : len(remembered)] = self.score_words(new)
             n = np.fromiter(counts.values(), np.float32, len(counts))
-            mean = n @ np.stack([remembered[word] for word in counts]) / n.sum()
+            mean = n @ scores[np.fromiter(map(remembered.__getitem__, counts), np.int64, len(counts))] / n.sum()
             share = np.exp(mean - mean.max())
             best = int(share.argmax())
             found.append((self.languages[best], float(share[best] / share.sum())))
