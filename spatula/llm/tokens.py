@@ -21,7 +21,7 @@ from spatula.session import new_run_dir, share_with_workers, table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 BLOCK_TOKENS = 1 << 20
 CHUNK = 1 << 19
 SHARD_BYTES = 32 << 20
