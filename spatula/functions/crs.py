@@ -78,10 +78,10 @@ def supported(srid: Column) -> Column:
 
 
 def _keep_nonfinite(v: Column, x: Column, y: Column) -> Column:
-    fin = G.finite(v["x"]) & G.finite(v["y"])
+    """The converted vertex; a null, NaN or infinite coordinate stays as it is beside the other, converted one."""
     return F.struct(
-        F.when(fin, x).otherwise(v["x"]).alias("x"),
-        F.when(fin, y).otherwise(v["y"]).alias("y"),
+        F.when(G.finite(v["x"]), x).otherwise(v["x"]).alias("x"),
+        F.when(G.finite(v["y"]), y).otherwise(v["y"]).alias("y"),
         v["z"].alias("z"),
     )
 

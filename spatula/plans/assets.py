@@ -154,7 +154,7 @@ def classify_assets(spark: SparkSession, folder: str, out_dir: str | None = None
     df = geometry_assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
     classified = route.classify(df).drop("geom")
     classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/classified")
-    written = spark.read.parquet(f"{out_dir}/classified")
+    written = spark.read.schema(classified.schema).parquet(f"{out_dir}/classified")
     written.select("asset_id", "updated_at", "outcome", F.explode("reasons").alias("reason")).write.mode("overwrite").parquet(
         f"{out_dir}/errors"
     )

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from spatula.session import new_run_dir, table
 
 REVIEW_THRESHOLD = 0.85
-# An unquoted JSON number after the "confidence" key, and a literal true after "review_required".
-CONFIDENCE = r'"confidence"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]'
-REVIEW_FLAG = r'"review_required"\s*:\s*true\s*[,}]'
+NUMBER_TYPES = r"^(BIGINT|DOUBLE|DECIMAL.*)$"
 
 
 def summarize(audit: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Per run, rule and target: rows, affected total, malformed details and the review mark."""
-    details = F.col("details")
-    is_object = F.from_json(details, "map<string,string>").isNotNull() & F.trim(details).startswith("{")
-    conf = F.regexp_extract(details, CONFIDENCE, 1)
-    low_conf = (conf != "") & (conf.cast("double") < threshold)
-    review = details.rlike(REVIEW_FLAG)
+    """Per run, rule and target: rows, affected total, malformed details and the review mark.
+
+    A run needs review if its details are one JSON object whose own `review_required` is
+    true or whose own `confidence` is a number below the threshold.
+    """
+    # Inside brackets, text after the first JSON value is an error or a second value.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "details", F.lit("]")))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    is_object = kind("$[0]").startswith("OBJECT") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    low_conf = kind("$[0].confidence").rlike(NUMBER_TYPES) & (F.try_variant_get(parsed, "$[0].confidence", "double") < threshold)
+    review = (kind("$[0].review_required") == "BOOLEAN") & F.try_variant_get(parsed, "$[0].review_required", "boolean")
+    low_conf, review = F.coalesce(low_conf, F.lit(False)), F.coalesce(review, F.lit(False))
     flagged = F.coalesce(is_object & (review | low_conf), F.lit(False))
     return audit.groupBy("run_name", F.lower("rule_type").alias("rule_type"), "target").agg(
         F.count(F.lit(1)).alias("audit_rows"),

@@ -20,7 +20,7 @@ from spatula.functions import geometry as G
 from spatula.functions import text
 from spatula.functions.validity import with_validity
 from spatula.operators import audit, checks, load, repair, route, skew
-from spatula.session import new_run_dir, path_exists_or_false, shared_dir, spread_rows, table
+from spatula.session import new_run_dir, shared_dir, spread_rows, table
 
 REQUIRED = ["asset_id", "asset_type", "status", "geom"]
 TRIM_COLUMNS = ["asset_type", "status"]
@@ -145,10 +145,12 @@ def cleanse(spark: SparkSession, source: DataFrame, out_dir: str, run_name: str
           for c in raw_cols],
         "__raw_validity",
     )
-    write_outcomes(spark, outcome_rows(src, validity="__raw_validity").drop("__raw_validity"), raw_cols, out_dir)
+    outcomes = write_outcomes(spark, outcome_rows(src, validity="__raw_validity").drop("__raw_validity"), raw_cols, out_dir)
     audit_path = audit_path or f"{out_dir}/audit"
     audit.append(spark, audit_path, run_name, counts, created_at=started)
-    load.refresh_statistics(spark, [f"{out_dir}/cleaned", f"{out_dir}/outcomes"])
+    # Without any row in an outcome there is no file whose statistics could be taken.
+    has_outcomes = outcomes.where("rows_written > 0").count() > 0
+    load.refresh_statistics(spark, [f"{out_dir}/cleaned", *[f"{out_dir}/outcomes"] * has_outcomes])
     return counts
 
 
@@ -160,10 +162,8 @@ def write_outcomes(spark: SparkSession, flagged: DataFrame, columns: list[str],
     """
     rows = route.split(flagged.select(*columns, *[f"in_{o}" for o in route.OUTCOMES]))
     rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/outcomes")
-    written = spark.read.parquet(f"{out_dir}/outcomes") if path_exists_or_false(spark, f"{out_dir}/outcomes/_SUCCESS") else None
-    got = {}
-    if written is not None and written.columns:
-        got = {r["outcome"]: r["count"] for r in written.groupBy("outcome").count().collect()}
+    written = spark.read.schema(rows.schema).parquet(f"{out_dir}/outcomes")
+    got = {r["outcome"]: r["count"] for r in written.groupBy("outcome").count().collect()}
     return spark.createDataFrame([(o, int(got.get(o, 0))) for o in route.OUTCOMES], "outcome string, rows_written bigint")
 
 
