@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -21,7 +20,7 @@ from spatula.session import new_run_dir, share_with_workers, table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 1_000_000
 BLOCK_TOKENS = 1 << 20
 CHUNK = 1 << 19
 SHARD_BYTES = 32 << 20
@@ -50,35 +49,58 @@ class Encoder:
     Such a vocabulary never merges across a space that a visible character follows, from
     an ASCII letter to another ASCII character, or past a single line break between
     visible characters.  Texts are cut there, pieces are told apart by 64-bit hashes, and
-    only pieces not seen before go to the tokenizer.  A text that spells out a special
-    token is encoded as a whole.
+    only pieces not seen before go to the tokenizer, in one string with a special token
+    between them.  No piece can hold a special token, since these are cut after their
+    last letter; a text that spells one out is encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[int, bytes] = {}
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.special = [x.content.encode() for x in special.values()]
+        self.between, self.between_id = self.special[0], next(iter(special))
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no known pieces: sorted hashes, and where in `ids` the ids of each piece lie."""
+        self.hashes = np.empty(0, np.uint64)
+        self.first, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        """Encode new pieces and remember them under their hashes, which are sorted."""
+        joined = self.between.join([*pieces, b""]).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self.between_id)
+        first = np.append(0, ends[:-1] + 1)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, first + len(self.ids))
+        self.size = np.insert(self.size, at, ends - first)
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
+        if not len(data):
+            return [np.empty(0, np.uint32)] * (len(starts) - 1)
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 0x20) & OPENS_PIECE[data[1:]] if len(data) else False
+        cut[:-2] = (data[:-1] == 0x20) & OPENS_PIECE[data[1:]]
         cut[1:-1] |= LETTER[data[:-1]] & ENDS_WORD[data[1:]]
         cut[2:-1] |= VISIBLE[data[:-2]] & (data[1:-1] == 0x0A) & OPENS_PIECE[data[2:]]
         cut[starts] = True
-        first = np.flatnonzero(cut[:-1])
-        hashes, where, which = np.unique(run_hashes(data, first), return_index=True, return_inverse=True)
-        keys, known = hashes.tolist(), self.known
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
-        raw, ends = data.tobytes(), np.append(first[1:], len(data))
-        if new := [(key, raw[first[k] : ends[k]].decode()) for key, k in zip(keys, where.tolist(), strict=True) if key not in known]:
-            found = self.tokenizer.encode_batch_fast([piece for _, piece in new], add_special_tokens=False)
-            known.update((key, array("I", x.ids).tobytes()) for (key, _), x in zip(new, found, strict=True))
-        packed = [known[key] for key in keys]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = gather(np.frombuffer(b"".join(packed), np.uint32), lengths, which)
-        texts = np.split(ids, np.concatenate([[0], np.cumsum(lengths[which])])[np.searchsorted(first, starts[1:-1])]) if len(starts) > 1 else []
+        begins = np.flatnonzero(cut[:-1])
+        hashes, where, which = np.unique(run_hashes(data, begins), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED_PIECES:
+            self.forget()
+        raw, ends = data.tobytes(), np.append(begins[1:], len(data))
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(new):
+            self.learn(hashes[new], [raw[a:b] for a, b in zip(begins[where[new]].tolist(), ends[where[new]].tolist(), strict=True)])
+        piece = np.searchsorted(self.hashes, hashes)[which]
+        size = self.size[piece]
+        done = np.cumsum(size)
+        ids = self.ids[np.repeat(self.first[piece] - done + size, size) + np.arange(done[-1])]
+        texts = np.split(ids, np.append(0, done)[np.searchsorted(begins, starts[1:-1])])
         if any(x in raw for x in self.special):
             for k, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
                 if any(x in raw[a:b] for x in self.special):
