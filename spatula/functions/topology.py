@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 CHUNK = 512
+PAIRS_AT_ONCE = 1 << 20
 
 
 def dedupe(ring: np.ndarray, tol: float) -> np.ndarray:
@@ -44,7 +45,8 @@ def candidate_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Segments are sorted by their smallest x; each one is paired only with the
     later segments that start before it ends in x (a sweep), and the pairs are
-    then filtered on y.  The work is near-linear for rings of short edges.
+    then filtered on y, about ``PAIRS_AT_ONCE`` at a time.  The work is near-linear
+    for rings of short edges.
     """
     minx = np.minimum(a[:, 0], b[:, 0])
     maxx = np.maximum(a[:, 0], b[:, 0])
@@ -54,19 +56,33 @@ def candidate_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
     sminx = minx[order]
     stop = np.searchsorted(sminx, maxx[order], side="right")
     counts = np.maximum(stop - np.arange(len(order)) - 1, 0)
-    total = int(counts.sum())
-    if total == 0:
-        empty = np.empty(0, dtype=np.int64)
-        return empty, empty
-    first = np.repeat(np.arange(len(order)), counts)
-    offsets = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
-    second = first + 1 + offsets
-    i, j = order[first], order[second]
-    keep = (miny[i] <= maxy[j]) & (miny[j] <= maxy[i])
-    i, j = i[keep], j[keep]
+    ends = np.cumsum(counts)
+    found = [np.empty((2, 0), np.int64)]
+    start = 0
+    while start < len(order):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, side="right")))
+        some = counts[start:stop]
+        first = np.repeat(np.arange(start, stop), some)
+        second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(some) - some, some)
+        i, j = order[first], order[second]
+        keep = (miny[i] <= maxy[j]) & (miny[j] <= maxy[i])
+        found.append(np.stack([i[keep], j[keep]]))
+        start = stop
+    i, j = np.concatenate(found, axis=1)
     return np.minimum(i, j), np.maximum(i, j)
 
 
+def near_rings(rings: list[np.ndarray], tol: float) -> list[tuple[int, int]]:
+    """Index pairs ``i < j`` of rings whose bounding boxes come within ``tol`` of each other."""
+    if len(rings) < 2:
+        return []
+    low = np.array([r.min(axis=0) for r in rings]) - tol
+    high = np.array([r.max(axis=0) for r in rings]) + tol
+    i, j = candidate_pairs(low, high)
+    return list(zip(i.tolist(), j.tolist(), strict=True))
+
+
 def _touch(a0, a1, b0, b1, proper_only=False):
     """Elementwise intersection test of segments ``a0->a1`` and ``b0->b1`` (boxes known to overlap)."""
     o1 = np.sign(_orient(a0[:, 0], a0[:, 1], a1[:, 0], a1[:, 1], b0[:, 0], b0[:, 1]))
@@ -184,27 +200,22 @@ def polygon_reason(parts: list[list[np.ndarray]], multi: bool, tol: float) -> st
                 return "hole_outside_shell"
     for rings in parts:
         holes = rings[1:]
-        for i, h in enumerate(holes):
-            for j, g in enumerate(holes):
-                if i != j and np.any(locate(_probe_points(h), g, tol) == 1):
+        for i, j in near_rings(holes, tol):
+            for h, g in ((holes[i], holes[j]), (holes[j], holes[i])):
+                if np.any(locate(_probe_points(h), g, tol) == 1):
                     return "nested_holes"
-    if multi and len(parts) > 1:
-        boxes = [(r[0][:, 0].min(), r[0][:, 1].min(), r[0][:, 0].max(), r[0][:, 1].max()) for r in parts]
-        for i in range(len(parts)):
-            for j in range(i + 1, len(parts)):
-                bi, bj = boxes[i], boxes[j]
-                if bi[0] > bj[2] or bj[0] > bi[2] or bi[1] > bj[3] or bj[1] > bi[3]:
-                    continue
-                p, q = parts[i], parts[j]
-                if rings_cross(p[0], q[0]):
+    if multi:
+        for i, j in near_rings([rings[0] for rings in parts], 0.0):
+            p, q = parts[i], parts[j]
+            if rings_cross(p[0], q[0]):
+                return "overlapping_parts"
+            for a, b in ((p, q), (q, p)):
+                probes = _probe_points(a[0])
+                ip = interior_point(a)
+                if ip is not None:
+                    probes = np.vstack([probes, ip[None, :]])
+                if np.any(_inside_polygon(probes, b, tol)):
                     return "overlapping_parts"
-                for a, b in ((p, q), (q, p)):
-                    probes = _probe_points(a[0])
-                    ip = interior_point(a)
-                    if ip is not None:
-                        probes = np.vstack([probes, ip[None, :]])
-                    if np.any(_inside_polygon(probes, b, tol)):
-                        return "overlapping_parts"
     for rings in parts:
         if len(rings) > 1 and _interior_disconnected(rings, tol):
             return "disconnected_interior"
@@ -221,20 +232,19 @@ def _interior_disconnected(rings: list[np.ndarray], tol: float) -> bool:
             i = parent[i]
         return i
 
-    for i in range(len(rings)):
-        for j in range(i + 1, len(rings)):
-            pts = []
-            for a, b in ((rings[i], rings[j]), (rings[j], rings[i])):
-                on = locate(a[:-1], b, tol) == 0
-                pts.extend(map(tuple, np.round(a[:-1][on] / max(tol, 1e-12))))
-            touches = len(set(pts))
-            if touches >= 2:
+    for i, j in near_rings(rings, tol):
+        pts = []
+        for a, b in ((rings[i], rings[j]), (rings[j], rings[i])):
+            on = locate(a[:-1], b, tol) == 0
+            pts.extend(map(tuple, np.round(a[:-1][on] / max(tol, 1e-12))))
+        touches = len(set(pts))
+        if touches >= 2:
+            return True
+        if touches == 1:
+            ri, rj = find(i), find(j)
+            if ri == rj:
                 return True
-            if touches == 1:
-                ri, rj = find(i), find(j)
-                if ri == rj:
-                    return True
-                parent[ri] = rj
+            parent[ri] = rj
     return False
 
 

@@ -134,17 +134,14 @@ def cleanse(spark: SparkSession, source: DataFrame, out_dir: str, run_name: str
     """Run every rule, write cleaned data, outcome tables and audit rows; return the rule counts."""
     started = audit.now()
     raw_cols = source.columns
-    flagged, steps = flag_rules(source.withColumn("__raw_status", F.col("status")).withColumn("__raw_geom", F.col("geom")))
+    changed = {"geom", *TRIM_COLUMNS, *CATEGORY_MAPS} & set(raw_cols)
+    flagged, steps = flag_rules(source.withColumns({f"__raw_{c}": F.col(c) for c in changed}))
     flagged.write.mode("overwrite").parquet(f"{out_dir}/flagged")
     flagged = spark.read.parquet(f"{out_dir}/flagged")
     counts = rule_counts(flagged, steps)
     cleansed_rows(flagged).select(*raw_cols).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-    # Outcome tables come from the source rows: raw geometry, cleaned status.
-    src = flagged.select(
-        *[F.col("__raw_geom").alias(c) if c == "geom" else F.col("__raw_status").alias(c) if c == "status" else F.col(c)
-          for c in raw_cols],
-        "__raw_validity",
-    )
+    # Outcome tables come from the source rows as they were before any rule.
+    src = flagged.select(*[F.col(f"__raw_{c}").alias(c) if c in changed else F.col(c) for c in raw_cols], "__raw_validity")
     outcomes = write_outcomes(spark, outcome_rows(src, validity="__raw_validity").drop("__raw_validity"), raw_cols, out_dir)
     audit_path = audit_path or f"{out_dir}/audit"
     audit.append(spark, audit_path, run_name, counts, created_at=started)

@@ -199,3 +199,12 @@ def test_reconcile_counts_against_the_stage(spark, odd, tmp_path):
     merged = set(per_key) - repeated
     assert got["inserted"] == len(merged - before)
     assert got["updated"] == len(merged & before)
+
+
+def test_outcome_tables_of_a_cleansing_run_hold_untouched_values(spark, sf01, tmp_path):
+    from spatula.plans import cleanse
+
+    source = spark.read.parquet(f"{sf01}/assets.parquet")
+    cleanse.cleanse(spark, source, str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/outcomes").select("asset_id", "asset_type", "parent_id")
+    assert written.count() > 0 and written.subtract(source.select(written.columns)).count() == 0

@@ -156,6 +156,25 @@ def test_wkt_parse(spark, text, gtype, parts, error):
         assert r.geom.type == gtype and len(r.geom.parts) == parts
 
 
+def test_wkt_polygons_of_many_rings(spark):
+    ring = "(0 0, 1 0, 1 1, 0 0)"
+    part = "(" + ", ".join([ring] * 5_000) + ")"
+    texts = [(f"MULTIPOLYGON ({part}, ({ring}) , ({ring}))",), (f"POLYGON {part}",)]
+    found = [r.p for r in spark.createDataFrame(texts, "w string").select(wkt.parse(F.col("w")).alias("p")).collect()]
+    assert [[len(part.paths) for part in p.geom.parts] for p in found] == [[5_000, 1, 1], [5_000]]
+
+
+def test_polygon_with_many_holes_and_wide_edges():
+    square = np.array([(0, 0), (0.5, 0), (0.5, 0.5), (0, 0.5), (0, 0)])
+    shell = np.array([(-1, -1), (80, -1), (80, 80), (-1, 80), (-1, -1)], float)
+    holes = [square + (x, y) for x in range(70) for y in range(70)]
+    assert topo.polygon_reason([[shell, *holes]], False, 1e-9) is None
+    assert topo.polygon_reason([[shell, *holes, square / 4 + 0.1]], False, 1e-9) == "nested_holes"
+    heights = np.arange(6_000.0)
+    wide = topo.candidate_pairs(np.stack([0 * heights, heights], axis=1), np.stack([0 * heights + 9, heights], axis=1))
+    assert len(wide[0]) == 0
+
+
 def test_wkb_round_trip_and_errors(spark, sf01):
     reg = spark.read.parquet(f"{sf01}/parcel_register.parquet")
     parsed = reg.select(wkb.parse(F.col("geom_wkb"), F.lit(4326)).alias("p"))
