@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spatula.llm import decontaminate, language, mixing, similar, tokens
 from spatula.session import new_run_dir, table
 
+SIMILAR_PERCENT = 80
+SHINGLE_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
@@ -16,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    dropped = similar.similar_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    dropped = similar.similar_documents(docs, SIMILAR_PERCENT, SHINGLE_WORDS).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
