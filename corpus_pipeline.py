@@ -35,8 +35,8 @@ def mix_in_reading_order(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write token shards and list the documents in them."""
-    return tokens.stored_tokens(docs)
+    """Write token shards in the order in which `docs` is stored, which is that of training, and list the documents in them."""
+    return tokens.stored_tokens(docs, order=["_metadata.file_name", "_metadata.row_index"])
 
 
 STAGES = [

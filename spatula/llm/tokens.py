@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -188,11 +188,11 @@ def symbol_type(first: int, rules: np.ndarray) -> str:
     return "<u2" if first + len(rules) <= 1 << 16 else "<u4"
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID) -> None:
-    """Encode whole texts and write their ids to token shards at `path`, in ascending doc_id order.
+def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = END_ID, order: Sequence[str] = ("doc_id",)) -> None:
+    """Encode whole texts and write their ids to token shards at `path`, in ascending order of the columns `order`.
 
-    Every text, null counting as empty, is followed by `end_id`.  Rows with equal doc_id
-    are ordered by a hash of the text; null ids come first.  A shard is one Parquet file of blocks, one
+    Every text, null counting as empty, is followed by `end_id`.  Rows that are equal in
+    `order` are ordered by a hash of the text; nulls come first.  A shard is one Parquet file of blocks, one
     per row, of about BLOCK_TOKENS ids in whole documents: the documents' ids and token
     counts, and the ids as a Re-Pair grammar (rules, their expansion lengths, symbols;
     see `symbol_type`).  Blocks can be decoded on their own and from any position.
@@ -224,8 +224,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
         if texts:
             yield row()
 
-    ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange(shards, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    ordered.drop("tie").mapInArrow(run, schema).write.parquet(path)
+    keys = {f"key_{k}": column for k, column in enumerate([*map(F.col, order), F.xxhash64("text")])}
+    ordered = docs.select("doc_id", "text", *(column.alias(key) for key, column in keys.items())).repartitionByRange(shards, *keys).sortWithinPartitions(*keys)
+    ordered.select("doc_id", "text").mapInArrow(run, schema).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -266,8 +267,8 @@ def tokenize_documents(spark: SparkSession, folder: str, tokenizer_file: str | N
     return stored_tokens(table(spark, folder, "documents"), tokenizer_file)
 
 
-def stored_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def stored_tokens(docs: DataFrame, tokenizer_file: str | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """`docs` written as token shards to a new run folder and described from the files; the tokenizer's folder is in TOKENIZER_DIR."""
     path = new_run_dir(docs.sparkSession, "tokens")
-    write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), path)
+    write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), path, order=order)
     return read_tokens(docs.sparkSession, path, with_ids=False)

@@ -25,3 +25,12 @@ def test_copies_with_a_replaced_block_are_near_duplicates(spark, stored):
     rows = [(1, text), (2, text[:400] + prose(5_000, 90) + text[490:]), (3, text[:400] + prose(6_000, 150) + text[550:])]
     docs = stored([(key, " ".join(words), "aa", "s") for key, words in rows])
     assert {x.doc_id for x in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()} == {1, 3}
+
+
+def test_tokens_keep_the_order_of_training(spark, stored, tmp_path):
+    docs = stored([(k, " ".join(prose(k, 20 + k % 7)), "aa", f"s{k % 3}") for k in range(90)])
+    corpus_pipeline.mix_in_reading_order(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    order = [x.doc_id for part in sorted((tmp_path / "mixed").glob("*.parquet")) for x in spark.read.parquet(str(part)).coalesce(1).collect()]
+    found = [x.doc_id for x in corpus_pipeline.store_tokens(spark, mixed, "").orderBy("start").collect()]
+    assert found == order != sorted(order)
