@@ -12,9 +12,14 @@ SHINGLE_WORDS = 5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
-    predict = language.predictor(spark, language.train(docs))
-    return docs.where(predict("text")["lang_pred"] != language.UNDETERMINED)
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Without any labelled document no language can be told, and every text with a letter stays.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.has_letter("text"))
+    return docs.where(language.predictor(spark, model)("text")["score"] > 0)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -128,8 +128,8 @@ def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = WOR
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for language, rows in frame.groupby("lang"):
-                counts = count_words(rows["text"])
-                yield pd.DataFrame({"lang": language, "word": list(counts), "n": list(counts.values())})
+                if counts := count_words(rows["text"]):
+                    yield pd.DataFrame({"lang": language, "word": list(counts), "n": list(counts.values())})
 
     counts = labelled.select("lang", "text").mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
@@ -151,6 +151,17 @@ def predictor(spark: SparkSession, model: LanguageModel) -> Callable[[Column | s
     return predict
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a word that a language could be told from; null has none."""
+    share_with_workers()
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([WORD.search(x or "") is not None for x in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` with `lang_pred` and `score` (0 to 1) from the text alone; columns of those names are replaced.
 

@@ -34,3 +34,9 @@ def test_tokens_keep_the_order_of_training(spark, stored, tmp_path):
     order = [x.doc_id for part in sorted((tmp_path / "mixed").glob("*.parquet")) for x in spark.read.parquet(str(part)).coalesce(1).collect()]
     found = [x.doc_id for x in corpus_pipeline.store_tokens(spark, mixed, "").orderBy("start").collect()]
     assert found == order != sorted(order)
+
+
+@pytest.mark.parametrize("label", [None, "aa", "und"])
+def test_only_texts_without_a_letter_have_no_language(spark, stored, label):
+    docs = stored([(1, "lo mira tan", label, "s"), (2, "12 !", label, "s"), (3, None, label, "s"), (4, "\u00e9", None, "s"), (5, "", None, "s")])
+    assert {x.doc_id for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
