@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spatula.llm import decontaminate, language, mixing, similar, tokens
 from spatula.session import new_run_dir, table
@@ -23,15 +24,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    dropped = similar.similar_documents(docs, SIMILAR_PERCENT, SHINGLE_WORDS).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Rows are told apart by their place in the files of `docs`, so that those without an
+    id or with the same one count as well; they are kept only if no other row has a smaller id.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_metadata.file_path", "_metadata.row_index")
+    groups = similar.similar_documents(docs.select(place.alias("doc_id"), "text"), SIMILAR_PERCENT, SHINGLE_WORDS)
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row_place"))
+    return docs.withColumn("row_place", place).join(dropped, "row_place", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.contamination(docs, table(spark, folder, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.contamination(docs, table(spark, folder, "benchmark")).where("contaminated")
+    found = found.select(F.struct("doc_id", "text_hash").alias("row_key")).distinct()
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.withColumn("row_key", key).join(found, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_in_reading_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

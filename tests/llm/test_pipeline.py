@@ -40,3 +40,18 @@ def test_tokens_keep_the_order_of_training(spark, stored, tmp_path):
 def test_only_texts_without_a_letter_have_no_language(spark, stored, label):
     docs = stored([(1, "lo mira tan", label, "s"), (2, "12 !", label, "s"), (3, None, label, "s"), (4, "\u00e9", None, "s"), (5, "", None, "s")])
     assert {x.doc_id for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, stored):
+    texts = [" ".join(prose(1_000 * k, 30)) for k in range(4)]
+    rows = [(None, texts[0]), (None, texts[0]), (5, texts[1]), (5, texts[1]), (None, texts[1]), (5, texts[2]), (7, texts[3]), (None, texts[3]), (None, None), (None, None)]
+    found = corpus_pipeline.keep_one_of_similar(spark, stored([(*x, "aa", "s") for x in rows]), "").collect()
+    assert sorted((x.doc_id or 0, x.text or "") for x in found) == sorted([(0, texts[0]), (5, texts[1]), (5, texts[2]), (7, texts[3]), (0, ""), (0, "")])
+
+
+def test_contaminated_rows_go_whatever_their_id(spark, stored, tmp_path):
+    item, clean = " ".join(prose(0, 12)), " ".join(prose(100, 12))
+    stored([(1, item)], "item_id long, text string", "benchmark")
+    docs = stored([(*x, "aa", "s") for x in [(None, item), (None, clean), (3, item), (3, clean), (4, None)]])
+    found = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted((x.doc_id or 0, x.text or "") for x in found) == [(0, clean), (3, clean), (4, "")]
