@@ -24,7 +24,6 @@ REMEMBERED_PIECES = 1_000_000
 BLOCK_TOKENS = 1 << 20
 CHUNK = 1 << 19
 SHARD_BYTES = 32 << 20
-ROUNDS = 3
 PAIRS_PER_ROUND = 2_048
 LEAST_REPEATS = 32
 PAIR_SLOTS = 16
@@ -126,39 +125,43 @@ def gather(flat: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> np.ndarr
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: replace frequent pairs of ids by new ids, again and again.
+    """Re-Pair: replace frequent pairs of ids by new ids until no pair occurs LEAST_REPEATS times.
 
     Returns the first new id, the rules (a pair for each new id), how many ids each new
     one stands for, and the remaining symbols.  Each round replaces its most frequent
-    pairs at once; of two that overlap the more frequent one wins.
+    pairs at once; of two that overlap the more frequent one wins.  A pair that is rare
+    once stays rare, so later rounds count only frequent pairs and those with a new id.
     """
     symbols = ids.astype(np.uint32)
     first = new = int(ids.max(initial=0)) + 1
     rules = [np.empty((0, 2), np.int64)]
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+    open_pairs = np.ones(len(symbols), bool)
+    while True:
+        where = np.flatnonzero(open_pairs[:-1])
+        pairs = (symbols[where].astype(np.uint64) << np.uint64(32)) | symbols[where + 1]
         slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PAIR_SLOTS)).astype(np.int64)
-        held = np.zeros(1 << PAIR_SLOTS, np.uint64)
-        held[slot] = pairs
-        same = held[slot] == pairs
-        counts = np.bincount(slot[same], minlength=len(held))
-        best = np.argpartition(-counts, PAIRS_PER_ROUND)[:PAIRS_PER_ROUND]
+        maybe = np.bincount(slot, minlength=1 << PAIR_SLOTS)[slot] >= LEAST_REPEATS
+        where = where[maybe]
+        found, which, counts = np.unique(pairs[maybe], return_inverse=True, return_counts=True)
+        best = np.argsort(-counts, kind="stable")[:PAIRS_PER_ROUND]
         best = best[counts[best] >= LEAST_REPEATS]
         if not len(best):
             break
-        best = best[np.argsort(-counts[best], kind="stable")]
-        order = np.full(len(held), len(best), np.int32)
+        order = np.full(len(found), len(best), np.int32)
         order[best] = np.arange(len(best))
-        rank = np.full(len(pairs) + 2, len(best), np.int32)
-        rank[1:-1] = np.where(same, order[slot], len(best))
-        at = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]) & (rank[1:-1] < len(best)))
+        rank = np.full(len(symbols) + 1, len(best), np.int32)
+        rank[where + 1] = order[which]
+        at = where[(order[which] < len(best)) & (rank[where + 1] <= rank[where]) & (rank[where + 1] <= rank[where + 2])]
+        runs = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+        at = at[(np.arange(len(at)) - np.repeat(runs, np.diff(runs, append=len(at)))) % 2 == 0]
+        open_pairs[:] = False
+        open_pairs[where[counts[which] >= LEAST_REPEATS]] = True
         symbols[at] = new + rank[at + 1]
+        open_pairs[at] = open_pairs[np.maximum(at - 1, 0)] = True
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
-        symbols = symbols[kept]
-        rules.append(np.stack([held[best] >> np.uint64(32), held[best] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64))
+        symbols, open_pairs = symbols[kept], open_pairs[kept]
+        rules.append(np.stack([found[best] >> np.uint64(32), found[best] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64))
         new += len(best)
     pairs = np.concatenate(rules)
     lengths = [1] * len(pairs)

@@ -117,6 +117,15 @@ def test_grammar_can_be_read_from_any_position():
         assert (tokens.expand(first, rules, lengths, symbols.astype(np.int64), a, b) == ids[a:b]).all()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    passage = np.random.default_rng(2).integers(0, 50_000, 700)
+    for ids in (np.tile(passage, 100), np.full(20_001, 7), np.append(passage, np.tile([3, 4, 3], 5_000))):
+        first, rules, lengths, symbols = tokens.compress(ids.astype(np.uint32))
+        pairs = np.stack([symbols[:-1], symbols[1:]])
+        assert np.unique(pairs, axis=1, return_counts=True)[1].max() < tokens.LEAST_REPEATS and lengths.max() > 500
+        assert (tokens.expand(first, rules, lengths, symbols.astype(np.int64)) == ids).all()
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(made_up())
