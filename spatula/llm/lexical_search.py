@@ -29,9 +29,8 @@ from pyspark.sql import functions as F
 from spatula.llm.text import byte_chunks, word_hashes
 from spatula.session import new_run_dir, share_with_workers, table
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BREAKS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
-"""The bytes outside TERM, which end a term."""
+"""Bytes that end a term: all of ASCII but digits and letters."""
 BEST = 50
 SHARD_BYTES = 16 << 20
 SHARD_ROWS = 1 << 16
@@ -95,9 +94,24 @@ def shard_lists(shard: int, terms: np.ndarray, lengths: np.ndarray, keys: np.nda
 
 def count_terms(docs: DataFrame) -> Corpus:
     """Size up documents with a column `text`."""
-    found = F.coalesce(F.regexp_count("text", F.lit(TERM)), F.lit(0)).cast("long")
-    row = docs.select(found.alias("terms")).agg(F.count_if(F.col("terms") > 0).alias("documents"), F.sum("terms").alias("terms")).first()
-    return Corpus(row["documents"], row["terms"] or 0)
+    share_with_workers()
+    letter = np.ones(256, bool)
+    letter[list(BREAKS)] = False
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = terms = 0
+        for batch in batches:
+            for _, data, starts in byte_chunks(batch["text"]):
+                inside = np.append(letter[data], False)
+                begins = inside[:-1] & np.append(True, ~inside[:-2])
+                edges = starts[:-1][np.diff(starts) > 0]
+                begins[edges] = inside[edges]
+                counts = np.add.reduceat(begins, edges, dtype=np.int64) if len(edges) else edges
+                documents, terms = documents + int((counts > 0).sum()), terms + int(counts.sum())
+        yield pa.RecordBatch.from_pylist([{"documents": documents, "terms": terms}])
+
+    row = docs.select("text").mapInArrow(run, "documents long, terms long").agg(F.sum("documents").alias("documents"), F.sum("terms").alias("terms")).first()
+    return Corpus(row["documents"] or 0, row["terms"] or 0)
 
 
 def build_index(docs: DataFrame, corpus: Corpus) -> DataFrame:
