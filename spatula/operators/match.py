@@ -1,14 +1,12 @@
 """Matching spans to the ducts that carry them.
 
-The k-nearest join within a distance runs as a grid equi-join: each span's box,
-widened by the search distance, and each duct *segment's* box are exploded to
-the grid cells they cover, and the two sides are joined on the cell.  A pair
-is kept only in the cell holding the lower-left corner of the overlap of the
-two boxes, so no pair is produced twice and no ``distinct`` is needed.  Long
-ducts cover few cells because they are split into segments first, and the
-per-pair minimum over segments gives the line-to-line distance.  Cells that
-hold a large share of the spans are split over several tasks
-(:mod:`spatula.operators.skew`).
+The k-nearest join within a distance runs as a grid equi-join: the segments of
+spans, widened by the search distance, and those of ducts are copied to the
+grid cells they pass, and the two sides are joined on the cell.  A long segment
+takes the cells along its length, not those of its box, so a line with a vertex
+far off stays cheap.  Every cell ranks its own pairs and passes on only a
+span's nearest, in the same tasks as the join.  Cells crowded with spans, with ducts or
+with both are split over several tasks (:mod:`spatula.operators.skew`).
 
 Distances and bearings are measured on a local plane: for lon/lat data
 (SRID 4326) longitude differences are scaled by the cosine of the span's
@@ -19,6 +17,7 @@ share one partitioning by span, so the second window adds no shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +27,12 @@ from spatula.operators import skew
 
 M = G.METRES_PER_DEGREE
 MAX_LAT_COS = math.cos(math.radians(89.9))
+CELL_ROWS = 8192
+"""Segments of one side that one group of tests holds; a group tests at most the square of it."""
+BOX_CELLS = 16
+"""Cells up to which a segment goes to its whole box."""
+GRID_STRIPS = 2_000_000
+"""Strips of cells to each side of the origin: for cells of 100 m, far more than any map holds."""
 
 
 def _segments(path: Column) -> Column:
@@ -81,8 +86,35 @@ def alignment_delta(b1: Column, b2: Column) -> Column:
     return F.least(d, F.lit(180.0) - d)
 
 
-def _cells(lo: Column, hi: Column, size: float) -> Column:
-    return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
+def _cells(lo: Column, hi: Column, size: Column) -> Column:
+    """Numbers of the grid lines' strips from ``lo`` to ``hi``, within ``GRID_STRIPS`` of the origin."""
+    strip = lambda x: F.least(F.greatest(F.floor(x / size), F.lit(-GRID_STRIPS)), F.lit(GRID_STRIPS)).cast("long")
+    return F.sequence(strip(lo), strip(hi))
+
+
+def in_cells(segments: DataFrame, size: Column, pad_x: Column, pad_y: Column) -> DataFrame:
+    """Copy each segment (``ax, ay, bx, by``) to the grid cells that it passes within the pads: adds ``cx``, ``cy``.
+
+    A short segment goes to all cells of its widened box, ``minx`` to ``maxy``.  For a
+    longer one (``walked``) the box would hold far more cells than the segment passes: its
+    strips of cells are taken one by one, and in each only the cells that it passes there.
+    """
+    df = segments.withColumns({
+        "minx": F.least("ax", "bx") - pad_x, "maxx": F.greatest("ax", "bx") + pad_x,
+        "miny": F.least("ay", "by") - pad_y, "maxy": F.greatest("ay", "by") + pad_y,
+    })
+    across, along = (F.floor(F.col(f"max{c}") / size) - F.floor(F.col(f"min{c}") / size) + 1 for c in "xy")
+    df = df.withColumn("walked", across.cast("double") * along > BOX_CELLS)
+    df = df.withColumn("cx", F.explode(_cells(F.col("minx"), F.col("maxx"), size)))
+    # Pads of a thousandth of a cell keep rounding errors of steep lines out of the result.
+    slack = F.greatest(pad_x, size / 1000)
+    x0 = F.least(F.greatest(F.col("cx") * size - slack, F.least("ax", "bx")), F.greatest("ax", "bx"))
+    x1 = F.greatest(F.least((F.col("cx") + 1) * size + slack, F.greatest("ax", "bx")), F.least("ax", "bx"))
+    at = lambda x: F.col("ay") + (x - F.col("ax")) * F.try_divide(F.col("by") - F.col("ay"), F.col("bx") - F.col("ax"))
+    rise = F.greatest(pad_y, size / 1000)
+    low = F.when(F.col("walked") & (F.col("ax") != F.col("bx")), F.least(at(x0), at(x1)) - rise).otherwise(F.col("miny"))
+    high = F.when(F.col("walked") & (F.col("ax") != F.col("bx")), F.greatest(at(x0), at(x1)) + rise).otherwise(F.col("maxy"))
+    return df.withColumn("cy", F.explode(_cells(low, high, size)))
 
 
 def _orient(ax, ay, bx, by, cx, cy):
@@ -113,11 +145,12 @@ def segment_distance(s: Column, t: Column) -> Column:
     return F.when(proper, F.lit(0.0)).otherwise(F.sqrt(d2))
 
 
-def with_segment_distance(df: DataFrame, s: str, t: str, out: str = "distance_m") -> DataFrame:
+def with_segment_distance(df: DataFrame, s: str, t: str, out: str = "distance_m", keep: Iterable[str] = ()) -> DataFrame:
     """Add the distance between segment columns ``s`` and ``t`` in small projection steps.
 
     Each step is a short expression, so generated code stays small and every
-    intermediate value is computed once per row.
+    intermediate value is computed once per row.  Columns named with two
+    underscores are dropped, but for those in ``keep``.
     """
     a = {"ax": F.col(f"{s}.ax"), "ay": F.col(f"{s}.ay"), "bx": F.col(f"{s}.bx"), "by": F.col(f"{s}.by"),
          "cx": F.col(f"{t}.ax"), "cy": F.col(f"{t}.ay"), "dx": F.col(f"{t}.bx"), "dy": F.col(f"{t}.by")}
@@ -170,7 +203,7 @@ def with_segment_distance(df: DataFrame, s: str, t: str, out: str = "distance_m"
     )
     proper = (c("o1") * c("o2") < 0) & (c("o3") * c("o4") < 0)
     df = df.withColumn(out, F.when(proper, F.lit(0.0)).otherwise(F.sqrt(c("d2"))))
-    return df.drop(*[x for x in df.columns if x.startswith("__") and x not in (s, t)])
+    return df.drop(*[x for x in df.columns if x.startswith("__") and x not in keep])
 
 
 def candidate_pairs(
@@ -180,127 +213,90 @@ def candidate_pairs(
     duct_id: str = "duct_id",
     max_distance: float = 25.0,
     geom: str = "geom",
-    target_rows: int = skew.TARGET_ROWS,
+    cell_rows: int = CELL_ROWS,
     cell_factor: float = 4.0,
+    k: int | None = None,
 ) -> DataFrame:
-    """All (span, duct) pairs within ``max_distance`` metres, with ``distance_m`` and both bearings.
+    """The (span, duct) pairs within ``max_distance`` metres, with ``distance_m`` and both bearings.
+
+    With ``k`` only pairs that can be among a span's ``k`` nearest are kept: each
+    cell passes on its own ``k`` nearest ducts of a span, so that the rows shuffled by span
+    grow with the spans and not with the ducts around them.
 
     Grid cells are ``cell_factor`` times the distance wide.  Smaller cells
-    copy each span and duct segment into more cells; larger ones test more
-    segment pairs per cell, which grows with the square of local density.
+    copy each segment into more cells; larger ones test more segment pairs per
+    cell, which grows with the square of local density.  A cell with more than
+    ``cell_rows`` segments of one side is split, so that at most ``cell_rows`` segments
+    of each side are ever tested against each other at once.
     """
     cell_m = cell_factor * max_distance
+    scale = lambda deg, metres: F.when(deg, F.lit(metres / M)).otherwise(F.lit(metres))
+    corners = ["ax", "ay", "bx", "by"]
     s = prepare_lines(spans, span_id, geom)
     deg = _is_degrees(F.col("srid"))
-    s = s.withColumns(
-        {
-            "span_bearing": bearing(F.col("first"), F.col("last"), F.col("srid")),
-            "lon0": F.col("first.x"),
-            "lat0": F.col("first.y"),
-            "kx": F.when(deg, F.lit(M) * F.cos(F.radians(F.col("first.y")))).otherwise(1.0),
-            "ky": F.when(deg, F.lit(M)).otherwise(1.0),
-            "cell": F.when(deg, F.lit(cell_m / M)).otherwise(F.lit(cell_m)),
-            "minx": F.array_min(F.transform("segs", lambda q: F.least(q["ax"], q["bx"]))),
-            "maxx": F.array_max(F.transform("segs", lambda q: F.greatest(q["ax"], q["bx"]))),
-            "miny": F.array_min(F.transform("segs", lambda q: F.least(q["ay"], q["by"]))),
-            "maxy": F.array_max(F.transform("segs", lambda q: F.greatest(q["ay"], q["by"]))),
-        }
-    )
-    # Widen the box by the distance; in degrees, by the smallest longitude scale in the box.
-    pad_y = F.when(deg, F.lit(max_distance / M)).otherwise(F.lit(max_distance))
-    far_lat = F.least(F.greatest(F.abs("miny"), F.abs("maxy")) + pad_y, F.lit(89.9))
-    pad_x = F.when(deg, F.lit(max_distance / M) / F.greatest(F.cos(F.radians(far_lat)), F.lit(MAX_LAT_COS))).otherwise(
-        F.lit(max_distance)
-    )
-    s = s.withColumns(
-        {
-            "minx": F.col("minx") - pad_x,
-            "maxx": F.col("maxx") + pad_x,
-            "miny": F.col("miny") - pad_y,
-            "maxy": F.col("maxy") + pad_y,
-        }
+    s = s.select(
+        span_id, "srid",
+        bearing(F.col("first"), F.col("last"), F.col("srid")).alias("span_bearing"),
+        F.col("first.x").alias("lon0"), F.col("first.y").alias("lat0"),
+        F.when(deg, F.lit(M) * F.cos(F.radians(F.col("first.y")))).otherwise(1.0).alias("kx"),
+        F.when(deg, F.lit(M)).otherwise(1.0).alias("ky"),
+        F.inline("segs"),
     )
-    # Span segments on the span's local plane.
-    s = s.withColumn(
-        "local",
-        F.transform(
-            "segs",
-            lambda q: F.struct(
-                ((q["ax"] - F.col("lon0")) * F.col("kx")).alias("ax"),
-                ((q["ay"] - F.col("lat0")) * F.col("ky")).alias("ay"),
-                ((q["bx"] - F.col("lon0")) * F.col("kx")).alias("bx"),
-                ((q["by"] - F.col("lat0")) * F.col("ky")).alias("by"),
-            ),
-        ),
-    )
-    span_cells = s.select(
-        span_id, "srid", "span_bearing", "local", "lon0", "lat0", "kx", "ky", "cell",
-        F.col("minx").alias("s_minx"), F.col("miny").alias("s_miny"),
-        F.col("maxx").alias("s_maxx"), F.col("maxy").alias("s_maxy"),
-        F.explode(_cells(F.col("minx"), F.col("maxx"), F.col("cell"))).alias("cx"),
-    ).withColumn("cy", F.explode(_cells(F.col("s_miny"), F.col("s_maxy"), F.col("cell"))))
-
-    d = prepare_lines(ducts, duct_id, geom)
-    d = d.select(
-        duct_id,
-        F.col("srid").alias("d_srid"),
-        bearing(F.col("first"), F.col("last"), F.col("srid")).alias("duct_bearing"),
-        F.explode("segs").alias("seg"),
-    ).withColumns(
-        {
-            "cell": F.when(_is_degrees(F.col("d_srid")), F.lit(cell_m / M)).otherwise(F.lit(cell_m)),
-            "d_minx": F.least("seg.ax", "seg.bx"),
-            "d_maxx": F.greatest("seg.ax", "seg.bx"),
-            "d_miny": F.least("seg.ay", "seg.by"),
-            "d_maxy": F.greatest("seg.ay", "seg.by"),
-        }
+    # In degrees, widen by the smallest longitude scale along the segment.
+    far_lat = F.least(F.greatest(F.abs("ay"), F.abs("by")) + F.lit(max_distance / M), F.lit(89.9))
+    pad_x = F.when(deg, F.lit(max_distance / M) / F.greatest(F.cos(F.radians(far_lat)), F.lit(MAX_LAT_COS))).otherwise(F.lit(max_distance))
+    s = in_cells(s, scale(deg, cell_m), pad_x, scale(deg, max_distance))
+
+    d = prepare_lines(ducts, duct_id, geom).select(
+        duct_id, F.col("srid").alias("d_srid"), bearing(F.col("first"), F.col("last"), F.col("srid")).alias("duct_bearing"), F.inline("segs")
     )
-    duct_cells = d.withColumn("cx", F.explode(_cells(F.col("d_minx"), F.col("d_maxx"), F.col("cell")))).withColumn(
-        "cy", F.explode(_cells(F.col("d_miny"), F.col("d_maxy"), F.col("cell")))
-    ).drop("cell")
-
-    # A dense town centre puts a large share of spans into a few cells: cells
-    # with more than ``target_rows`` span rows are split over several tasks,
-    # each with a copy of the cell's duct segments.
-    cell_rows = span_cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("__n"))
-    hot = skew.hot_keys(cell_rows, ["cx", "cy"], "__n", target_rows)
-    joined = skew.split_hot_join(span_cells, duct_cells, ["cx", "cy"], "inner", hot)
-    ref_x = F.greatest("s_minx", "d_minx")
-    ref_y = F.greatest("s_miny", "d_miny")
+    d = in_cells(d, scale(_is_degrees(F.col("d_srid")), cell_m), F.lit(0.0), F.lit(0.0))
+    d = d.withColumnsRenamed({c: f"d_{c}" for c in [*corners, "minx", "maxx", "miny", "maxy", "walked"]})
+
+    cell = ["cx", "cy"]
+    crowded = lambda rows: skew.hot_keys(rows.groupBy(*cell).agg(F.count(F.lit(1)).alias("__n")), cell, "__n", cell_rows)
+    many_spans, many_ducts = crowded(s), crowded(d)
+    span_part, duct_part = "__span_part", "__duct_part"
+    # Each side's rows are dealt out over the parts of their cell and copied to those of the other side.
+    s = skew.salt_rows(s, cell, many_spans).withColumnRenamed(skew.SALT, span_part)
+    s = skew.copy_rows(s, cell, many_ducts).withColumnRenamed(skew.SALT, duct_part)
+    d = skew.salt_rows(d, cell, many_ducts).withColumnRenamed(skew.SALT, duct_part)
+    d = skew.copy_rows(d, cell, many_spans).withColumnRenamed(skew.SALT, span_part)
+    cell += [span_part, duct_part]
+    joined = s.join(d, cell)
+    # Two short segments meet in every cell that both boxes cover, and count in the one
+    # holding the lower-left corner of the boxes' overlap.
+    size = scale(deg, cell_m)
+    ref_x, ref_y = F.greatest("minx", "d_minx"), F.greatest("miny", "d_miny")
+    here = (F.floor(ref_x / size) == F.col("cx")) & (F.floor(ref_y / size) == F.col("cy"))
     keep = (
-        (F.floor(ref_x / F.col("cell")) == F.col("cx"))
-        & (F.floor(ref_y / F.col("cell")) == F.col("cy"))
-        & (ref_x <= F.least("s_maxx", "d_maxx"))
-        & (ref_y <= F.least("s_maxy", "d_maxy"))
+        (here | F.col("walked") | F.col("d_walked"))
+        & (ref_x <= F.least("maxx", "d_maxx"))
+        & (ref_y <= F.least("maxy", "d_maxy"))
         & F.col("srid").eqNullSafe(F.col("d_srid"))
     )
-    seg_local = F.struct(
-        ((F.col("seg.ax") - F.col("lon0")) * F.col("kx")).alias("ax"),
-        ((F.col("seg.ay") - F.col("lat0")) * F.col("ky")).alias("ay"),
-        ((F.col("seg.bx") - F.col("lon0")) * F.col("kx")).alias("bx"),
-        ((F.col("seg.by") - F.col("lat0")) * F.col("ky")).alias("by"),
-    )
+
+    def local(prefix: str) -> Column:
+        """A segment on the span's local plane."""
+        x, y = (lambda c: (F.col(prefix + c) - F.col("lon0")) * F.col("kx")), (lambda c: (F.col(prefix + c) - F.col("lat0")) * F.col("ky"))
+        return F.struct(x("ax").alias("ax"), y("ay").alias("ay"), x("bx").alias("bx"), y("by").alias("by"))
+
     # Plain columns rather than a lambda: generated code evaluates the
     # distance once per (span segment, duct segment) pair.
-    exploded = joined.filter(keep).select(
-        span_id, duct_id, "span_bearing", "duct_bearing", seg_local.alias("__seg"), F.explode("local").alias("__span_seg")
-    )
-    pairs = with_segment_distance(exploded, "__span_seg", "__seg").select(
-        span_id, duct_id, "span_bearing", "duct_bearing", "distance_m"
-    )
-    # The per-pair minimum is combined map-side before its shuffle: a span and
-    # a duct meet in many segment pairs, so shuffling the raw pairs by span
-    # (to share one partitioning with the windows) moved far more rows than
-    # this combine plus the windows' own shuffle of one row per pair.
+    pair = [span_id, duct_id, "span_bearing", "duct_bearing"]
+    tested = joined.filter(keep).select(*cell, *pair, local("").alias("__span_seg"), local("d_").alias("__seg"))
+    pairs = with_segment_distance(tested, "__span_seg", "__seg", keep=cell)
     # The distance limit is applied to the minimum: a filter on the computed
     # distance before the aggregate would be pushed below the projections and
     # inline the whole formula a second time.
     # Bearings depend only on the span and the duct, so they ride along as keys.
-    nearest = (
-        pairs.groupBy(span_id, duct_id, "span_bearing", "duct_bearing")
-        .agg(F.min("distance_m").alias("distance_m"))
-    )
-    return nearest.filter(F.col("distance_m") <= max_distance)
+    shortest = F.min("distance_m").alias("distance_m")
+    if k is not None:
+        # Grouping and ranking by cell first need no shuffle beyond that of the join.
+        pairs = pairs.groupBy(*cell, *pair).agg(shortest).filter(F.col("distance_m") <= max_distance)
+        w = Window.partitionBy(*cell, span_id).orderBy("distance_m", duct_id)
+        pairs = pairs.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= k).repartition(span_id)
+    return pairs.groupBy(*pair).agg(shortest).filter(F.col("distance_m") <= max_distance)
 
 
 def nearest(pairs: DataFrame, k: int = 8, span_id: str = "span_id", duct_id: str = "duct_id") -> DataFrame:
@@ -380,7 +376,7 @@ def associate(
     bearing_function=None,
 ) -> DataFrame:
     """Recommend a duct for every span with a candidate, and flag mismatches."""
-    cands = nearest(candidate_pairs(spans, ducts, max_distance=max_distance), k)
+    cands = nearest(candidate_pairs(spans, ducts, max_distance=max_distance, k=k), k)
     scored = score(cands, spans, ducts, angle_tolerance=angle_tolerance, penalty=penalty, bearing_function=bearing_function)
     return best_match(scored, spans)
 

@@ -21,12 +21,12 @@ def _inputs(spark: SparkSession, folder: str):
 def nearest_ducts(spark: SparkSession, folder: str) -> DataFrame:
     """Up to eight nearest ducts within 25 m of each span, with distance and rank."""
     spans, ducts = _inputs(spark, folder)
-    pairs = match.candidate_pairs(spans, ducts, max_distance=MAX_DISTANCE)
+    pairs = match.candidate_pairs(spans, ducts, max_distance=MAX_DISTANCE, k=K)
     return match.nearest(pairs, K).select("span_id", "duct_id", "distance_m", "candidate_rank")
 
 
 def score_candidates(spans: DataFrame, ducts: DataFrame) -> DataFrame:
-    pairs = match.candidate_pairs(spans, ducts, max_distance=MAX_DISTANCE)
+    pairs = match.candidate_pairs(spans, ducts, max_distance=MAX_DISTANCE, k=K)
     return match.score(match.nearest(pairs, K), spans, ducts, angle_tolerance=ANGLE_TOLERANCE, penalty=PENALTY)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spatula.operators import match
 from spatula.plans import network
+from spatula.schema import GEOM_DDL
 
 M = 6378137.0 * math.pi / 180.0
 
@@ -92,7 +93,7 @@ def test_grid_join_equals_brute_force(spark, sf01):
 def test_grid_join_with_split_cells_equals_brute_force(spark, sf01):
     spans = spark.read.parquet(f"{sf01}/spans.parquet")
     ducts = spark.read.parquet(f"{sf01}/ducts.parquet")
-    pairs = match.candidate_pairs(spans, ducts, target_rows=3)
+    pairs = match.candidate_pairs(spans, ducts, cell_rows=3)
     got = {(r.span_id, r.duct_id): r.distance_m for r in pairs.collect()}
     want = brute_force_pairs(_lines(spans.filter("geom.srid = 4326"), "span_id"), _lines(ducts.filter("geom.srid = 4326"), "duct_id"))
     assert pairs.count() == len(got)
@@ -101,6 +102,50 @@ def test_grid_join_with_split_cells_equals_brute_force(spark, sf01):
         assert got[k] == pytest.approx(v, abs=1e-6)
 
 
+def _table(spark, key, lines):
+    """Made-up lines in metres: rows of an id and a list of (x, y)."""
+    rows = [(k, ("LineString", 3857, [(1, [[(float(x), float(y), None) for x, y in line]])])) for k, line in lines]
+    return spark.createDataFrame(rows, f"{key} long, geom {GEOM_DDL}")
+
+
+@pytest.mark.parametrize("cell_rows", [8192, 40])
+def test_each_cell_passes_on_only_the_nearest_of_a_crowd(spark, cell_rows):
+    rnd = np.random.default_rng(5)
+    line = lambda: np.cumsum(np.vstack([rnd.uniform(0, 150, 2), rnd.normal(size=(2, 2)) * 30]), axis=0)
+    spans, ducts = [(k, line()) for k in range(30)], [(k, line()) for k in range(900)]
+    kept = match.candidate_pairs(_table(spark, "span_id", spans), _table(spark, "duct_id", ducts), cell_rows=cell_rows, k=8)
+    got = {(r.span_id, r.candidate_rank): (r.duct_id, r.distance_m) for r in match.nearest(kept, 8).collect()}
+    a, b, owner = np.vstack([x[:-1] for _, x in ducts]), np.vstack([x[1:] for _, x in ducts]), np.repeat(np.arange(900), 2)
+    candidates = 0
+    for k, span in spans:
+        apart = np.minimum.reduce([_seg_dist(p[None].repeat(len(a), 0), q[None].repeat(len(a), 0), a, b) for p, q in zip(span, span[1:])])
+        best = np.full(900, np.inf)
+        np.minimum.at(best, owner, apart)
+        candidates += (best <= 25).sum()
+        for rank, duct in enumerate(np.lexsort((np.arange(900), best))[:8], 1):
+            assert got[k, rank] == (duct, pytest.approx(best[duct], abs=1e-6))
+    if cell_rows > 1800:
+        assert kept.count() < candidates / 4
+
+
+def test_a_line_to_a_far_off_vertex_takes_the_cells_along_it(spark):
+    far = [(530_000.0, 180_030.0), (0.0, 0.0)]
+    steep = [(1000.0, -400_000.0), (1000.2, 400_000.0)]
+    df = _table(spark, "duct_id", [(1, far), (2, steep), (3, [(7.0, 7.0), (1e300, 7.0)])])
+    segments = match.prepare_lines(df, "duct_id").selectExpr("duct_id", "inline(segs)")
+    rows = match.in_cells(segments.where("duct_id < 3"), F.lit(100.0), F.lit(0.0), F.lit(0.0)).select("duct_id", "cx", "cy").collect()
+    for k, (start, end) in enumerate([np.array(far), np.array(steep)], 1):
+        cells = {(r.cx, r.cy) for r in rows if r.duct_id == k}
+        places = start + (end - start) * np.linspace(0, 1, 100_001)[:, None]
+        passed = {tuple(x) for x in np.floor(places / 100).astype(int).tolist()}
+        assert passed <= cells and len(cells) < 1.6 * len(passed)
+    near = [(10, [(265_000.0, 90_020.0), (265_010.0, 90_020.0)]), (11, [(1010.0, 3.0), (1010.0, 9.0)]), (12, [(500_000.0, 20.0), (500_001.0, 20.0)])]
+    got = match.candidate_pairs(_table(spark, "span_id", near), df).collect()
+    assert {(r.span_id, r.duct_id) for r in got} == {(10, 1), (11, 2), (12, 3)}
+    back = match.candidate_pairs(df.withColumnRenamed("duct_id", "span_id"), _table(spark, "duct_id", near)).collect()
+    assert {(r.duct_id, r.span_id) for r in back} == {(10, 1), (11, 2), (12, 3)}
+
+
 def test_nearest_join_plan_has_no_cartesian_or_nested_loop(spark, sf01):
     df = network.nearest_ducts(spark, sf01)
     plan = df._jdf.queryExecution().executedPlan().toString()
