@@ -65,12 +65,14 @@ def with_outcomes(
     allowed: Iterable[str] = ALLOWED_STATUSES,
     redundant: Iterable[str] = REDUNDANT_STATUSES,
     validity: str | None = None,
+    trim_columns: Iterable[str] = ("asset_type",),
 ) -> DataFrame:
-    """Add the cleaned status and one boolean per outcome table (``in_<outcome>``)."""
+    """Add one boolean per outcome table (``in_<outcome>``); the status and ``trim_columns`` are cleaned on the way."""
     if validity is None:
         df = with_validity(df, geom, "__validity")
         validity = "__validity"
-    cleaned = df.withColumn(status, clean_status(F.col(status), mapping))
+    cleaned = df.withColumns({c: text.trim_ws(c) for c in trim_columns if c in df.columns})
+    cleaned = cleaned.withColumn(status, clean_status(F.col(status), mapping))
     flags = outcome_flags(F.col(validity), F.col(geom), status_key(F.col(status)), F.col(status), allowed, redundant)
     out = cleaned.withColumns({f"in_{k}": v for k, v in flags.items()})
     return out.drop("__validity")

@@ -130,24 +130,37 @@ def outcome_rows(source: DataFrame, validity: str | None = None) -> DataFrame:
     return route.with_outcomes(source, validity=validity)
 
 
-def cleanse(spark: SparkSession, source: DataFrame, out_dir: str, run_name: str = "cleanse_assets", audit_path: str | None = None) -> DataFrame:
-    """Run every rule, write cleaned data, outcome tables and audit rows; return the rule counts."""
-    started = audit.now()
-    raw_cols = source.columns
-    changed = {"geom", *TRIM_COLUMNS, *CATEGORY_MAPS} & set(raw_cols)
-    flagged, steps = flag_rules(source.withColumns({f"__raw_{c}": F.col(c) for c in changed}))
+def cleanse_table(spark: SparkSession, source: DataFrame, out_dir: str, **settings) -> tuple[DataFrame, DataFrame]:
+    """Apply every rule to any table; write the flagged and the cleaned rows; return the flagged rows and the rule counts.
+
+    ``settings`` are those of :func:`flag_rules`: the id and geometry columns, required and
+    trimmed columns, category maps, bounds and the target SRID.
+    """
+    flagged, steps = flag_rules(source, **settings)
     flagged.write.mode("overwrite").parquet(f"{out_dir}/flagged")
     flagged = spark.read.parquet(f"{out_dir}/flagged")
-    counts = rule_counts(flagged, steps)
-    cleansed_rows(flagged).select(*raw_cols).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-    # Outcome tables come from the source rows as they were before any rule.
-    src = flagged.select(*[F.col(f"__raw_{c}").alias(c) if c in changed else F.col(c) for c in raw_cols], "__raw_validity")
-    outcomes = write_outcomes(spark, outcome_rows(src, validity="__raw_validity").drop("__raw_validity"), raw_cols, out_dir)
+    cleansed_rows(flagged).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    return flagged, rule_counts(flagged, steps)
+
+
+def cleanse(
+    spark: SparkSession, source: DataFrame, out_dir: str, run_name: str = "cleanse_assets", audit_path: str | None = None, **settings
+) -> DataFrame:
+    """Run every rule, write cleaned data, outcome tables and audit rows; return the rule counts.
+
+    ``settings`` as for :func:`cleanse_table`.
+    """
+    started = audit.now()
+    columns = source.columns
+    flagged, counts = cleanse_table(spark, source.withColumn("__raw_geom", F.col("geom")), out_dir, **settings)
+    # Outcome tables hold cleaned texts and the geometry as it came.
+    src = flagged.select(*[F.col("__raw_geom").alias(c) if c == "geom" else F.col(c) for c in columns], "__raw_validity")
+    outcomes = write_outcomes(spark, outcome_rows(src, validity="__raw_validity").drop("__raw_validity"), columns, out_dir)
     audit_path = audit_path or f"{out_dir}/audit"
     audit.append(spark, audit_path, run_name, counts, created_at=started)
     # Without any row in an outcome there is no file whose statistics could be taken.
     has_outcomes = outcomes.where("rows_written > 0").count() > 0
-    load.refresh_statistics(spark, [f"{out_dir}/cleaned", *[f"{out_dir}/outcomes"] * has_outcomes])
+    load.refresh_statistics(spark, {"cleaned_assets": f"{out_dir}/cleaned"} | ({"asset_outcomes": f"{out_dir}/outcomes"} if has_outcomes else {}))
     return counts
 
 
@@ -221,12 +234,16 @@ def write_asset_outcomes(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def clean_stage_rows(spark: SparkSession, source: DataFrame) -> DataFrame:
-    """Clean rows of the split, trimmed, mapped, reprojected to 4326 and repaired."""
-    flagged = route.with_outcomes(source)
-    clean_rows = flagged.filter("in_clean").drop(*[f"in_{o}" for o in route.OUTCOMES])
-    clean_rows = clean_rows.withColumn("asset_type", text.trim_ws("asset_type"))
+    """Clean rows of the split, reprojected to 4326 and repaired."""
+    flagged = route.with_outcomes(with_validity(source, "geom", "__source_validity"), validity="__source_validity")
+    moved = F.col("geom.srid") != crs.WGS84
+    clean_rows = flagged.filter("in_clean").drop(*[f"in_{o}" for o in route.OUTCOMES]).withColumn("__moved", moved)
     clean_rows = clean_rows.withColumn("geom", crs.reproject("geom"))
-    return repair.repair(clean_rows).drop("repaired", "unrepairable")
+    # Clean rows are valid as they came, so only reprojected ones need another look.
+    checked = with_validity(clean_rows, "geom", "__stage_validity", previous="__source_validity", changed=F.col("__moved"))
+    return repair.repair(checked, validity="__stage_validity").drop(
+        "repaired", "unrepairable", "__moved", "__source_validity", "__stage_validity"
+    )
 
 
 def stage_clean_assets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

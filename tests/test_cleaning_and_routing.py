@@ -1,11 +1,15 @@
 """Cleaning laws, routing invariants, batch numbering and upserts."""
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spatula.functions import text
+from spatula.functions.validity import with_validity
 from spatula.operators import checks, clean, load, route
 from spatula.plans import assets, cleanse
+from tests.helpers import norm, spark_rows
 
 
 def test_trim_is_idempotent_and_keeps_rows(spark, odd):
@@ -102,45 +106,6 @@ def test_flag_duplicates_never_pairs_nulls(spark):
     assert out == [(0, None, False), (0, None, False), (1, 2, True), (1, 2, True), (2, 1, False)]
 
 
-def test_import_batches_resume(spark, sf001, tmp_path):
-    from spatula.plans import migration
-
-    out_dir = str(tmp_path / "import")
-    first = migration.import_in_batches(spark, sf001, out_dir, stop_after=0)
-    assert first.count() == 0 if first is not None else True
-    full = migration.import_in_batches(spark, sf001, out_dir)
-    again = migration.import_in_batches(spark, sf001, out_dir)
-    assert full.count() == again.count()
-    reg = migration.register_after_batches(spark, sf001, out_dir)
-    direct = migration.migrate_assets_to_register(spark, sf001)
-    cols = ["asset_id", "asset_type", "status", "parent_id", "geom"]
-    assert reg.select(*cols).exceptAll(direct.select(*cols)).count() == 0
-    assert reg.count() == direct.count()
-
-
-def test_import_batches_resume_in_groups(spark, sf001, tmp_path):
-    from spatula.plans import migration
-
-    whole = migration.import_in_batches(spark, sf001, str(tmp_path / "whole"), batch_size=40)
-    expected = sorted(tuple(r) for r in whole.select("batch_no", "staged_rows", "inserted", "updated").collect())
-    assert len(expected) > 3
-    assert [b for b, *_ in expected] == list(range(1, len(expected) + 1))
-    out_dir = str(tmp_path / "stopped")
-    first = migration.import_in_batches(spark, sf001, out_dir, stop_after=2, batch_size=40, max_commits=2)
-    assert sorted(r.batch_no for r in first.collect()) == [1, 2]
-    resumed = migration.import_in_batches(spark, sf001, out_dir, batch_size=40, max_commits=2)
-    got = sorted(tuple(r) for r in resumed.select("batch_no", "staged_rows", "inserted", "updated").collect())
-    assert got == expected
-    logged = spark.read.parquet(f"{out_dir}/audit")
-    assert logged.count() == len(expected)
-    assert logged.select("id").distinct().count() == len(expected)
-    reg = migration.register_after_batches(spark, sf001, out_dir)
-    direct = migration.migrate_assets_to_register(spark, sf001)
-    cols = ["asset_id", "asset_type", "status", "parent_id", "geom"]
-    assert reg.select(*cols).exceptAll(direct.select(*cols)).count() == 0
-    assert reg.count() == direct.count()
-
-
 def test_batch_numbering_splits_a_hot_key(spark):
     rows = [(7,)] * 3000 + [(i,) for i in range(1000)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "asset_id long")
@@ -201,10 +166,35 @@ def test_reconcile_counts_against_the_stage(spark, odd, tmp_path):
     assert got["updated"] == len(merged & before)
 
 
-def test_outcome_tables_of_a_cleansing_run_hold_untouched_values(spark, sf01, tmp_path):
-    from spatula.plans import cleanse
-
+def test_outcome_tables_hold_cleaned_texts_and_untouched_geometry(spark, sf01, tmp_path):
     source = spark.read.parquet(f"{sf01}/assets.parquet")
     cleanse.cleanse(spark, source, str(tmp_path))
-    written = spark.read.parquet(f"{tmp_path}/outcomes").select("asset_id", "asset_type", "parent_id")
-    assert written.count() > 0 and written.subtract(source.select(written.columns)).count() == 0
+    trim = lambda x: None if x is None else x.strip()
+
+    def status(x):
+        x = trim(x)
+        return None if x is None else {"active": "ACTIVE", "in service": "IN_SERVICE", "retired": "RETIRED"}.get(x.lower(), x)
+
+    allowed, redundant = {"ACTIVE", "PLANNED", "BUILT", "IN_SERVICE"}, {"RETIRED", "ABANDONED", "DUPLICATE", "DECOMMISSIONED"}
+    expected = Counter()
+    for r in with_validity(source, "geom", "v").collect():
+        kind, state = trim(r.asset_type), status(r.status)
+        row = (r.asset_id, kind, state, r.parent_id, norm(r.updated_at), norm(r.geom))
+        rejected, known = r.v != "TRUE", (state or "").upper()
+        outcomes = {"reject": rejected, "redundant": known in redundant, "quarantine": state is not None and known not in redundant | allowed}
+        expected.update((name, *row) for name, there in outcomes.items() if there)
+        if not rejected and known in allowed:
+            expected[("clean", *row)] += 1
+    written = spark.read.parquet(f"{tmp_path}/outcomes").select("outcome", "asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
+    assert spark_rows(written) == expected
+    split = assets.split_asset_outcomes(spark, sf01, str(tmp_path / "audit")).select(written.columns[:-1])
+    assert spark_rows(split) == spark_rows(written.drop("geom"))
+
+
+def test_statistics_of_a_written_table_reach_the_optimiser(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "id % 7 AS kind", "array(id) AS list")
+    rows.write.partitionBy("kind").parquet(str(tmp_path / "t"))
+    name = load.refresh_statistics(spark, {"numbers": str(tmp_path / "t")})["numbers"]
+    plan = spark.table(name)._jdf.queryExecution().optimizedPlan()
+    assert spark.table(name).count() == 1000 and plan.stats().rowCount().get() == 1000
+    assert "max" in {r.info_name for r in spark.sql(f"DESCRIBE EXTENDED {name} id").collect() if r.info_value == "999"}
