@@ -214,6 +214,57 @@ def append_run_audit(spark: SparkSession, folder: str, run_name: str = "cleanse_
     return audit.append(spark, audit_path, run_name, counts, existing=existing, created_at=started)
 
 
+LOGGED = "asset_id, updated_at, step_no, rule_type, target, old_value, new_value, valid_after"
+
+
+def change_log(source: DataFrame, **settings) -> DataFrame:
+    """One row for each row that a rule changed or dropped, with the value before and after that rule.
+
+    Repairs are told by the fault found and whether it is gone, reprojections by their
+    SRIDs.  ``settings`` are those of :func:`flag_rules`.
+    """
+    trimmed = settings.get("trim_columns", TRIM_COLUMNS)
+    texts = {*trimmed, *settings.get("category_maps", CATEGORY_MAPS)}
+    raw = {f"__raw_{c}": F.col(c) for c in texts} | {"__raw_srid": F.col("geom.srid"), "__raw_missing": F.col("geom").isNull()}
+    flagged, steps = flag_rules(source.withColumns(raw), keep_raw_validity=False, **settings)
+    flagged = with_validity(flagged, "geom", "__after", previous="__validity", changed=F.col("repaired"))
+    kept, none = ~F.col("__dropped"), F.lit(None).cast("string")
+
+    def entry(rule: str, c: str) -> tuple[Column, Column, Column] | None:
+        """When the rule changed a row, and the values before and after."""
+        if rule == "normalize_crs":
+            return F.col("__reprojected"), F.col("__raw_srid").cast("string"), F.col("geom.srid").cast("string")
+        if rule == "drop_empty_geometry":
+            return F.col("__dropped"), F.when(F.col("__raw_missing"), "missing").otherwise("empty"), none
+        if rule == "make_valid":
+            return kept & (F.col("__validity") != "TRUE"), F.col("__validity"), none
+        before = F.col(f"__raw_{c}")
+        if rule == "trim_string":
+            return kept & F.col(f"__trim_{c}"), before, text.trim_ws(before)
+        if rule == "normalize_category":
+            return kept & F.col(f"__cat_{c}"), text.trim_ws(before) if c in trimmed else before, F.col(c)
+        return None
+
+    entries = []
+    for number, (rule, target, _) in enumerate(steps, 1):
+        if found := entry(rule, target):
+            there, old, new = found
+            after = F.col("__after") == "TRUE" if rule == "make_valid" else F.lit(None).cast("boolean")
+            values = [F.lit(number).alias("step_no"), F.lit(rule).alias("rule_type"), F.lit(target).alias("target"), old.alias("old_value"), new.alias("new_value"), after.alias("valid_after")]
+            entries.append(F.when(there, F.struct(*values)))
+    return flagged.select("asset_id", "updated_at", F.inline(F.array_compact(F.array(*entries))))
+
+
+def log_asset_changes(spark: SparkSession, folder: str, log_path: str | None = None, run_name: str = "cleanse_assets") -> DataFrame:
+    """Append to the change log what a cleansing run does to each asset; return the rows of this run."""
+    log_path = log_path or new_run_dir(spark, "log_asset_changes") + "/changes"
+    started = F.lit(audit.now()).cast("timestamp")
+    run = new_run_dir(spark, run_name).rsplit("/", 1)[1]
+    changes = change_log(assets(spark, folder)).withColumns({"run_name": F.lit(run_name), "run_id": F.lit(run), "logged_at": started})
+    changes.write.mode("append").parquet(log_path)
+    return spark.read.schema(changes.schema).parquet(log_path).where(F.col("run_id") == run).select(*LOGGED.split(", "))
+
+
 def write_asset_outcomes(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the four outcome tables and audit each one's row count."""
     out_dir = out_dir or new_run_dir(spark, "write_asset_outcomes")
@@ -233,17 +284,17 @@ def write_asset_outcomes(spark: SparkSession, folder: str, out_dir: str | None =
     return counts
 
 
+def ready_for_register(valid: DataFrame) -> DataFrame:
+    """Rows whose geometry is valid as it came, reprojected to 4326 and repaired where that broke it."""
+    moved = valid.withColumns({"__moved": F.col("geom.srid") != crs.WGS84, "__source_validity": F.lit("TRUE")})
+    moved = moved.withColumn("geom", crs.reproject("geom"))
+    checked = with_validity(moved, "geom", "__stage_validity", previous="__source_validity", changed=F.col("__moved"))
+    return repair.repair(checked, validity="__stage_validity").drop("repaired", "unrepairable", "__moved", "__source_validity", "__stage_validity")
+
+
 def clean_stage_rows(spark: SparkSession, source: DataFrame) -> DataFrame:
     """Clean rows of the split, reprojected to 4326 and repaired."""
-    flagged = route.with_outcomes(with_validity(source, "geom", "__source_validity"), validity="__source_validity")
-    moved = F.col("geom.srid") != crs.WGS84
-    clean_rows = flagged.filter("in_clean").drop(*[f"in_{o}" for o in route.OUTCOMES]).withColumn("__moved", moved)
-    clean_rows = clean_rows.withColumn("geom", crs.reproject("geom"))
-    # Clean rows are valid as they came, so only reprojected ones need another look.
-    checked = with_validity(clean_rows, "geom", "__stage_validity", previous="__source_validity", changed=F.col("__moved"))
-    return repair.repair(checked, validity="__stage_validity").drop(
-        "repaired", "unrepairable", "__moved", "__source_validity", "__stage_validity"
-    )
+    return ready_for_register(route.with_outcomes(source).filter("in_clean").drop(*[f"in_{o}" for o in route.OUTCOMES]))
 
 
 def stage_clean_assets(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

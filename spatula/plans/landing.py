@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ LAND_USE_MAP = {
     "comm": "commercial",
     "commercial use": "commercial",
 }
+CATEGORY_MAPS = {"land_use": LAND_USE_MAP}
 REQUIRED = ["parcel_id", "owner_name", "land_use"]
 TARGET_CRS = "EPSG:4326"
 EXPECTED_TYPES = ["Polygon", "MultiPolygon"]
@@ -285,8 +288,13 @@ def write_cleaned_geojson(spark: SparkSession, folder: str, out_dir: str | None
     )
 
 
-def cleanse_features(feats: DataFrame) -> tuple[DataFrame, list[tuple[str, str, object]]]:
-    """Reproject, drop empty, repair, trim, map land use and flag repeated ids, in that order.
+def cleanse_features(
+    feats: DataFrame,
+    trim_columns: Iterable[str] = ("owner_name", "land_use"),
+    category_maps: Mapping[str, Mapping[str, str]] = CATEGORY_MAPS,
+    target_srid: int = 4326,
+) -> tuple[DataFrame, list[tuple[str, str, object]]]:
+    """Reproject, drop empty, repair, trim, map categories and flag repeated ids, in that order.
 
     Returns the kept rows and ``(rule, target, count expression)`` for the
     rules applied after the drop, aggregated over the kept rows.
@@ -302,23 +310,27 @@ def cleanse_features(feats: DataFrame) -> tuple[DataFrame, list[tuple[str, str,
     # so the geometry work below runs once per row, after the key shuffle.
     kept = feats.filter(~dropped)
     df = checks.flag_duplicates(kept, "parcel_id", "__id_rows", "is_duplicate")
-    df = df.withColumn("__reprojected", F.coalesce(crs.supported(g["srid"]) & (g["srid"] != crs.WGS84), F.lit(False)))
-    df = df.withColumn("geom", crs.reproject("geom"))
+    df = df.withColumn("__reprojected", F.coalesce(crs.supported(g["srid"]) & (g["srid"] != target_srid), F.lit(False)))
+    df = df.withColumn("geom", crs.reproject("geom", target_srid))
     df = with_validity(df, "geom", "__validity")
     df = repair.repair(df, "geom", validity="__validity")
     steps.append(("make_valid", "geometry", F.count_if("repaired")))
-    for c in ["owner_name", "land_use"]:
+    for c in trim_columns:
         df = df.withColumn(f"__trim_{c}", ~F.col(c).eqNullSafe(text.trim_ws(c))).withColumn(c, text.trim_ws(c))
         steps.append(("trim_string", c, F.count_if(f"__trim_{c}")))
-    mapped = text.normalize_category("land_use", LAND_USE_MAP)
-    df = df.withColumn("__cat", ~F.col("land_use").eqNullSafe(mapped)).withColumn("land_use", mapped)
-    steps.append(("normalize_category", "land_use", F.count_if("__cat")))
+    for c, mapping in category_maps.items():
+        mapped = text.normalize_category(c, mapping)
+        df = df.withColumn(f"__cat_{c}", ~F.col(c).eqNullSafe(mapped)).withColumn(c, mapped)
+        steps.append(("normalize_category", c, F.count_if(f"__cat_{c}")))
     steps.append(("flag_duplicates", "parcel_id", F.count_if("is_duplicate")))
     return df, steps
 
 
-def cleanse_landing_parcels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Full cleansing of uploaded parcels; writes GeoJSON, the extent check and a JSON audit."""
+def cleanse_landing_parcels(spark: SparkSession, folder: str, out_dir: str | None = None, bounds: tuple = BOUNDS, **settings) -> DataFrame:
+    """Full cleansing of uploaded parcels; writes GeoJSON, the extent check and a JSON audit.
+
+    ``settings`` are those of :func:`cleanse_features`.
+    """
     from spatula.functions import crs
 
     out_dir = out_dir or new_run_dir(spark, "cleanse_landing_parcels")
@@ -326,7 +338,7 @@ def cleanse_landing_parcels(spark: SparkSession, folder: str, out_dir: str | Non
     # Parsed once and checkpointed: several counts and writes read the features.
     feats = landing_features(spark, folder).checkpoint()
     before = feats.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    cleaned, steps = cleanse_features(feats)
+    cleaned, steps = cleanse_features(feats, **settings)
     cols = ["path", "feature_no", "parcel_id", "owner_name", "land_use", "is_duplicate", "geom"]
     flagged_path = f"{out_dir}/flagged"
     cleaned.write.mode("overwrite").parquet(flagged_path)
@@ -340,7 +352,7 @@ def cleanse_landing_parcels(spark: SparkSession, folder: str, out_dir: str | Non
     counts = [("normalize_crs", "geometry", pre_counts["reprojected"]), ("drop_empty_geometry", "geometry", pre_counts["dropped"])]
     counts += [(r, t, agg[f"c{i}"]) for i, (r, t, _) in enumerate(kept_steps)]
     write_features(flagged.select(*cols), f"{out_dir}/cleaned.geojson", ["parcel_id", "owner_name", "land_use", "is_duplicate"])
-    ext = checks.check_extent(flagged, BOUNDS)
+    ext = checks.check_extent(flagged, bounds)
     ext.write.mode("overwrite").json(f"{out_dir}/extent")
     spark.createDataFrame(
         [(i + 1, r, t, int(c or 0)) for i, (r, t, c) in enumerate(counts)] + [(len(counts) + 1, "features_read", "all", int(before))],

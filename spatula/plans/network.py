@@ -66,3 +66,33 @@ def known_correction_check(spark: SparkSession, folder: str) -> DataFrame:
     return match.known_corrections(corrections, spans, association(spark, folder)).select(
         "span_id", "expected_duct_id", "current_duct_id", "recommended_duct_id", "current_agrees", "recommended_agrees"
     )
+
+
+def corrected(spans: DataFrame, ducts: DataFrame, corrections: DataFrame, association: DataFrame) -> DataFrame:
+    """The spans with ``old_duct_id``, ``new_duct_id``, ``decision`` and ``changed``.
+
+    A duct verified in the field comes first if it exists, then the recommended one if it runs
+    along the span; other spans keep their duct.
+    """
+    verified = corrections.select("span_id", F.col("expected_duct_id").alias("duct_id")).join(ducts.select("duct_id"), "duct_id", "left_semi")
+    along = association.where(F.col("alignment_delta") <= ANGLE_TOLERANCE).select("span_id", "recommended_duct_id")
+    found = spans.join(verified.withColumnRenamed("duct_id", "__verified"), "span_id", "left").join(along, "span_id", "left")
+    decision = F.when(F.col("__verified").isNotNull(), "verified").when(F.col("recommended_duct_id").isNotNull(), "recommended").otherwise("kept")
+    new = F.coalesce("__verified", "recommended_duct_id", "matched_duct_id")
+    found = found.withColumns({"old_duct_id": F.col("matched_duct_id"), "new_duct_id": new, "decision": decision, "changed": ~new.eqNullSafe(F.col("matched_duct_id"))})
+    return found.drop("__verified", "recommended_duct_id")
+
+
+def correct_span_associations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the spans with corrected duct references as a new version, and list those left without a duct for survey."""
+    out_dir = out_dir or new_run_dir(spark, "correct_span_associations")
+    spans, ducts = _inputs(spark, folder)
+    corrected(spans, ducts, table(spark, folder, "span_corrections"), association(spark, folder)).write.mode("overwrite").parquet(f"{out_dir}/decisions")
+    decided = spark.read.parquet(f"{out_dir}/decisions")
+    decided.withColumn("matched_duct_id", F.col("new_duct_id")).select(spans.columns).write.mode("overwrite").parquet(f"{out_dir}/spans")
+    kept = decided.where("decision = 'kept'").select("span_id", F.col("new_duct_id").alias("duct_id"))
+    kept.join(ducts.select("duct_id"), "duct_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/to_survey")
+    changed = {r["decision"]: r["changed"] for r in decided.groupBy("decision").agg(F.count_if("changed").alias("changed")).collect()}
+    counts = [("correct_association", decision, changed.get(decision, 0)) for decision in ("verified", "recommended", "kept")]
+    audit.append(spark, f"{out_dir}/audit", "correct_span_associations", audit.simple_counts(spark, counts))
+    return decided.select("span_id", "old_duct_id", "new_duct_id", "decision", "changed")

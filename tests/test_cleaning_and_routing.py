@@ -195,6 +195,10 @@ def test_statistics_of_a_written_table_reach_the_optimiser(spark, tmp_path):
     rows = spark.range(1000).selectExpr("id", "id % 7 AS kind", "array(id) AS list")
     rows.write.partitionBy("kind").parquet(str(tmp_path / "t"))
     name = load.refresh_statistics(spark, {"numbers": str(tmp_path / "t")})["numbers"]
-    plan = spark.table(name)._jdf.queryExecution().optimizedPlan()
-    assert spark.table(name).count() == 1000 and plan.stats().rowCount().get() == 1000
+    spark.conf.set("spark.sql.cbo.enabled", "true")
+    try:
+        plan = spark.table(name)._jdf.queryExecution().optimizedPlan()
+        assert spark.table(name).count() == 1000 and plan.stats().rowCount().get() == 1000
+    finally:
+        spark.conf.unset("spark.sql.cbo.enabled")
     assert "max" in {r.info_name for r in spark.sql(f"DESCRIBE EXTENDED {name} id").collect() if r.info_value == "999"}
