@@ -21,7 +21,9 @@ WORDS_PER_LANGUAGE = 20_000
 """How many of the commonest words of a language the model keeps."""
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+NUMERIC_SIGNS = "".join(x for x in map(chr, range(0x110000)) if x.isnumeric() and not x.isalpha() and not x.isdecimal())
+"""Fractions, raised and Roman numbers and the like, which regular expressions take for letters."""
+WORD = re.compile(rf"[^\W\d_{NUMERIC_SIGNS}]+")
 REMEMBERED_WORDS = 50_000
 
 
@@ -123,7 +125,7 @@ def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = WOR
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     total = labelled.select("lang").count()
     if total > documents:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * documents / total))
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)) < (documents << 62) // total)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -170,7 +172,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     found = predictor(docs.sparkSession, model)("text")
     names = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    return docs.select(*names, found.alias("found")).select(*names, "found.lang_pred", "found.score")
+    both = docs.select(F.struct(*names).alias("row"), found.alias("found"))
+    return both.select("row.*", "found.lang_pred", "found.score")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -9,7 +9,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatula.llm.text import BASE, LETTER_VALUES, byte_chunks
@@ -212,6 +212,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return by_text(rerank(candidates.mapInArrow(windows, DEALT), "places"), "spans", lambda starts: spans(starts, length), np.int32)
 
 
+def text_hash(text: str) -> Column:
+    return F.xxhash64(text)
+
+
+def second_hash(text: str) -> Column:
+    return F.xxhash64(F.lit(1), F.col(text))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every byte that lies in a string of `length` bytes that also starts anywhere else in the corpus.
 
@@ -219,16 +227,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     removed runs), kept_sha256 and kept (the remaining bytes, which may begin or end
     inside a character).  Strings never cross documents, and all are judged on the
     texts as given.  Null text is empty; text shorter than `length` is kept; of equal
-    texts at least that long nothing is kept.
+    texts at least that long nothing is kept.  Different texts that share a 64-bit hash,
+    about ten pairs among twenty billion, are kept whole.
 
     The texts are joined to their findings twice, by the same key and with the same
     columns, so that Spark shuffles them once and reads that shuffle again.
     """
     share_with_workers()
     docs = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("text_hash", F.xxhash64("text"))
-    copies = docs.groupBy("text_hash").agg(F.count("*").alias("copies"))
-    found = copies.join(repeated_spans(docs, length), "text_hash", "left")
+    docs = docs.withColumn("text_hash", text_hash("text"))
+    # A second hash tells copies from different texts that happen to share the first.
+    copies = docs.groupBy("text_hash").agg(F.count("*").alias("copies"), F.min(second_hash("text")).alias("least"), F.max(second_hash("text")).alias("most"))
+    same = F.col("least") == F.col("most")
+    found = copies.join(repeated_spans(docs, length), "text_hash", "left").select("text_hash", F.when(same, F.col("copies")).otherwise(1).alias("copies"), F.when(same, F.col("spans")).alias("spans"))
     found = docs.select("doc_id", "text_hash").distinct().join(found, "text_hash").select("doc_id", "text_hash", "copies", F.when(F.col("copies") == 1, F.col("spans")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,5 +97,5 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
     if (total := good.count()) > TARGET_DOCUMENTS:
-        good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * TARGET_DOCUMENTS / total))
+        good = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 62)) < (TARGET_DOCUMENTS << 62) // total)
     return resample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))

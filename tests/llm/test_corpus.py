@@ -194,3 +194,23 @@ def test_empty_tables(spark, docs, tmp_path):
     ]
     assert [x.count() for x in results] == [0] * len(results)
     assert decontaminate.contamination(docs, items).where("contaminated").count() == 0
+
+
+def test_different_texts_with_one_hash_survive(spark, monkeypatch):
+    """Hashes made equal for the test; a planted passage is still found where texts can be told apart."""
+    rnd = random.Random(3)
+    passage, *texts = (" ".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=300)) for _ in range(5))
+    rows = [(1, texts[0]), (2, texts[1]), (3, texts[2] + passage), (4, passage + texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {x.doc_id: x.n_removed for x in repeats.remove_repeats(docs).collect()}
+    assert found == {1: 0, 2: 0, 3: len(passage), 4: len(passage)}
+    monkeypatch.setattr(repeats, "text_hash", lambda text: repeats.F.length(text).cast("long"))
+    found = {x.doc_id: bytes(x.kept).decode() for x in repeats.remove_repeats(docs).collect()}
+    assert found == dict(rows)
+
+
+def test_numeric_signs_are_no_letters(spark):
+    rows = [(1, "ein Haus", "de", 0), (2, "a house", "en", 0), (3, "½ ² Ⅷ ٣ 12", None, 5), (4, None, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found int")
+    got = {x.doc_id: (x.lang_pred, x.found) for x in language.identify_languages(docs, language.train(docs)).collect()}
+    assert got == {1: ("de", 0), 2: ("en", 0), 3: ("und", 5), 4: ("und", 6)}
