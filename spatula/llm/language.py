@@ -21,9 +21,8 @@ WORDS_PER_LANGUAGE = 20_000
 """How many of the commonest words of a language the model keeps."""
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-NUMERIC_SIGNS = "".join(x for x in map(chr, range(0x110000)) if x.isnumeric() and not x.isalpha() and not x.isdecimal())
-"""Fractions, raised and Roman numbers and the like, which regular expressions take for letters."""
-WORD = re.compile(rf"[^\W\d_{NUMERIC_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
+"""Runs of letters, and of numeric signs such as fractions and Roman numbers, which `count_words` takes out."""
 REMEMBERED_WORDS = 50_000
 
 
@@ -32,6 +31,10 @@ def count_words(texts: Iterator[str | None]) -> Counter:
     counts: Counter = Counter()
     for text in texts:
         counts.update(map(itemgetter(0), WORD.finditer((text or "").lower())))
+    for word in [word for word in counts if not word.isalpha()]:
+        n = counts.pop(word)
+        for part in "".join(x if x.isalpha() else " " for x in word).split():
+            counts[part] += n
     return counts
 
 
@@ -159,7 +162,7 @@ def has_letter(text: Column | str) -> Column:
 
     @F.pandas_udf("boolean")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([WORD.search(x or "") is not None for x in texts], dtype=bool)
+        return pd.Series([any(map(str.isalpha, x or "")) for x in texts], dtype=bool)
 
     return found(text)
 
