@@ -138,9 +138,9 @@ def split_asset_outcomes(spark: SparkSession, folder: str, audit_path: str | Non
 
 
 def unrouted_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the outcome split places in no table."""
+    """Rows the outcome split places in no table, with their type as it came."""
     df = geometry_assets(spark, folder).select("asset_id", "asset_type", "status", "parent_id", "updated_at", "geom")
-    flagged = route.with_outcomes(df)
+    flagged = route.with_outcomes(df, trim_columns=())
     return route.unrouted(flagged).select("asset_id", "asset_type", "parent_id", "updated_at")
 
 

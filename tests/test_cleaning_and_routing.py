@@ -61,6 +61,8 @@ def test_split_counts_and_unrouted(spark, odd):
     for o in route.OUTCOMES:
         assert per.get(o, 0) == counts[o]
     assert assets.unrouted_assets(spark, odd).count() == counts["unrouted"]
+    listed = assets.unrouted_assets(spark, odd)
+    assert listed.exceptAll(spark.read.parquet(f"{odd}/assets.parquet").where("status IS NULL").select(listed.columns)).count() == 0
     # A valid row with a null status is in no table; a blank status is quarantined.
     un = route.unrouted(flagged)
     assert un.filter(F.col("status").isNotNull()).count() == 0
