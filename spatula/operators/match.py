@@ -31,8 +31,8 @@ CELL_ROWS = 8192
 """Segments of one side that one group of tests holds; a group tests at most the square of it."""
 BOX_CELLS = 16
 """Cells up to which a segment goes to its whole box."""
-GRID_STRIPS = 2_000_000
-"""Strips of cells to each side of the origin: for cells of 100 m, far more than any map holds."""
+GRID_STRIPS = 500_000
+"""Strips of cells to each side of the origin: for cells of 100 m, more than the way around the earth."""
 
 
 def _segments(path: Column) -> Column:
@@ -103,8 +103,9 @@ def in_cells(segments: DataFrame, size: Column, pad_x: Column, pad_y: Column) ->
         "minx": F.least("ax", "bx") - pad_x, "maxx": F.greatest("ax", "bx") + pad_x,
         "miny": F.least("ay", "by") - pad_y, "maxy": F.greatest("ay", "by") + pad_y,
     })
-    across, along = (F.floor(F.col(f"max{c}") / size) - F.floor(F.col(f"min{c}") / size) + 1 for c in "xy")
-    df = df.withColumn("walked", across.cast("double") * along > BOX_CELLS)
+    # In doubles: a vertex can be so far off that numbers of strips pass 64 bits.
+    across, along = (F.floor(F.col(f"max{c}") / size).cast("double") - F.floor(F.col(f"min{c}") / size).cast("double") + 1 for c in "xy")
+    df = df.withColumn("walked", across * along > BOX_CELLS)
     df = df.withColumn("cx", F.explode(_cells(F.col("minx"), F.col("maxx"), size)))
     # Pads of a thousandth of a cell keep rounding errors of steep lines out of the result.
     slack = F.greatest(pad_x, size / 1000)

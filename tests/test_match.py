@@ -131,7 +131,7 @@ def test_each_cell_passes_on_only_the_nearest_of_a_crowd(spark, cell_rows):
 def test_a_line_to_a_far_off_vertex_takes_the_cells_along_it(spark):
     far = [(530_000.0, 180_030.0), (0.0, 0.0)]
     steep = [(1000.0, -400_000.0), (1000.2, 400_000.0)]
-    df = _table(spark, "duct_id", [(1, far), (2, steep), (3, [(7.0, 7.0), (1e300, 7.0)])])
+    df = _table(spark, "duct_id", [(1, far), (2, steep), (3, [(7.0, 7.0), (1e9, 7.0)]), (4, [(7.0, -7000.0), (1e300, -7000.0)])])
     segments = match.prepare_lines(df, "duct_id").selectExpr("duct_id", "inline(segs)")
     rows = match.in_cells(segments.where("duct_id < 3"), F.lit(100.0), F.lit(0.0), F.lit(0.0)).select("duct_id", "cx", "cy").collect()
     for k, (start, end) in enumerate([np.array(far), np.array(steep)], 1):
@@ -141,9 +141,9 @@ def test_a_line_to_a_far_off_vertex_takes_the_cells_along_it(spark):
         assert passed <= cells and len(cells) < 1.6 * len(passed)
     near = [(10, [(265_000.0, 90_020.0), (265_010.0, 90_020.0)]), (11, [(1010.0, 3.0), (1010.0, 9.0)]), (12, [(500_000.0, 20.0), (500_001.0, 20.0)])]
     got = match.candidate_pairs(_table(spark, "span_id", near), df).collect()
-    assert {(r.span_id, r.duct_id) for r in got} == {(10, 1), (11, 2), (12, 3)}
+    assert {(r.span_id, r.duct_id) for r in got} == {(10, 1), (11, 2), (11, 3), (12, 3)}
     back = match.candidate_pairs(df.withColumnRenamed("duct_id", "span_id"), _table(spark, "duct_id", near)).collect()
-    assert {(r.duct_id, r.span_id) for r in back} == {(10, 1), (11, 2), (12, 3)}
+    assert {(r.duct_id, r.span_id) for r in back} == {(10, 1), (11, 2), (11, 3), (12, 3)}
 
 
 def test_nearest_join_plan_has_no_cartesian_or_nested_loop(spark, sf01):
