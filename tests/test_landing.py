@@ -171,3 +171,27 @@ def test_property_names_with_a_colon_and_overlong_crs_codes(spark):
     assert "addr:street" in [r.target for r in landing.recommend(spark, issues).collect()]
     names = spark.createDataFrame([("EPSG:99999999999",)], "n string")
     assert names.select(geojson.crs_srid(F.col("n"))).first()[0] is None
+
+
+def test_numbers_of_properties_stay_as_written(spark):
+    # Made up for the test: numbers that a parser would write another way, and text that looks like one.
+    values = ["1.50", "1e3", "-0.0", "123456789012345678901234567890", "7", r'"a \\\": 1.50, b"', '"1.50"', '{"a": 1.50, "b": "c: 2.0"}', "true", "null"]
+    wanted = ["1.50", "1e3", "-0.0", "123456789012345678901234567890", "7", r'a \": 1.50, b', "1.50", '{"a":1.50,"b":"c: 2.0"}', "true", None]
+    line = '{"type": "Feature", "properties": {"parcel_id" : %s,"land_use":2.0}, "geometry": {"type": "Point", "coordinates": [1.50, 2]}}'
+    whole = '{"type": "FeatureCollection", "crs": {"properties": {"name": 4326.0}}, "features": [%s]}'
+    docs = [("lines.json", "\n".join(line % v for v in values)), ("whole.json", whole % ",".join(line % v for v in values)), ("bad.json", whole % (line % "01.5"))]
+    feats, bad = landing_source.ingest(files_df(spark, docs))
+    rows = feats.orderBy("path", "feature_no").collect()
+    assert [r.parcel_id for r in rows] == wanted * 2
+    assert {r.land_use for r in rows} == {"2.0"}
+    assert {(v.x, v.y) for r in rows for v in r.geom.parts[0].paths[0]} == {(1.5, 2.0)}
+    assert {r.declared_crs for r in rows} == {None, "4326.0"}
+    assert [r.path for r in bad.collect()] == ["bad.json"]
+
+
+def test_long_text_with_many_escapes_is_read(spark):
+    text = '\\" 1.5: ' * 200_000
+    doc = '{"type": "Feature", "properties": {"parcel_id": "%s", "land_use": 1.0}, "geometry": null}' % text.replace("\\", "\\\\").replace('"', '\\"')
+    feats, _ = landing_source.ingest(files_df(spark, [("long.json", doc)]))
+    row = feats.first()
+    assert row.parcel_id == text and row.land_use == "1.0"
