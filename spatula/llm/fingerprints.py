@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -12,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatula.llm.text import BASE, byte_chunks, mix, shingle_hashes, word_hashes
-from spatula.session import share_with_workers, table
+from spatula.operators.skew import hot_keys, split_hot_join
+from spatula.session import share_with_workers, shared_dir, table
 
 BITS = 128
 TERM_WORDS = 2
 TERMS_AT_ONCE = 1 << 15
 PART_BYTES = 32 << 20
+RADIUS = 3
+HOT_ROWS = 100_000
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -55,16 +59,38 @@ def within_radius(prints: DataFrame, radius: int) -> DataFrame:
     `prints` has a column `fingerprint` of hexadecimal text; equal ones count once.  The
     bits are cut into radius + 2 blocks.  Two fingerprints in the radius agree in at
     least two blocks, so a table for each two blocks, keyed by their bits, finds them all.
+    A pair is taken from the table of the first two blocks in which it agrees.  Keys with
+    more than HOT_ROWS fingerprints are split over several tasks.
     """
     cuts = [BITS // 4 * k // (radius + 2) for k in range(radius + 3)]
+    block = lambda name, k: F.substring(name, cuts[k] + 1, cuts[k + 1] - cuts[k])
+    choices = list(combinations(range(radius + 2), 2))
+    keys = F.array(*[F.concat(block("fingerprint", i), block("fingerprint", j)) for i, j in choices])
+    words = [F.conv(F.substring("fingerprint", 8 * k + 1, 8), 16, 10).cast("long") for k in range(BITS // 32)]
     distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
-    block = lambda k: F.substring("fingerprint", cuts[k] + 1, cuts[k + 1] - cuts[k])
-    keys = [F.concat_ws(":", F.lit(f"{i}-{j}"), block(i), block(j)) for i, j in combinations(range(radius + 2), 2)]
-    tables = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    half = lambda name, k: F.conv(F.substring(name, 8 * k + 1, 8), 16, 10).cast("long")
-    distance = sum((F.bit_count(half("a", k).bitwiseXOR(half("b", k))) for k in range(BITS // 32)), F.lit(0))
-    pairs = tables.withColumnRenamed("fingerprint", "a").join(tables.withColumnRenamed("fingerprint", "b"), "key").where("a < b")
-    return pairs.select("a", "b", distance.alias("distance")).where(F.col("distance") <= radius).distinct()
+    tables = distinct.select("fingerprint", *[x.alias(f"w{k}") for k, x in enumerate(words)], F.posexplode(keys).alias("choice", "key"))
+    key = ["choice", "key"]
+    hot = hot_keys(tables.groupBy(key).agg(F.count("*").alias("rows")), key, "rows", HOT_ROWS)
+    side = lambda name: tables.select(*key, F.col("fingerprint").alias(name), *[F.col(f"w{k}").alias(f"{name}{k}") for k in range(len(words))])
+    distance = sum((F.bit_count(F.col(f"a{k}").bitwiseXOR(F.col(f"b{k}"))) for k in range(len(words))), F.lit(0))
+    first = F.lit(False)
+    for which, (i, j) in enumerate(choices):
+        earlier = [block("a", k) == block("b", k) for k in range(j) if k != i]
+        first = first | ((F.col("choice") == which) & ~reduce(lambda x, y: x | y, earlier, F.lit(False)))
+    pairs = split_hot_join(side("a"), side("b"), key, "inner", hot).where("a < b")
+    return pairs.select("a", "b", "choice", distance.alias("distance")).where(F.col("distance") <= radius).where(first).select("a", "b", "distance")
+
+
+def count_near(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Add `n_near`: how many other fingerprints of the table differ from a row's own in at most `radius` bits.
+
+    Equal fingerprints count once.  Null has none.  `prints` is read several times, so
+    it should be a written or checkpointed table.
+    """
+    pairs = within_radius(prints, radius)
+    near = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint")).groupBy("fingerprint").agg(F.count("*").alias("n_near"))
+    hot = hot_keys(prints.groupBy("fingerprint").agg(F.count("*").alias("rows")), "fingerprint", "rows")
+    return split_hot_join(prints, near, "fingerprint", "left", hot).fillna(0, ["n_near"])
 
 
 def with_neighbours(docs: DataFrame) -> DataFrame:
@@ -139,5 +165,6 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all of `documents` and of their edited texts."""
-    return edited_fingerprints(table(spark, folder, "documents"))
+    """Fingerprints of all of `documents` and of their edited texts, with the number of near fingerprints."""
+    shared_dir(spark)
+    return count_near(edited_fingerprints(table(spark, folder, "documents")).checkpoint())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spatula.operators.skew import hot_keys, split_hot_join
+
 HOST = r"^\s*[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
@@ -36,15 +38,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     Each host is looked up with all its parents by equality on the domain, and the
     interval is a condition of that join, so at most one row per domain comes out.
-    Captures of one host at one time are judged once.
+    Captures of one host at one time are judged once.  Parents that very many hosts share,
+    such as `com`, are looked up in several tasks.
     """
     rows = captures.select("page_id", host(F.col("url")).alias("host"), "fetched_at")
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    asked = rows.dropna(subset=["host", "fetched_at"]).select("host", "fetched_at").distinct()
+    asked = rows.dropna(subset=["host", "fetched_at"]).select("host", "fetched_at").distinct().select("host", "fetched_at", F.explode(parents).alias("domain"))
+    hot = hot_keys(asked.groupBy("domain").agg(F.count("*").alias("rows")), "domain", "rows")
     listed = (
-        asked.select("host", "fetched_at", F.explode(parents).alias("domain"))
-        .join(validity(entries), "domain")
+        split_hot_join(asked, validity(entries), "domain", "inner", hot)
         .where((F.col("fetched_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") < F.col("until"))))
         .groupBy("host", "fetched_at")
         .agg(F.max_by("domain", F.length("domain")).alias("listed_domain"))
