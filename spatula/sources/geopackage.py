@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import sqlite3
 import struct
+from collections.abc import Iterable
 
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -141,8 +142,8 @@ class GeoPackageReader(DataSourceReader):
             con.close()
 
 
-def write_layer(path: str, layer: str, rows: list[dict], attributes: list[tuple[str, str]], srid: int = 4326) -> None:
-    """Write one GeoPackage file with one feature layer (used to export features)."""
+def write_layer(path: str, layer: str, rows: Iterable[dict], attributes: list[tuple[str, str]], srid: int = 4326) -> None:
+    """Write one GeoPackage file with one feature layer (used to export features); rows are written as they come."""
     con = sqlite3.connect(path)
     try:
         con.execute("CREATE TABLE gpkg_contents (table_name TEXT PRIMARY KEY, data_type TEXT, identifier TEXT, srs_id INTEGER)")
@@ -155,7 +156,7 @@ def write_layer(path: str, layer: str, rows: list[dict], attributes: list[tuple[
         marks = ", ".join("?" for _ in range(len(names) + 1))
         con.executemany(
             f'INSERT INTO "{layer}" ({", ".join(chr(34) + n + chr(34) for n in names)}, geom) VALUES ({marks})',
-            [tuple(r.get(n) for n in names) + (encode_geometry(r.get("geom")),) for r in rows],
+            (tuple(r.get(n) for n in names) + (encode_geometry(r.get("geom")),) for r in rows),
         )
         con.commit()
     finally:

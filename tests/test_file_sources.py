@@ -65,6 +65,7 @@ class Row(dict):
 WRITERS = {
     "fgb": lambda path, rows: flatgeobuf.write_flatgeobuf(path, rows, [("name", 11), ("n", 7)]),
     "shp": lambda path, rows: shapefile.write_shapefile(path, rows, [("name", "C", 20, 0), ("n", "N", 10, 0)]),
+    "gpkg": lambda path, rows: geopackage.write_layer(path, "parcels", rows, [("name", "TEXT"), ("n", "INTEGER")]),
 }
 
 
