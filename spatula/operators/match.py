@@ -4,9 +4,10 @@ The k-nearest join within a distance runs as a grid equi-join: the segments of
 spans, widened by the search distance, and those of ducts are copied to the
 grid cells they pass, and the two sides are joined on the cell.  A long segment
 takes the cells along its length, not those of its box, so a line with a vertex
-far off stays cheap.  Every cell ranks its own pairs and passes on only a
-span's nearest, in the same tasks as the join.  Cells crowded with spans, with ducts or
-with both are split over several tasks (:mod:`spatula.operators.skew`).
+far off stays cheap.  Where only a span's nearest ducts are wanted, the segments of both
+sides are sorted by cell instead, and each cell passes on the nearest without its pairs ever
+being stored or sorted (:mod:`spatula.functions.nearest`).  Cells crowded with spans, with
+ducts or with both are split over several tasks (:mod:`spatula.operators.skew`).
 
 Distances and bearings are measured on a local plane: for lon/lat data
 (SRID 4326) longitude differences are scaled by the cosine of the span's
@@ -17,17 +18,18 @@ share one partitioning by span, so the second window adds no shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatula.functions import geometry as G
+from spatula.functions.nearest import nearest_in_groups
 from spatula.operators import skew
+from spatula.session import share_package_path
 
 M = G.METRES_PER_DEGREE
 MAX_LAT_COS = math.cos(math.radians(89.9))
-CELL_ROWS = 8192
+CELL_ROWS = 65_536
 """Segments of one side that one group of tests holds; a group tests at most the square of it."""
 BOX_CELLS = 16
 """Cells up to which a segment goes to its whole box."""
@@ -146,12 +148,12 @@ def segment_distance(s: Column, t: Column) -> Column:
     return F.when(proper, F.lit(0.0)).otherwise(F.sqrt(d2))
 
 
-def with_segment_distance(df: DataFrame, s: str, t: str, out: str = "distance_m", keep: Iterable[str] = ()) -> DataFrame:
+def with_segment_distance(df: DataFrame, s: str, t: str, out: str = "distance_m") -> DataFrame:
     """Add the distance between segment columns ``s`` and ``t`` in small projection steps.
 
     Each step is a short expression, so generated code stays small and every
     intermediate value is computed once per row.  Columns named with two
-    underscores are dropped, but for those in ``keep``.
+    underscores are dropped.
     """
     a = {"ax": F.col(f"{s}.ax"), "ay": F.col(f"{s}.ay"), "bx": F.col(f"{s}.bx"), "by": F.col(f"{s}.by"),
          "cx": F.col(f"{t}.ax"), "cy": F.col(f"{t}.ay"), "dx": F.col(f"{t}.bx"), "dy": F.col(f"{t}.by")}
@@ -204,7 +206,7 @@ def with_segment_distance(df: DataFrame, s: str, t: str, out: str = "distance_m"
     )
     proper = (c("o1") * c("o2") < 0) & (c("o3") * c("o4") < 0)
     df = df.withColumn(out, F.when(proper, F.lit(0.0)).otherwise(F.sqrt(c("d2"))))
-    return df.drop(*[x for x in df.columns if x.startswith("__") and x not in keep])
+    return df.drop(*[x for x in df.columns if x.startswith("__")])
 
 
 def candidate_pairs(
@@ -264,6 +266,8 @@ def candidate_pairs(
     d = skew.salt_rows(d, cell, many_ducts).withColumnRenamed(skew.SALT, duct_part)
     d = skew.copy_rows(d, cell, many_spans).withColumnRenamed(skew.SALT, span_part)
     cell += [span_part, duct_part]
+    if k is not None:
+        return _nearest_pairs(s, d, cell, span_id, duct_id, k, max_distance)
     joined = s.join(d, cell)
     # Two short segments meet in every cell that both boxes cover, and count in the one
     # holding the lower-left corner of the boxes' overlap.
@@ -285,19 +289,34 @@ def candidate_pairs(
     # Plain columns rather than a lambda: generated code evaluates the
     # distance once per (span segment, duct segment) pair.
     pair = [span_id, duct_id, "span_bearing", "duct_bearing"]
-    tested = joined.filter(keep).select(*cell, *pair, local("").alias("__span_seg"), local("d_").alias("__seg"))
-    pairs = with_segment_distance(tested, "__span_seg", "__seg", keep=cell)
+    tested = joined.filter(keep).select(*pair, local("").alias("__span_seg"), local("d_").alias("__seg"))
+    pairs = with_segment_distance(tested, "__span_seg", "__seg")
     # The distance limit is applied to the minimum: a filter on the computed
     # distance before the aggregate would be pushed below the projections and
     # inline the whole formula a second time.
     # Bearings depend only on the span and the duct, so they ride along as keys.
-    shortest = F.min("distance_m").alias("distance_m")
-    if k is not None:
-        # Grouping and ranking by cell first need no shuffle beyond that of the join.
-        pairs = pairs.groupBy(*cell, *pair).agg(shortest).filter(F.col("distance_m") <= max_distance)
-        w = Window.partitionBy(*cell, span_id).orderBy("distance_m", duct_id)
-        pairs = pairs.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") <= k).repartition(span_id)
-    return pairs.groupBy(*pair).agg(shortest).filter(F.col("distance_m") <= max_distance)
+    return pairs.groupBy(*pair).agg(F.min("distance_m").alias("distance_m")).filter(F.col("distance_m") <= max_distance)
+
+
+def _nearest_pairs(s: DataFrame, d: DataFrame, cell: list[str], span_id: str, duct_id: str, k: int, max_distance: float) -> DataFrame:
+    """The pairs of :func:`candidate_pairs` that can be among a span's ``k`` nearest, from segments copied to cells.
+
+    Both sides go to the task of their cell as they are, so what is shuffled grows with the
+    segments and ``k``, not with the pairs.
+    """
+    share_package_path(s.sparkSession)
+    corners = ["ax", "ay", "bx", "by"]
+    spans = s.select(*cell, "srid", F.lit(0).alias("is_duct"), span_id, F.col("span_bearing").alias("bearing"), *corners, "lon0", "lat0", "kx", "ky")
+    ducts = d.select(*cell, F.col("d_srid").alias("srid"), F.lit(1).alias("is_duct"), duct_id, F.col("duct_bearing").alias("bearing"), *[F.col(f"d_{c}").alias(c) for c in corners])
+    group = [*cell, "srid"]
+    rows = spans.unionByName(ducts, allowMissingColumns=True).repartition(*cell).sortWithinPartitions(*group, "is_duct", duct_id)
+    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+    found = rows.mapInArrow(
+        nearest_in_groups(group, span_id, duct_id, k, max_distance),
+        f"`{span_id}` {types[span_id]}, `{duct_id}` {types[duct_id]}, span_bearing double, duct_bearing double, distance_m double",
+    )
+    # Bearings depend only on the span and the duct, so they ride along as keys.
+    return found.repartition(span_id).groupBy(span_id, duct_id, "span_bearing", "duct_bearing").agg(F.min("distance_m").alias("distance_m"))
 
 
 def nearest(pairs: DataFrame, k: int = 8, span_id: str = "span_id", duct_id: str = "duct_id") -> DataFrame:

@@ -128,6 +128,27 @@ def test_each_cell_passes_on_only_the_nearest_of_a_crowd(spark, cell_rows):
         assert kept.count() < candidates / 4
 
 
+def test_rows_shuffled_for_the_nearest_grow_with_the_lines_not_their_pairs(spark):
+    """Made-up town block: 300 spans and 600 ducts that nearly all lie within reach of each other."""
+    lines = lambda n: [(k, [(k % 20, k // 20), (k % 20 + 10, k // 20 + 1)]) for k in range(n)]
+    pairs = match.candidate_pairs(_table(spark, "span_id", lines(300)), _table(spark, "duct_id", lines(600)), k=8)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert all("LeftOuter" in line for line in joins)
+    nearest = match.nearest(pairs, 8).groupBy("span_id").agg(F.count("*").alias("n"), F.max("distance_m").alias("furthest")).collect()
+    assert len(nearest) == 300 and all(r.n == 8 and r.furthest < 2 for r in nearest)
+
+
+def test_nearest_with_null_and_repeated_ids_and_reference_systems(spark):
+    ducts = _table(spark, "duct_id", [(None, [(0, 1), (9, 1)]), (4, [(0, 2), (9, 2)]), (4, [(0, 3), (9, 3)]), (7, [(5, 5)]), (8, [(0, 90), (9, 90)])])
+    spans = _table(spark, "span_id", [(None, [(0, 0), (9, 0)]), (1, [(0, 0), (5, 0), (9, 0)])])
+    elsewhere = spans.selectExpr("span_id + 10 AS span_id", "struct(geom.type, 27700 AS srid, geom.parts) AS geom")
+    got = match.candidate_pairs(spans.union(elsewhere), ducts, k=2).select("span_id", "duct_id", "distance_m")
+    every = match.candidate_pairs(spans.union(elsewhere), ducts).select("span_id", "duct_id", "distance_m")
+    assert every.count() == 6 and got.exceptAll(every).count() == 0
+    assert {tuple(r) for r in got.collect()} == {(s, d, x) for s in (None, 1) for d, x in ((None, 1.0), (4, 2.0))}
+
+
 def test_a_line_to_a_far_off_vertex_takes_the_cells_along_it(spark):
     far = [(530_000.0, 180_030.0), (0.0, 0.0)]
     steep = [(1000.0, -400_000.0), (1000.2, 400_000.0)]
