@@ -172,3 +172,12 @@ def test_uploaded_parcels_reach_the_register(spark, odd, tmp_path):
     again = parcels.merge_into_register(spark.read.parquet(f"{tmp_path}/register").drop("merge_action"), stage.withColumn("owner_name", F.lit(None).cast("string")))
     changed = {r.parcel_id: r.owner_name for r in again.where("merge_action = 'updated'").collect()}
     assert changed == dict.fromkeys(good)
+
+
+def test_a_loop_of_parents_takes_no_more_rounds_in_a_larger_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hierarchy, "new_run_dir", lambda spark, job: str(tmp_path / "waves"))
+    rows = [(1, 2), (2, 1), (3, 2), (4, None), (5, 4), *[(k, None) for k in range(10, 2000)]]
+    df = spark.createDataFrame(rows, "asset_id long, parent_id long")
+    got = {r.asset_id: (r.import_wave, r.held_back_reason) for r in hierarchy.import_waves(df, df.limit(0)).where("asset_id < 10").collect()}
+    assert got == {1: (None, "parent_cycle"), 2: (None, "parent_cycle"), 3: (None, "parent_cycle"), 4: (1, None), 5: (2, None)}
+    assert len(list((tmp_path / "waves").iterdir())) == 3
