@@ -129,11 +129,25 @@ def nearest_rows(table: pa.Table, groups: np.ndarray, duct_id: str, k: int, limi
     return best[0], best[3], best[2]
 
 
+def nearest_of_lines(table: pa.Table, groups: np.ndarray, line: list[str], k: int, found: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+    """The pairs ``found`` by :func:`nearest_rows`, cut to the ``k`` nearest ducts of each whole span in its group.
+
+    Rows that follow each other in a group and agree in the columns ``line`` are segments of one line.
+    """
+    spans, ducts, distance = found
+    starts = np.concatenate([[True], changes(table, line)])
+    starts[groups] = True
+    lines = np.cumsum(starts)
+    (_, _, _, kept), _ = keep_nearest([lines[spans], lines[ducts], distance, np.arange(len(spans))], k)
+    return [x[kept] for x in found]
+
+
 def nearest_in_groups(keys: list[str], span_id: str, duct_id: str, k: int, limit: float):
     """A function for ``mapInArrow`` over sorted segments: pairs of a span and one of its nearest ducts in the cell."""
     def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, groups in whole_groups(batches, keys):
-            spans, ducts, distance = nearest_rows(table, groups, duct_id, k, limit)
+            found = nearest_rows(table, groups, duct_id, k, limit)
+            spans, ducts, distance = nearest_of_lines(table, groups, ["is_duct", duct_id, span_id, "bearing"], k, found)
             columns = [table[span_id].take(spans), table[duct_id].take(ducts), table["bearing"].take(spans), table["bearing"].take(ducts), pa.array(distance)]
             yield from pa.table(columns, names=[span_id, duct_id, "span_bearing", "duct_bearing", "distance_m"]).to_batches()
 

@@ -301,15 +301,16 @@ def candidate_pairs(
 def _nearest_pairs(s: DataFrame, d: DataFrame, cell: list[str], span_id: str, duct_id: str, k: int, max_distance: float) -> DataFrame:
     """The pairs of :func:`candidate_pairs` that can be among a span's ``k`` nearest, from segments copied to cells.
 
-    Both sides go to the task of their cell as they are, so what is shuffled grows with the
-    segments and ``k``, not with the pairs.
+    Both sides go to the task of their cell as they are, and a cell passes on ``k`` pairs of a
+    span at most, however many segments it has there.  So what is shuffled grows with the
+    lines and ``k``, not with the pairs.
     """
     share_package_path(s.sparkSession)
     corners = ["ax", "ay", "bx", "by"]
     spans = s.select(*cell, "srid", F.lit(0).alias("is_duct"), span_id, F.col("span_bearing").alias("bearing"), *corners, "lon0", "lat0", "kx", "ky")
     ducts = d.select(*cell, F.col("d_srid").alias("srid"), F.lit(1).alias("is_duct"), duct_id, F.col("duct_bearing").alias("bearing"), *[F.col(f"d_{c}").alias(c) for c in corners])
     group = [*cell, "srid"]
-    rows = spans.unionByName(ducts, allowMissingColumns=True).repartition(*cell).sortWithinPartitions(*group, "is_duct", duct_id)
+    rows = spans.unionByName(ducts, allowMissingColumns=True).repartition(*cell).sortWithinPartitions(*group, "is_duct", duct_id, span_id, "bearing")
     types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
     found = rows.mapInArrow(
         nearest_in_groups(group, span_id, duct_id, k, max_distance),

@@ -139,6 +139,16 @@ def test_rows_shuffled_for_the_nearest_grow_with_the_lines_not_their_pairs(spark
     assert len(nearest) == 300 and all(r.n == 8 and r.furthest < 2 for r in nearest)
 
 
+def test_a_cell_passes_on_the_nearest_of_a_span_not_of_its_segments(spark):
+    """Made-up span of 30 segments in one cell, each nearest to ducts of its own."""
+    span = [(10 + 2 * x, 50) for x in range(31)]
+    ducts = [(k, [(10 + k / 2, 51 + k / 1000), (10 + k / 2, 60)]) for k in range(120)]
+    pairs = match.candidate_pairs(_table(spark, "span_id", [(1, span)]), _table(spark, "duct_id", ducts), k=8)
+    got = pairs.orderBy("distance_m").collect()
+    assert [r.duct_id for r in got] == list(range(8))
+    assert [r.distance_m for r in got] == pytest.approx([1 + k / 1000 for k in range(8)])
+
+
 def test_nearest_with_null_and_repeated_ids_and_reference_systems(spark):
     ducts = _table(spark, "duct_id", [(None, [(0, 1), (9, 1)]), (4, [(0, 2), (9, 2)]), (4, [(0, 3), (9, 3)]), (7, [(5, 5)]), (8, [(0, 90), (9, 90)])])
     spans = _table(spark, "span_id", [(None, [(0, 0), (9, 0)]), (1, [(0, 0), (5, 0), (9, 0)])])
