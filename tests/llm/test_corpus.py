@@ -138,6 +138,22 @@ def test_mix_meets_targets(docs):
         assert abs(sum(x.taken for x in own) - target) <= max(x.size for x in own)
 
 
+def test_targets_equal_sharing_the_excess_until_no_source_is_above_its_limit(spark):
+    rnd = np.random.default_rng(3)
+    for n in (1, 2, 5, 40):
+        sizes = {f"s{k:02}": int(x) for k, x in enumerate(10 ** rnd.uniform(0, 6, n))}
+        weights = {name: 1 + k % 3 for k, name in enumerate(sorted(sizes))}
+        want, rest, left = {}, set(sizes), float(sum(sizes.values()))
+        while rest:
+            share = {x: left * weights[x] / sum(weights[y] for y in rest) for x in rest}
+            full = {x for x in rest if share[x] > 3 * sizes[x]}
+            want |= {x: 3.0 * sizes[x] for x in full} if full else share
+            left -= sum(3.0 * sizes[x] for x in full)
+            rest = rest - full if full else set()
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert {x.source: x.target for x in found} == pytest.approx(want)
+
+
 def test_resharding_fills_capacities_and_moves_least(spark, docs):
     assert sum(n for old, new, n in sharding.transfers({0: 10, 1: 2}, {0: 4, 1: 4, 2: 4}) if old != new) == 6
     placed = sharding.reshard(sharding.sized(docs).selectExpr("*", "cast(doc_id % 3 as int) as old_shard"), 4).collect()
