@@ -154,6 +154,21 @@ def test_targets_equal_sharing_the_excess_until_no_source_is_above_its_limit(spa
         assert {x.source: x.target for x in found} == pytest.approx(want)
 
 
+def test_a_share_of_the_training_reads_that_share_of_the_words(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', 10) as text", "if(id % 2 = 0, 'a', 'b') as source")
+    found = np.sort([t for x in mixing.mix_sources(docs).collect() for t in x.positions])
+    assert np.abs(found - np.linspace(0, 1, len(found))).max() < 0.005
+
+
+def test_sources_follow_their_weights_over_the_training(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', 10) as text", "if(id % 2 = 0, 'a', 'b') as source")
+    schedules = [((0, 1), (1, 1)), ((0, 0), (0.5, 0), (0.5, 2), (1, 2))]
+    order = [x.source for x in mixing.reading_order(docs, schedules=schedules).collect()]
+    early, late = order[: len(order) // 4 - 10], order[len(order) // 4 + 10 :]
+    assert abs(len(order) - 4000) < 5 and set(early) == {"a"} and abs(np.mean([x == "b" for x in late]) - 2 / 3) < 0.01
+    assert abs(np.mean([x == "b" for x in late[:600]]) - 2 / 3) < 0.01
+
+
 def test_resharding_fills_capacities_and_moves_least(spark, docs):
     assert sum(n for old, new, n in sharding.transfers({0: 10, 1: 2}, {0: 4, 1: 4, 2: 4}) if old != new) == 6
     placed = sharding.reshard(sharding.sized(docs).selectExpr("*", "cast(doc_id % 3 as int) as old_shard"), 4).collect()
