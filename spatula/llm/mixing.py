@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spatula.session import table
+from spatula.llm.joins import if_small
+from spatula.session import new_run_dir, shared_dir, table
 
 MAX_REPEATS = 3
 ROWS_PER_STRETCH = 2_000
+BYTES_PER_STRETCH = 32 << 20
 
 Schedule = Sequence[tuple[float, float]]
 """A source's weight over the course of training: (time, weight) with times from 0 to 1, joined by straight lines, not 0 throughout."""
@@ -82,30 +84,24 @@ def demand_share(time: Column, schedule: Schedule) -> Column:
     return given / mean_weight(schedule)
 
 
-def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Sequence[Schedule] = SCHEDULES) -> DataFrame:
-    """Plan how often, and when, training reads each document.
+def word_count(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
-    Returns one row per row of `docs`: doc_id, size (words), source_size, target (of the
-    source), taken (words read, repeats counted), positions (one per reading: the share of
-    the whole mix that is read by then) and text_hash, which tells rows with the same
-    doc_id apart.
 
-    The documents of a source lie end to end in a fixed random order and are read round
-    and round until the source's target is met; a document is read once more if its
-    middle lies before the end.  Each reading's place in that sequence is the source's
-    word demand, and the source's weight schedule turns demand into time.  At any time the
-    sources are so read in proportion to their weights then, those at their limit less.
-    As the weights need not add up to the same at all times, the words that all sources
-    have given by then turn the time into a position.  `schedules` are dealt to the
-    sources as in `source_targets`.
+def planned_rows(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Sequence[Schedule] = SCHEDULES) -> DataFrame:
+    """The plan of `mix_sources` with each row of `docs` as `row` (null if never read), its `source` and its `middle`.
 
-    Null text has size 0 and is never read; a null source is a source; equal rows are
-    read as often as their places say; an empty table gives an empty plan.
+    `middle` is where the middle of the document lies in its source, in words; no two
+    documents with words share it, equal rows included.  Windows see one short stretch of
+    a source at a time, so that they hold few texts at once, and stretches beyond the
+    source's target leave their texts behind.
     """
+    shared_dir(docs.sparkSession)
     rows = docs.select(
-        "doc_id", "source", F.xxhash64("text").alias("text_hash"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        F.struct(*docs.columns).alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size")
     ).withColumn("place", F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", "source"), 2))
-    stretches = docs.count() // ROWS_PER_STRETCH + 1
+    total = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    stretches = max(total["rows"] // ROWS_PER_STRETCH, total["bytes"] // BYTES_PER_STRETCH) + 1
     rows = rows.withColumn("stretch", F.floor(F.col("place") / F.lit(2**62 // stretches + 1)))
     sums = rows.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
     sources = sums.groupBy("source").agg(F.sum("stretch_size").alias("source_size"))
@@ -116,11 +112,12 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Se
     targets = source_targets(sources, max_repeats, schedules).withColumn("given", F.array(*given))
     key = lambda name: F.coalesce(F.concat(F.lit("="), F.col(name)), F.lit("null"))
     plan = sums.withColumn("key", key("source")).join(targets.withColumn("key", key("source")).drop("source"), "key")
+    plan = if_small(plan.drop("source", "stretch_size").checkpoint())
     within = Window.partitionBy("key", "stretch").orderBy("place", "doc_id", "size")
     placed = (
         rows.withColumn("key", key("source"))
-        .drop("source")
-        .join(plan.drop("source", "stretch_size"), ["key", "stretch"])
+        .join(plan, ["key", "stretch"])
+        .withColumn("row", F.when(F.col("before") < F.col("target"), F.col("row")))
         .withColumn("middle", F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2)
     )
     reads = F.when(F.col("size") > 0, F.greatest(F.ceil((F.col("target") - F.col("middle")) / F.col("source_size")), F.lit(0))).otherwise(0)
@@ -129,6 +126,9 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Se
     read_by = lambda time: sum((F.get("given", F.lit(x)) * demand_share(time, schedule) for x, schedule in enumerate(schedules)), F.lit(0.0))
     position = lambda time: F.least(read_by(time) / F.aggregate("given", F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
     return placed.withColumn("reads", reads.cast("int")).select(
+        F.when(F.col("reads") > 0, F.col("row")).alias("row"),
+        "source",
+        "middle",
         "doc_id",
         "size",
         "source_size",
@@ -139,22 +139,55 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Se
     )
 
 
+def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Sequence[Schedule] = SCHEDULES) -> DataFrame:
+    """Plan how often, and when, training reads each document.
+
+    Returns one row per row of `docs`: doc_id, size (words), source_size, target (of the
+    source), taken (words read, repeats counted), positions (one per reading: the share of
+    the whole mix that is read by then) and text_hash, which tells rows with the same
+    doc_id apart.
+
+    The documents of a source lie end to end in a fixed random order and are read round
+    and round until the source's target is met; a document is read once more if its
+    middle lies before the end.  Each reading's place in that sequence is the source's
+    word demand, and the source's weight schedule turns demand into time.  At any time the
+    sources are so read in proportion to their weights then, those at their limit less.
+    As the weights need not add up to the same at all times, the words that all sources
+    have given by then turn the time into a position.  `schedules` are dealt to the
+    sources as in `source_targets`.
+
+    Null text has size 0 and is never read; a null source is a source; equal rows are
+    read as often as their places say; an empty table gives an empty plan.
+    """
+    return planned_rows(docs, max_repeats, schedules).drop("row", "source", "middle")
+
+
 def reading_order(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Sequence[Schedule] = SCHEDULES) -> DataFrame:
-    """The mixed corpus itself: each document once per reading, its columns unchanged, sorted by position.
+    """The mixed corpus itself: each row once per reading that `mix_sources` plans, its columns unchanged, sorted by position."""
+    plan = planned_rows(docs, max_repeats, schedules)
+    return plan.select("row", F.explode("positions").alias("position")).sort("position").select("row.*")
+
+
+def write_mix(docs: DataFrame, path: str, max_repeats: float = MAX_REPEATS, schedules: Sequence[Schedule] = SCHEDULES) -> None:
+    """Write the mixed corpus under `path`/mixed=true, in reading order, and list the documents it leaves out under `path`/mixed=false.
 
-    Rows that agree in doc_id and text are read equally often.
+    Each reading holds the document as `row` (null if left out), its `position`, and
+    doc_id, size, source_size, target, `source` and `middle` as in `planned_rows`.
     """
-    plan = mix_sources(docs, max_repeats, schedules).where(F.size("positions") > 0)
-    plan = plan.groupBy(F.struct("doc_id", "text_hash").alias("mix_key")).agg(F.min("positions").alias("mix_times"))
-    return (
-        docs.select(F.struct(*docs.columns).alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("mix_key"))
-        .join(plan, "mix_key")
-        .select("row", F.explode("mix_times").alias("mix_time"))
-        .sort("mix_time")
-        .select("row.*")
-    )
+    plan = planned_rows(docs, max_repeats, schedules)
+    readings = plan.select("row", "doc_id", "size", "source_size", "target", "source", "middle", F.explode_outer("positions").alias("position"))
+    readings.withColumn("mixed", F.col("position").isNotNull()).sort("mixed", "position", "middle").write.partitionBy("mixed").parquet(path)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The mixing plan of the whole `documents` table."""
-    return mix_sources(table(spark, folder, "documents")).drop("text_hash")
+    """Mix the whole `documents` table and list what the written mix takes of each document."""
+    docs = table(spark, folder, "documents")
+    path = new_run_dir(spark, "mix")
+    write_mix(docs, path)
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, size long, source_size long, target double"
+    stored = spark.read.schema(f"row struct<text: string>, {columns}, source string, middle double, position double, mixed boolean").parquet(path)
+    document = ["doc_id", "size", "source_size", "target"]
+    read = stored.where("mixed").withColumn("words", word_count("row.text")).groupBy(*document, "source", "middle")
+    read = read.agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions"))
+    left_out = stored.where("not mixed").select(*document, F.lit(0).cast("long").alias("taken"), F.array().cast("array<double>").alias("positions"))
+    return read.drop("source", "middle").union(left_out)

@@ -5,7 +5,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -169,6 +169,29 @@ def test_sources_follow_their_weights_over_the_training(spark):
     assert abs(np.mean([x == "b" for x in late[:600]]) - 2 / 3) < 0.01
 
 
+def test_the_mix_reads_each_source_as_planned(spark, tmp_path):
+    rows = [(k % 300, "w " * 10, "a" if k < 300 else "b") for k in range(330)] + [(None, "v " * 10, "c")] * 40 + [(7, None, "c"), (7, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    plan = mixing.planned_rows(docs).groupBy("source").agg({"taken": "sum"}).collect()
+    words = Counter(x.source for x in mixing.reading_order(docs).collect())
+    assert {x[0]: x[1] // 10 for x in plan if x[1]} == words and words["b"] == 90
+    key = lambda x: (x.doc_id is None, x.doc_id, x.size, x.target, x.taken, x.positions)
+    found = mixing.mixed_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(key, found), key=str) == sorted(map(key, mixing.mix_sources(docs).collect()), key=str)
+
+
+def test_the_written_mix_holds_each_reading_in_order(spark, docs, tmp_path):
+    mixing.write_mix(docs, str(tmp_path / "mix"))
+    files = sorted((tmp_path / "mix" / "mixed=true").glob("*.parquet"))
+    stored = [x for file in files for x in spark.read.parquet(str(file)).coalesce(1).collect()]
+    assert [x.position for x in stored] == sorted(t for x in mixing.mix_sources(docs).collect() for t in x.positions)
+    texts = {x[0]: x[1] for x in made_up()}
+    assert all(x.row.text == texts[x.doc_id] for x in stored)
+    left_out = [x.doc_id for x in spark.read.parquet(str(tmp_path / "mix" / "mixed=false")).collect()]
+    assert sorted({x.doc_id for x in stored}) + sorted(left_out) == sorted(texts, key=lambda x: (x in left_out, x))
+
+
 def test_resharding_fills_capacities_and_moves_least(spark, docs):
     assert sum(n for old, new, n in sharding.transfers({0: 10, 1: 2}, {0: 4, 1: 4, 2: 4}) if old != new) == 6
     placed = sharding.reshard(sharding.sized(docs).selectExpr("*", "cast(doc_id % 3 as int) as old_shard"), 4).collect()
