@@ -165,7 +165,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Se
 def reading_order(docs: DataFrame, max_repeats: float = MAX_REPEATS, schedules: Sequence[Schedule] = SCHEDULES) -> DataFrame:
     """The mixed corpus itself: each row once per reading that `mix_sources` plans, its columns unchanged, sorted by position."""
     plan = planned_rows(docs, max_repeats, schedules)
-    return plan.select("row", F.explode("positions").alias("position")).sort("position").select("row.*")
+    return plan.select("row", "source", "middle", F.explode("positions").alias("position")).sort("position", "middle", "source").select("row.*")
 
 
 def write_mix(docs: DataFrame, path: str, max_repeats: float = MAX_REPEATS, schedules: Sequence[Schedule] = SCHEDULES) -> None:
@@ -176,7 +176,7 @@ def write_mix(docs: DataFrame, path: str, max_repeats: float = MAX_REPEATS, sche
     """
     plan = planned_rows(docs, max_repeats, schedules)
     readings = plan.select("row", "doc_id", "size", "source_size", "target", "source", "middle", F.explode_outer("positions").alias("position"))
-    readings.withColumn("mixed", F.col("position").isNotNull()).sort("mixed", "position", "middle").write.partitionBy("mixed").parquet(path)
+    readings.withColumn("mixed", F.col("position").isNotNull()).sort("mixed", "position", "middle", "source").write.partitionBy("mixed").parquet(path, compression="zstd")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
