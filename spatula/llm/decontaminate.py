op4_decontaminate: compare passages where texts are read

Symptom: finding benchmark passages shuffled 809 MB for 0.51 GB of documents, 1.59 times the input.
Evidence: 566 MB were whole texts, sent to be joined with the places where a passage might start, and 237 MB were those places, most of which hold no passage.
Fix: a place is compared right after its lookup, in the task that reads the text; only passages found and one word count per document are shuffled. When the passages are too many to be copied to every executor, texts are still brought to the places as before.
Effect: at 0.6 GB of input CPU 484 -> 470 s, shuffle 0.72 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 135 -> 103 MB; at 6 GB of input CPU 2686 -> 2568 s, shuffle 7.17 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 304 -> 259 s, shuffle 0.29 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatula.llm.joins import if_small
+from spatula.llm.joins import if_small, is_small
 from spatula.session import shared_dir, table
 
 WINDOW_WORDS = 10
@@ -53,6 +53,10 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
     fit between the document's ends, and the words there are then compared exactly.
     The join lower-cases all letters, which is cheap and finds no fewer places.
 
+    Places are compared where the text is read, so that only what is found there has to
+    be shuffled, not the texts.  That needs the windows on every executor; if they are
+    too many, places are looked up first and then brought together with the texts.
+
     Null or empty text has no words and no hits; null item ids are left out of the ids
     but their windows still hit; rows equal in doc_id and text get equal results.
 
@@ -75,24 +79,32 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -
         .groupBy("rare.word")
         .agg(F.collect_list(F.struct("window", "items", F.col("rare.offset").alias("offset"))).alias("windows"))
     )
-    places = (
-        rows.select("key", F.posexplode_outer("words").alias("at", "word"))
+    lookup = lambda side, kept: (
+        rows.select("key", *kept, F.posexplode_outer("words").alias("at", "word"))
         .withColumn("word", F.lower("word"))
-        .join(if_small(rarest), "word")
-        .select("key", "at", F.explode("windows").alias("w"))
-        .select("key", (F.col("at") - F.col("w.offset") + 1).alias("start"), "w.window", "w.items")
+        .join(side, "word")
+        .select("key", *kept, "at", F.explode("windows").alias("w"))
+        .select("key", *kept, (F.col("at") - F.col("w.offset") + 1).alias("start"), "w.window", "w.items")
         .where("start >= 1")
+    )
+    if is_small(rarest):
+        places = lookup(F.broadcast(rarest), ["words"])
+    else:
+        grouped = lookup(rarest, []).groupBy("key").agg(F.collect_set(F.struct("start", "window", "items")).alias("places"))
+        places = docs.join(grouped, "key").select("key", words(F.col("text")).alias("words"), "places").select("key", "words", F.inline("places"))
+    # Words hold no blanks, so joined words are equal only if all words are.
+    here = F.array_join(F.slice("words", F.greatest("start", F.lit(1)), F.size("window")), " ")
+    held = (
+        places.where(F.translate(here, CAPITALS, SMALL) == F.array_join("window", " "))
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "window", "items")).alias("places"))
+        .agg(F.collect_set(F.struct("start", F.size("window").alias("size"), "items")).alias("held"))
     )
-    fits = lambda p: p["start"] + F.size(p["window"]) - 1 <= F.size("words")
-    held = F.filter("places", lambda p: fits(p) & (plain(F.slice("words", p["start"], F.size(p["window"]))) == p["window"]))
-    covered = F.flatten(F.transform("held", lambda p: F.sequence(p["start"], p["start"] + F.size(p["window"]) - 1)))
+    covered = F.flatten(F.transform("held", lambda p: F.sequence(p["start"], p["start"] + p["size"] - 1)))
     ids = F.sort_array(F.array_distinct(F.flatten(F.transform("held", lambda p: p["items"]))))
     return (
-        docs.join(places, "key", "left")
-        .select("key", words(F.col("text")).alias("words"), "places")
-        .select("key", F.size("words").alias("n_words"), F.coalesce(held, F.array()).alias("held"))
+        rows.select("key", F.size("words").alias("n_words"))
+        .join(held, "key", "left")
+        .withColumn("held", F.coalesce("held", F.array()))
         .select("key", "n_words", F.size(F.array_distinct(covered)).alias("n_hit"), ids.alias("items"))
         .select(
             "key.doc_id",

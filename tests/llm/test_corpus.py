@@ -61,7 +61,9 @@ def test_similar_documents_equal_all_pairs(docs):
     assert len({c for _, c in found.values()}) < len(found)
 
 
-def test_contamination_equals_a_search_of_every_window(spark, docs):
+@pytest.mark.parametrize("few_windows", [True, False])
+def test_contamination_equals_a_search_of_every_window(spark, docs, monkeypatch, few_windows):
+    monkeypatch.setattr(decontaminate, "is_small", lambda side: few_windows)
     rows = made_up()
     items = [(1, " ".join(rows[0][1].split(" ")[-20:]).upper()), (2, rows[1][1]), (3, None), (4, "not there at all"), (None, "--")]
     found = {x.doc_id: x for x in decontaminate.contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
@@ -81,6 +83,19 @@ def test_contamination_equals_a_search_of_every_window(spark, docs):
         assert (found[key].n_words, found[key].n_hit, found[key].items_sha256) == (len(own), len(hit), digest)
 
 
+def test_texts_are_not_shuffled_to_find_contamination(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c"), (None, "a b c"), (None, "d"), (None, "d"), (2, None), (2, "")], "doc_id long, text string")
+    stored, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda frame: stored.append(frame) or checkpoint(frame))
+    found = decontaminate.contamination(docs, spark.createDataFrame([(7, "B c"), (None, "b C")], "item_id long, text string"))
+    assert sorted((x.doc_id or 0, x.n_words, x.n_hit, x.items) for x in found.collect()) == [(0, 1, 0, []), (0, 1, 0, []), (0, 3, 2, ["7"]), (1, 3, 2, ["7"]), (2, 0, 0, []), (2, 0, 0, [])]
+    join = stored[-1]._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().head()
+    names = [join.output().apply(k).name() for k in range(join.output().size())]
+    assert names == ["key", "n_words", "key", "held"]
+
+
 def test_repeats_equal_a_count_of_every_string(docs):
     texts = {key: (text or "").encode() for key, text, *_ in made_up()}
     counts = defaultdict(int)
