op11_lexical_search: sort plain numbers, seek thresholds only when they matter

Symptom: ranked search used 217 to 235 seconds of Python CPU per GB of documents, most of it for building the index and scoring.
Evidence: a third of the index build went into ordering words by term, and scoring looked for the least of the best scores after every term list, also when it could not end the search yet.
Fix: each word is one number for its term and document, which sorts much faster; the least of the best scores is sought only once the lists read can add more than those left.
Effect: at 0.6 GB of input CPU 501 -> 369 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3320 -> 2224 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 20.55 -> 20.55 GB, longest task 170 -> 97 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 384 -> 297 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -66,11 +66,15 @@ def slices(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 def shard_lists(shard: int, terms: np.ndarray, lengths: np.ndarray, keys: np.ndarray, corpus: Corpus) -> pa.RecordBatch:
     """The term lists of one shard, and a row without a term that holds the documents' keys."""
-    order = np.argsort(terms, kind="stable")
-    terms, owners = terms[order], np.repeat(np.arange(len(lengths)), lengths)[order]
-    start = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (owners[1:] != owners[:-1]))[: len(terms)])
-    counts = np.diff(start, append=len(terms))
-    terms, owners = terms[start], owners[start]
+    # Each word becomes one number for its term and document: plain numbers sort much faster than rows.
+    found = pa.array(terms).dictionary_encode()
+    different, places = np.unique(found.dictionary.to_numpy(), return_inverse=True)
+    pairs = places[found.indices.to_numpy()] * SHARD_ROWS + np.repeat(np.arange(len(lengths)), lengths)
+    pairs.sort()
+    start = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+    counts = np.diff(start, append=len(pairs))
+    terms, owners = different[pairs[start] // SHARD_ROWS], pairs[start] % SHARD_ROWS
+    del found, pairs
     impacts = corpus.impacts(counts, lengths[owners]).astype(np.uint32)
     first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[: len(terms)])
     sizes = np.diff(first, append=len(terms))
@@ -180,7 +184,8 @@ def best_in_shard(lists: list[TermList], documents: int, count: int) -> tuple[np
         found, gains = lists[essential].read_all()
         scores[found] += gains
         essential += 1
-        threshold = least(scores)
+        if left[0] - left[essential] > left[essential]:  # Else no score can exceed what the lists left can add.
+            threshold = least(scores)
     found = np.flatnonzero((scores > 0) & (scores + left[essential] >= threshold))
     for k in range(essential, len(lists)):
         own = lists[k]

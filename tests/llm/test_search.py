@@ -88,3 +88,26 @@ def test_search_of_empty_tables(spark):
     assert lexical_search.search(asked.withColumnRenamed("item_id", "doc_id"), asked.limit(0)).count() == 0
     lost = spark.createDataFrame([(None, "word one"), (2, "word two three"), (9, "no")], "doc_id long, text string")
     assert [(x.rank, x.doc_id) for x in lexical_search.search(lost, asked).orderBy("rank").collect()] == [(1, None), (2, 2)]
+
+
+def test_the_least_of_the_best_is_sought_only_when_it_can_end_the_search(monkeypatch):
+    documents, sought, partition = 200, [], np.partition
+    monkeypatch.setattr(lexical_search.np, "partition", lambda *a: sought.append(1) or partition(*a))
+    found, at = np.arange(documents), np.arange(0, documents, lexical_search.BLOCK)
+    gaps = np.where(found % lexical_search.BLOCK == 0, 0, 1)
+    lists = [lexical_search.TermList(1, documents, 10, at, np.full(len(at), 10), gaps, np.where(found % 7 == k, 10, 1)) for k in range(4)]
+    places, scores = lexical_search.best_in_shard(lists, documents, 3)
+    assert dict(zip(places.tolist(), scores.tolist(), strict=True)) == {k: 13 if k % 7 < 4 else 4 for k in places.tolist()}
+    assert {k for k in range(documents) if k % 7 < 4} <= set(places.tolist())
+    assert len(sought) == 2
+
+
+def test_terms_are_listed_with_their_documents_and_counts():
+    terms, lengths = np.array([9, 2**64 - 1, 9, 5, 9, 5], np.uint64), np.array([3, 0, 3])
+    corpus = lexical_search.Corpus(2, 6)
+    rows = lexical_search.shard_lists(4, terms, lengths, np.array([10, 11, 12]), corpus).to_pylist()
+    assert [(x["term"], x["size"]) for x in rows] == [(5, 1), (9, 2), (-1, 1), (None, 3)]
+    expected = corpus.impacts(np.array([2, 1]), np.array([3, 3])).tolist()
+    assert np.frombuffer(rows[1]["impacts"], np.uint32).tolist() == expected and np.frombuffer(rows[1]["gaps"], np.uint16).tolist() == [0, 2]
+    empty = lexical_search.shard_lists(4, terms[:0], np.array([0]), np.array([10]), corpus)
+    assert [x["size"] for x in empty.to_pylist()] == [1]
